@@ -1,0 +1,41 @@
+"""Declared schemas, readers and writers for the job-report archive and the catalog."""
+
+from tapewise.sources.schemas import (
+    ACCESS_REPORT_SCHEMA,
+    JOB_REPORT_SCHEMA,
+    NAMED_SCHEMAS,
+    TABLE_SCHEMAS,
+    named_schema,
+)
+from tapewise.sources.tables import (
+    SchemaMismatch,
+    read_catalog_csv,
+    read_job_reports,
+    read_job_reports_json,
+    read_table,
+    table_path,
+)
+from tapewise.sources.sinks import (
+    OutputExists,
+    write_json_lines,
+    write_partitioned,
+    write_table,
+)
+
+__all__ = [
+    "ACCESS_REPORT_SCHEMA",
+    "JOB_REPORT_SCHEMA",
+    "NAMED_SCHEMAS",
+    "OutputExists",
+    "SchemaMismatch",
+    "TABLE_SCHEMAS",
+    "named_schema",
+    "read_catalog_csv",
+    "read_job_reports",
+    "read_job_reports_json",
+    "read_table",
+    "table_path",
+    "write_json_lines",
+    "write_partitioned",
+    "write_table",
+]
