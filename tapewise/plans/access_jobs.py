@@ -231,3 +231,25 @@ def dates_by_tier_split(spark: SparkSession, root: str) -> DataFrame:
         "creation_week_ts",
         CLASS,
     )
+
+
+def frequent_datasets(counts: DataFrame, share: float = 0.01) -> DataFrame:
+    """Datasets drawing at least ``share`` of all counted reads.
+
+    ``counts`` holds (d_dataset_id, n_reads). The total is a scalar
+    subquery, so no row is joined against it and no task sees all rows.
+    """
+    total = counts.agg(F.sum("n_reads")).scalar()
+    return counts.where(F.col("n_reads") >= F.lit(share) * total).select(
+        "d_dataset_id", F.col("n_reads").cast("long").alias("approx_reads")
+    )
+
+
+def frequent_datasets_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The hot datasets that draw at least one percent of all analysis reads.
+
+    Read counts are exact: a per-name aggregate whose partial, map-side
+    step absorbs even the hottest name, joined once to the catalog.
+    """
+    t = Inputs(spark, root)
+    return frequent_datasets(access.read_counts(t.reports, t.datasets, t.tiers))

@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each statement runs over the input tables registered as views under their
+table names and returns the same columns as the query of the same name.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -252,3 +252,69 @@ def lag_informed_sweep(spark: SparkSession, root: str) -> DataFrame:
         "recalled_bytes",
         "freed_bytes",
     )
+
+
+# -- end-to-end study ---------------------------------------------------------
+
+
+def reads_from_daily(daily: DataFrame) -> DataFrame:
+    """Stored daily access sets back to one row per (dataset, day)."""
+    return daily.select("day_ts", "week_ts", CLASS, F.explode("datasets_set").alias("d_dataset_id"))
+
+
+class StoredInputs(Inputs):
+    """Inputs whose reads, sizes and dates come from tables stored by an earlier stage."""
+
+    def __init__(self, spark: SparkSession, root: str, daily: DataFrame, sizes: DataFrame, dates: DataFrame) -> None:
+        super().__init__(spark, root)
+        self.__dict__["reads"] = reads_from_daily(daily)
+        self.__dict__["sizes"] = sizes
+        self.__dict__["dates"] = dates
+
+
+def run_retention_study(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    months: Sequence[tuple[int, int]] | None = None,
+    policies: Sequence[int] = POLICIES,
+    grace: int = GRACE,
+) -> DataFrame:
+    """From raw job reports and the catalog to the policy summary, storing every stage.
+
+    Stages are stored under ``output`` as ``daily_access``, ``dataset_sizes``,
+    ``dataset_dates``, ``policy_timeline`` and ``policy_report``; each later
+    stage reads the stored table of the one before, so lineage stays short
+    and a lost executor recomputes at most one stage. A rerun into the same
+    ``output`` replaces every stage's table.
+    """
+    from tapewise.operators import access
+    from tapewise.plans.access_jobs import monthly_daily_sets
+
+    t = Inputs(spark, root)
+    out = output.rstrip("/")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, f"{out}/{name}", replace=True))
+
+    if months is None:
+        daily_rows = access.daily_access_sets(t.reads)
+    else:
+        merged = monthly_daily_sets(t.reports, t.datasets, t.tiers, months)
+        from tapewise.plans.access_jobs import merge_monthly_sets
+
+        daily_rows = merge_monthly_sets(merged)
+    daily = store(daily_rows, "daily_access")
+    sizes = store(t.sizes, "dataset_sizes")
+    dates = store(t.dates, "dataset_dates")
+    stored = StoredInputs(spark, root, daily, sizes, dates)
+    s = Sweep(stored, policies=policies, grace=grace)
+    timeline = store(sweep_rows(s.timeline), "policy_timeline")
+    peaks = reports.peak_recall_day(s.daily)
+    report = store(reports.policy_report(timeline, peaks), "policy_report")
+    return reports.policy_summary(report)
+
+
+def retention_study_run(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end run over all archive months with policies 1, 3, 6, 12 and a 7-week grace."""
+    return run_retention_study(spark, root, new_run_dir(spark, "retention_study"))
