@@ -17,6 +17,7 @@ from tapewise.functions.columns import TIER_LABELS, tier_label
 from tapewise.operators import access
 from tapewise.operators.access import CLASS
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
 from tapewise.sources.sinks import write_partitioned, write_table
 
@@ -253,3 +254,159 @@ def frequent_datasets_approx(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Inputs(spark, root)
     return frequent_datasets(access.read_counts(t.reports, t.datasets, t.tiers))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+DAILY_ACCESS_SETS_SQL = with_reads("""
+SELECT day_ts, week_ts, CAST(cls AS INTEGER) AS data_data_tier_name_class,
+       list_sort(list(DISTINCT d_dataset_id)) AS datasets_set
+FROM r GROUP BY day_ts, week_ts, cls
+""")
+
+WEEKLY_ACCESS_SETS_SQL = with_reads("""
+SELECT week_ts, CAST(cls AS INTEGER) AS data_data_tier_name_class,
+       list_sort(list(DISTINCT d_dataset_id)) AS datasets_set,
+       CAST(count(DISTINCT d_dataset_id) AS BIGINT) AS n_datasets
+FROM r GROUP BY week_ts, cls
+""")
+
+ANALYSIS_FRAME_SQL = with_reads("SELECT tier_label, frame_start, frame_end, n_weeks FROM frames")
+
+DENSE_WEEK_CALENDAR_SQL = with_reads("""
+cal AS (
+  SELECT f.tier_label, CAST(w AS BIGINT) AS week_ts,
+         CAST((w - f.frame_start) / 604800 AS INTEGER) AS week_index
+  FROM frames f, range(f.frame_start, f.frame_end + 1, 604800) AS t(w)
+),
+cnt AS (SELECT tier_label, week_ts, count(DISTINCT d_dataset_id) AS n FROM sl GROUP BY tier_label, week_ts)
+SELECT cal.tier_label, cal.week_ts, cal.week_index, CAST(coalesce(cnt.n, 0) AS BIGINT) AS n_datasets
+FROM cal LEFT JOIN cnt USING (tier_label, week_ts)
+""")
+
+WEEKLY_ACCESS_BYTES_SQL = with_reads("""
+w AS (SELECT DISTINCT tier_label, week_ts, d_dataset_id FROM sl)
+SELECT w.tier_label, w.week_ts, CAST(count(*) AS BIGINT) AS n_datasets,
+       CAST(coalesce(sum(s.dataset_size), 0) AS BIGINT) AS bytes_read
+FROM w LEFT JOIN sizes s USING (d_dataset_id)
+GROUP BY w.tier_label, w.week_ts
+""")
+
+DATASET_POPULARITY_SQL = with_reads("""
+SELECT c.d_dataset_id, CAST(c.cls AS INTEGER) AS data_data_tier_name_class,
+       CAST(count(DISTINCT q.record_id) AS BIGINT) AS reads,
+       CAST(count(DISTINCT q.day_ts) AS BIGINT) AS read_days,
+       CAST(count(DISTINCT q.week_ts) AS BIGINT) AS read_weeks,
+       min(q.day_ts) AS first_day_ts, max(q.day_ts) AS last_day_ts
+FROM q JOIN cat c ON q.dataset_name = c.d_dataset
+GROUP BY c.d_dataset_id, c.cls
+""")
+
+TOP_READ_DATASETS_SQL = with_reads("""
+pop AS (
+  SELECT c.d_dataset_id, count(DISTINCT q.record_id) AS reads, count(DISTINCT q.day_ts) AS read_days
+  FROM q JOIN cat c ON q.dataset_name = c.d_dataset GROUP BY c.d_dataset_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY read_days DESC, reads DESC, d_dataset_id) AS rn FROM pop
+)
+SELECT CAST(rn AS INTEGER) AS rank, x.d_dataset_id, d.d_dataset,
+       CAST(read_days AS BIGINT) AS read_days, CAST(reads AS BIGINT) AS reads
+FROM ranked x LEFT JOIN datasets d ON d.d_dataset_id = x.d_dataset_id
+WHERE rn <= 20
+""")
+
+ACCESS_EXTRACT_FUNNEL_SQL = """
+WITH f AS (
+  SELECT data, data IS NOT NULL AS s2,
+         coalesce(data.Status = 'Completed', false) AS t3,
+         coalesce(data.Type = 'analysis', false) AS t4,
+         coalesce(TRY_CAST(trim(data.JobUniverse) AS DOUBLE) = 5, false) AS t5,
+         data.DESIRED_CMSDataset IS NOT NULL AS t6,
+         data.RecordTime IS NOT NULL AS t7
+  FROM job_reports
+),
+ok AS (SELECT data.DESIRED_CMSDataset AS n FROM f WHERE s2 AND t3 AND t4 AND t5 AND t6 AND t7),
+steps AS (
+  SELECT 1 AS step, 'all' AS stage, count(*) AS rows FROM f
+  UNION ALL SELECT 2, 'parsed', count(*) FILTER (WHERE s2) FROM f
+  UNION ALL SELECT 3, 'completed', count(*) FILTER (WHERE s2 AND t3) FROM f
+  UNION ALL SELECT 4, 'analysis', count(*) FILTER (WHERE s2 AND t3 AND t4) FROM f
+  UNION ALL SELECT 5, 'universe5', count(*) FILTER (WHERE s2 AND t3 AND t4 AND t5) FROM f
+  UNION ALL SELECT 6, 'named', count(*) FILTER (WHERE s2 AND t3 AND t4 AND t5 AND t6) FROM f
+  UNION ALL SELECT 7, 'timed', count(*) FILTER (WHERE s2 AND t3 AND t4 AND t5 AND t6 AND t7) FROM f
+  UNION ALL SELECT 8, 'in_catalog', count(*) FROM ok JOIN datasets d ON d.d_dataset = ok.n
+  UNION ALL SELECT 9, 'tier_known', count(*) FROM ok JOIN datasets d ON d.d_dataset = ok.n
+            JOIN data_tiers t ON t.data_tier_id = d.d_data_tier_id
+)
+SELECT CAST(step AS INTEGER) AS step, stage, CAST(rows AS BIGINT) AS rows FROM steps
+"""
+
+UNMATCHED_DATASET_NAMES_SQL = with_reads("""
+un AS (
+  SELECT dataset_name, count(*) AS reports, min(day_ts) AS first_day_ts, max(day_ts) AS last_day_ts
+  FROM q WHERE dataset_name NOT IN (SELECT d_dataset FROM datasets WHERE d_dataset IS NOT NULL)
+  GROUP BY dataset_name
+)
+SELECT un.dataset_name, CAST(un.reports AS BIGINT) AS reports, un.first_day_ts, un.last_day_ts,
+       EXISTS (SELECT 1 FROM datasets d WHERE lower(trim(d.d_dataset)) = lower(trim(un.dataset_name))) AS near_match
+FROM un
+""")
+
+MALFORMED_JOB_REPORTS_SQL = """
+SELECT record_id, archive_day,
+       CASE WHEN data IS NULL THEN 'no_payload'
+            WHEN data.RecordTime IS NULL THEN 'no_record_time'
+            ELSE 'bad_universe' END AS reason
+FROM job_reports
+WHERE data IS NULL OR data.RecordTime IS NULL
+   OR (data.JobUniverse IS NOT NULL AND TRY_CAST(trim(data.JobUniverse) AS DOUBLE) IS NULL)
+"""
+
+LATE_JOB_REPORTS_SQL = """
+WITH x AS (
+  SELECT strptime(archive_day, '%Y/%m/%d')::DATE AS adate,
+         (DATE '1970-01-01' + CAST(floor(data.RecordTime / 86400000) AS INTEGER)) AS rdate
+  FROM job_reports WHERE data IS NOT NULL AND data.RecordTime IS NOT NULL
+)
+SELECT CAST(adate - rdate AS INTEGER) AS days_late, CAST(count(*) AS BIGINT) AS reports,
+       CAST(count(*) FILTER (WHERE year(adate) <> year(rdate) OR month(adate) <> month(rdate)) AS BIGINT) AS cross_month
+FROM x WHERE adate - rdate > 0 GROUP BY 1
+"""
+
+DUPLICATE_JOB_REPORTS_SQL = """
+SELECT record_id, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT {'p': data}) AS BIGINT) AS payloads,
+       CAST(count(DISTINCT archive_day) AS BIGINT) AS folders
+FROM job_reports GROUP BY record_id HAVING count(*) > 1
+"""
+
+MONTHLY_ACCESS_SETS_SQL = with_reads("""
+m AS (
+  SELECT DISTINCT CAST(substr(q.archive_day, 1, 4) AS INTEGER) AS year,
+         CAST(substr(q.archive_day, 6, 2) AS INTEGER) AS month,
+         c.d_dataset_id, c.cls, q.day_ts, q.week_ts
+  FROM q JOIN cat c ON q.dataset_name = c.d_dataset
+)
+SELECT year, month, day_ts, week_ts, CAST(cls AS INTEGER) AS data_data_tier_name_class,
+       list_sort(list(DISTINCT d_dataset_id)) AS datasets_set
+FROM m GROUP BY year, month, day_ts, week_ts, cls
+""")
+
+ACCESS_BY_TIER_SQL = with_reads("""
+SELECT l.tier_label, day_ts, week_ts, CAST(cls AS INTEGER) AS data_data_tier_name_class,
+       list_sort(list(DISTINCT d_dataset_id)) AS datasets_set
+FROM r JOIN lbl l USING (cls) GROUP BY l.tier_label, day_ts, week_ts, cls
+""")
+
+DATES_BY_TIER_SQL = with_reads("""
+SELECT l.tier_label, d.d_dataset_id, d.d_creation_date, d.d_last_modification_date,
+       d.creation_day_ts, d.creation_week_ts, CAST(d.data_data_tier_name_class AS INTEGER) AS data_data_tier_name_class
+FROM dates d JOIN lbl l ON l.cls = d.data_data_tier_name_class
+""")
+
+FREQUENT_DATASETS_SQL = with_reads("""
+cnt AS (SELECT c.d_dataset_id, count(*) AS n FROM q JOIN cat c ON q.dataset_name = c.d_dataset GROUP BY 1)
+SELECT d_dataset_id, CAST(n AS BIGINT) AS approx_reads FROM cnt
+WHERE n >= 0.01 * (SELECT sum(n) FROM cnt)
+""")
