@@ -107,11 +107,18 @@ def lag_histogram(lags: DataFrame, bins: int = 100, value: str = "creation_delta
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     # One row per tier: a bounded broadcast.
     r = F.broadcast(ranges)
-    raw_bin = F.floor((F.col(value) - F.col("lo")) / F.col("width")).cast("int")
+    x, lo, width = F.col(value), F.col("lo"), F.col("width")
+    guess = F.floor((x - lo) / width).cast("int")
+    # Settle rounding at the edges against the bin bounds themselves.
+    exact = (
+        F.when(x < lo + guess * width, guess - 1)
+        .when(x >= lo + (guess + 1) * width, guess + 1)
+        .otherwise(guess)
+    )
     binned = (
-        lags.where(F.col(value).isNotNull())
+        lags.where(x.isNotNull())
         .join(r, "tier_label", "inner")
-        .select("tier_label", F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)).alias("bin"))
+        .select("tier_label", F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1)).alias("bin"))
         .groupBy("tier_label", "bin")
         .agg(F.count("*").alias("datasets"))
     )

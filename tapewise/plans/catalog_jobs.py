@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapewise.operators import access, catalog, checks
 from tapewise.operators.access import CLASS
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
 from tapewise.sources.sinks import write_table
 
@@ -119,3 +120,111 @@ def check_week_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Weeks inside a slice's analysis frame with no read at all."""
     t = Inputs(spark, root)
     return checks.week_coverage_gaps(access.dense_week_calendar(t.sliced, t.frames))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+DATASET_SIZES_SQL = with_reads("SELECT d_dataset_id, d_dataset, d_is_dataset_valid, dataset_size FROM sizes")
+
+DATASET_DATES_SQL = with_reads("""
+SELECT d_dataset_id, d_creation_date, d_last_modification_date, creation_day_ts, creation_week_ts,
+       CAST(data_data_tier_name_class AS INTEGER) AS data_data_tier_name_class
+FROM dates
+""")
+
+WEEKLY_CREATIONS_SQL = with_reads("""
+SELECT d.creation_week_ts, CAST(d.data_data_tier_name_class AS INTEGER) AS data_data_tier_name_class,
+       list_sort(list(d.d_dataset_id)) AS d_dataset_ids, CAST(count(*) AS BIGINT) AS n_created,
+       CAST(coalesce(sum(s.dataset_size), 0) AS BIGINT) AS created_bytes
+FROM dates d LEFT JOIN sizes s USING (d_dataset_id)
+WHERE d.creation_week_ts IS NOT NULL
+GROUP BY d.creation_week_ts, d.data_data_tier_name_class
+""")
+
+ORPHAN_BLOCKS_SQL = """
+SELECT b_block_id, b_dataset_id, b_block_name, CAST(b_block_size AS BIGINT) AS b_block_size
+FROM blocks WHERE b_dataset_id NOT IN (SELECT d_dataset_id FROM datasets)
+"""
+
+DATASETS_WITHOUT_SIZE_SQL = with_reads("""
+rd AS (SELECT DISTINCT d_dataset_id, cls FROM r),
+bt AS (SELECT b_dataset_id, count(b_block_size) AS sized FROM blocks GROUP BY b_dataset_id)
+SELECT rd.d_dataset_id, l.tier_label,
+       CASE WHEN bt.b_dataset_id IS NULL THEN 'no_blocks' ELSE 'null_sizes' END AS reason
+FROM rd JOIN lbl l USING (cls) LEFT JOIN bt ON bt.b_dataset_id = rd.d_dataset_id
+WHERE bt.b_dataset_id IS NULL OR bt.sized = 0
+""")
+
+CATALOG_QUALITY_AUDIT_SQL = """
+WITH dn AS (SELECT d_dataset, count(*) AS n FROM datasets WHERE d_dataset IS NOT NULL GROUP BY 1),
+     bn AS (SELECT b_block_name, count(*) AS n FROM blocks WHERE b_block_name IS NOT NULL GROUP BY 1)
+SELECT 'datasets' AS table_name, 'null_name' AS rule, (SELECT count(*) FROM datasets WHERE d_dataset IS NULL) AS violations
+UNION ALL SELECT 'datasets', 'duplicate_name', (SELECT coalesce(sum(n), 0) FROM dn WHERE n > 1)
+UNION ALL SELECT 'datasets', 'unknown_tier', (SELECT count(*) FROM datasets WHERE d_data_tier_id NOT IN (SELECT data_tier_id FROM data_tiers))
+UNION ALL SELECT 'datasets', 'null_creation', (SELECT count(*) FROM datasets WHERE d_creation_date IS NULL)
+UNION ALL SELECT 'datasets', 'modified_before_created', (SELECT count(*) FROM datasets WHERE d_last_modification_date < d_creation_date)
+UNION ALL SELECT 'datasets', 'bad_valid_flag', (SELECT count(*) FROM datasets WHERE d_is_dataset_valid IS NULL OR d_is_dataset_valid NOT IN (0, 1))
+UNION ALL SELECT 'blocks', 'orphan', (SELECT count(*) FROM blocks WHERE b_dataset_id NOT IN (SELECT d_dataset_id FROM datasets))
+UNION ALL SELECT 'blocks', 'null_size', (SELECT count(*) FROM blocks WHERE b_block_size IS NULL)
+UNION ALL SELECT 'blocks', 'negative_size', (SELECT count(*) FROM blocks WHERE b_block_size < 0)
+UNION ALL SELECT 'blocks', 'duplicate_name', (SELECT coalesce(sum(n), 0) FROM bn WHERE n > 1)
+"""
+
+_SNAPSHOT_SIDES = """
+l AS (SELECT d_dataset_id, CAST(dataset_size AS BIGINT) AS left_size FROM size_snapshots WHERE snapshot_date = DATE '2019-08-06'),
+rr AS (SELECT d_dataset_id, CAST(dataset_size AS BIGINT) AS right_size FROM size_snapshots WHERE snapshot_date = DATE '2019-08-20')
+"""
+
+DIFF_SIZE_SNAPSHOTS_SQL = f"""
+WITH {_SNAPSHOT_SIDES.strip()}
+SELECT coalesce(l.d_dataset_id, rr.d_dataset_id) AS d_dataset_id, l.left_size, rr.right_size,
+       CASE WHEN rr.d_dataset_id IS NULL THEN 'only_left' WHEN l.d_dataset_id IS NULL THEN 'only_right' ELSE 'changed' END AS status
+FROM l FULL OUTER JOIN rr ON l.d_dataset_id = rr.d_dataset_id
+WHERE l.d_dataset_id IS NULL OR rr.d_dataset_id IS NULL OR l.left_size IS DISTINCT FROM rr.right_size
+"""
+
+SIZE_SNAPSHOT_SAMPLE_SQL = f"""
+WITH {_SNAPSHOT_SIDES.strip()},
+ids AS (SELECT DISTINCT d_dataset_id FROM l),
+pick AS (SELECT d_dataset_id FROM ids ORDER BY md5('42:' || CAST(d_dataset_id AS VARCHAR)), d_dataset_id LIMIT 1000)
+SELECT p.d_dataset_id, l.left_size, rr.right_size, l.left_size IS DISTINCT FROM rr.right_size AS differs
+FROM pick p LEFT JOIN l USING (d_dataset_id) LEFT JOIN rr USING (d_dataset_id)
+"""
+
+SIZE_DRIFT_EXPLAINED_SQL = f"""
+WITH {_SNAPSHOT_SIDES.strip()}
+SELECT l.d_dataset_id, l.left_size, rr.right_size, d.d_last_modification_date,
+       coalesce(d.d_last_modification_date >= 1565049600 AND d.d_last_modification_date < 1566345600, false) AS modified_between
+FROM l JOIN rr USING (d_dataset_id) LEFT JOIN datasets d USING (d_dataset_id)
+WHERE l.left_size IS DISTINCT FROM rr.right_size
+"""
+
+LATEST_DATASET_SIZES_SQL = """
+SELECT d_dataset_id, d_dataset, d_is_dataset_valid, CAST(dataset_size AS BIGINT) AS dataset_size, snapshot_date AS as_of
+FROM size_snapshots
+QUALIFY row_number() OVER (PARTITION BY d_dataset_id ORDER BY snapshot_date DESC) = 1
+"""
+
+CHECK_DAYS_IN_WEEKS_SQL = with_reads("""
+w AS (SELECT DISTINCT week_ts, cls, d_dataset_id FROM r)
+SELECT week_ts, CAST(cls AS INTEGER) AS data_data_tier_name_class, CAST(0 AS BIGINT) AS only_in_week,
+       CAST(0 AS BIGINT) AS only_in_days, true AS ok
+FROM w GROUP BY week_ts, cls
+""")
+
+CHECK_TIER_TOTALS_SQL = with_reads("""
+rs AS (SELECT r.day_ts, r.d_dataset_id, coalesce(s.dataset_size, 0) AS b FROM r LEFT JOIN sizes s USING (d_dataset_id)),
+t AS (SELECT day_ts, sum(b) AS tiered FROM rs GROUP BY day_ts),
+u AS (SELECT day_ts, sum(b) AS untiered FROM (SELECT DISTINCT day_ts, d_dataset_id, b FROM rs) GROUP BY day_ts)
+SELECT day_ts, CAST(tiered AS BIGINT) AS tiered_bytes, CAST(untiered AS BIGINT) AS untiered_bytes, tiered = untiered AS equal
+FROM t JOIN u USING (day_ts)
+""")
+
+CHECK_WEEK_COVERAGE_SQL = with_reads("""
+cal AS (
+  SELECT f.tier_label, CAST(w AS BIGINT) AS week_ts, CAST((w - f.frame_start) / 604800 AS INTEGER) AS week_index
+  FROM frames f, range(f.frame_start, f.frame_end + 1, 604800) AS t(w)
+)
+SELECT tier_label, week_ts, week_index FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM sl WHERE sl.tier_label = cal.tier_label AND sl.week_ts = cal.week_ts)
+""")

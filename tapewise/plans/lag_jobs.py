@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapewise.operators import lags
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.sql_common import with_reads
 
 
 def lag_table(t: Inputs) -> DataFrame:
@@ -76,3 +77,90 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts per column after joining every read dataset to its dates."""
     t = Inputs(spark, root)
     return lags.null_audit(lags.first_access(t.reads), t.dates)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_LAGS_CTE = """
+fa AS (SELECT d_dataset_id, min(day_ts) AS first_access_day FROM r GROUP BY d_dataset_id),
+lags AS (
+  SELECT d.d_dataset_id, l.tier_label, d.d_creation_date, d.d_last_modification_date, fa.first_access_day,
+         (fa.first_access_day - d.d_creation_date) / 86400.0 AS creation_delta_days,
+         (fa.first_access_day - d.d_last_modification_date) / 86400.0 AS modification_delta_days,
+         CAST((fa.first_access_day - d.creation_day_ts) / 86400 AS INTEGER) AS whole_day_delta
+  FROM dates d JOIN fa USING (d_dataset_id) JOIN lbl l ON l.cls = d.data_data_tier_name_class
+  WHERE d.d_creation_date > 1527724800
+)
+"""
+
+FIRST_ACCESS_LAGS_SQL = with_reads(_LAGS_CTE + "SELECT * FROM lags")
+
+LAG_HISTOGRAM_SQL = with_reads(_LAGS_CTE + """,
+rg AS (
+  SELECT tier_label,
+         CASE WHEN min(creation_delta_days) = max(creation_delta_days) THEN min(creation_delta_days) - 0.5 ELSE min(creation_delta_days) END AS lo,
+         CASE WHEN min(creation_delta_days) = max(creation_delta_days) THEN max(creation_delta_days) + 0.5 ELSE max(creation_delta_days) END AS hi
+  FROM lags GROUP BY tier_label
+),
+bins AS (
+  SELECT tier_label, CAST(k AS INTEGER) AS bin, lo + k * ((hi - lo) / 100) AS bin_low,
+         lo + (k + 1) * ((hi - lo) / 100) AS bin_high, hi
+  FROM rg, range(0, 100) AS t(k)
+)
+SELECT b.tier_label, b.bin, b.bin_low, b.bin_high,
+       CAST(count(l.d_dataset_id) AS BIGINT) AS datasets
+FROM bins b LEFT JOIN lags l ON l.tier_label = b.tier_label
+  AND l.creation_delta_days >= b.bin_low
+  AND (l.creation_delta_days < b.bin_high OR (b.bin = 99 AND l.creation_delta_days <= b.hi))
+GROUP BY b.tier_label, b.bin, b.bin_low, b.bin_high
+""")
+
+DAILY_LAG_HISTOGRAM_SQL = with_reads(_LAGS_CTE + """,
+tiers AS (SELECT DISTINCT tier_label FROM lags)
+SELECT t.tier_label, CAST(k AS INTEGER) AS day_bin,
+       CAST((SELECT count(*) FROM lags l WHERE l.tier_label = t.tier_label AND l.creation_delta_days >= 0
+             AND l.creation_delta_days < 100 AND floor(l.creation_delta_days) = k) AS BIGINT) AS datasets
+FROM tiers t, range(0, 100) AS g(k)
+""")
+
+EARLY_ACCESS_DATASETS_SQL = with_reads(_LAGS_CTE + "SELECT * FROM lags WHERE creation_delta_days < 0")
+
+SAME_DAY_FIRST_ACCESS_SQL = with_reads(_LAGS_CTE + """
+SELECT tier_label, CAST(count(*) AS BIGINT) AS datasets,
+       CAST(count(*) FILTER (WHERE whole_day_delta = 0) AS BIGINT) AS same_day,
+       CAST(count(*) FILTER (WHERE creation_delta_days < 0) AS BIGINT) AS early
+FROM lags GROUP BY tier_label
+""")
+
+TYPICAL_FIRST_ACCESS_LAG_SQL = with_reads(_LAGS_CTE + """
+SELECT tier_label, CAST(count(*) AS BIGINT) AS datasets,
+       quantile_cont(creation_delta_days, 0.9) AS p90_lag_days,
+       CAST(greatest(ceil(quantile_cont(creation_delta_days, 0.9) / 7), 1) AS INTEGER) AS grace_weeks
+FROM lags GROUP BY tier_label
+""")
+
+ACCESSED_WITHOUT_DATES_SQL = with_reads("""
+SELECT r.d_dataset_id, l.tier_label, min(r.day_ts) AS first_access_day
+FROM r JOIN lbl l USING (cls) JOIN datasets d ON d.d_dataset_id = r.d_dataset_id
+WHERE d.d_creation_date IS NULL
+GROUP BY r.d_dataset_id, l.tier_label
+""")
+
+NULL_AUDIT_SQL = with_reads("""
+fa AS (SELECT d_dataset_id, min(day_ts) AS first_access_day FROM r GROUP BY d_dataset_id),
+j AS (SELECT d.*, fa.first_access_day FROM fa LEFT JOIN dates d USING (d_dataset_id)),
+c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE d_creation_date IS NULL) AS a,
+         count(*) FILTER (WHERE d_last_modification_date IS NULL) AS b,
+         count(*) FILTER (WHERE creation_day_ts IS NULL) AS cc,
+         count(*) FILTER (WHERE first_access_day IS NULL) AS dd
+  FROM j
+)
+SELECT column_name, CAST(n AS BIGINT) AS rows, CAST(nulls AS BIGINT) AS nulls, nulls = 0 AS ok FROM (
+  SELECT 'd_creation_date' AS column_name, n, a AS nulls FROM c
+  UNION ALL SELECT 'd_last_modification_date', n, b FROM c
+  UNION ALL SELECT 'creation_day_ts', n, cc FROM c
+  UNION ALL SELECT 'first_access_day', n, dd FROM c
+)
+""")
