@@ -127,3 +127,105 @@ def multicore_jobs_in_range(spark: SparkSession, root: str) -> DataFrame:
     hi = text_to_epoch_ms(F.lit(RANGE_TO_TEXT))
     rows = hits(Inputs(spark, root))
     return rows.where(retries.in_range(lo, hi) & retries.is_multicore_analysis(retries.finished()))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_HITS_CTE = """
+h AS (
+  SELECT response_id, range_from_ms, range_to_ms, CAST(pos - 1 AS INTEGER) AS hit_pos, hits[pos] AS hit
+  FROM search_responses, range(1, len(hits) + 1) AS t(pos)
+),
+flat AS (
+  SELECT response_id, hit_pos, hit._id AS _id,
+         hit._source.data.CRAB_Workflow AS CRAB_Workflow, hit._source.data.CRAB_Id AS CRAB_Id,
+         hit._source.data.CRAB_Retry AS CRAB_Retry, hit._source.data.Status AS Status,
+         hit._source.data.JobStatus AS JobStatus, hit._source.data.RecordTime AS RecordTime,
+         hit._source.data.Type AS Type, hit._source.data.RequestCpus AS RequestCpus,
+         hit._source.data.Chirp_CRAB3_Job_ExitCode AS Chirp_CRAB3_Job_ExitCode,
+         hit._source.data.CMSPrimaryPrimaryDataset AS CMSPrimaryPrimaryDataset,
+         range_from_ms, range_to_ms
+  FROM h WHERE hit._source IS NOT NULL AND hit._source.data IS NOT NULL
+)
+"""
+
+_HIT_COLS = (
+    "response_id, hit_pos, _id, CRAB_Workflow, CRAB_Id, CRAB_Retry, Status, JobStatus, RecordTime, "
+    "Type, RequestCpus, Chirp_CRAB3_Job_ExitCode, CMSPrimaryPrimaryDataset"
+)
+
+SEARCH_HITS_FLATTEN_SQL = f"WITH {_HITS_CTE.strip()}\nSELECT {_HIT_COLS} FROM flat"
+
+COUNT_EMPTY_HITS_SQL = """
+SELECT response_id, CAST(len(hits) AS BIGINT) AS hits,
+       CAST(len(list_filter(hits, lambda x: x._source IS NULL OR x._source.data IS NULL)) AS BIGINT) AS empty_hits,
+       CAST(len(hits) - len(list_filter(hits, lambda x: x._source IS NULL OR x._source.data IS NULL)) AS BIGINT) AS kept
+FROM search_responses
+"""
+
+_RESPONSE_STATS = f"""
+WITH {_HITS_CTE.strip()},
+st AS (
+  SELECT response_id, CRAB_Workflow, CRAB_Id, count(CRAB_Retry) AS attempts,
+         sum(CASE WHEN Chirp_CRAB3_Job_ExitCode = 0 THEN 0 ELSE 1 END) AS failures
+  FROM flat
+  WHERE RecordTime BETWEEN range_from_ms AND range_to_ms AND Type = 'analysis' AND RequestCpus > 1
+    AND Status = 'Completed' AND CRAB_Workflow IS NOT NULL AND CRAB_Id IS NOT NULL
+  GROUP BY response_id, CRAB_Workflow, CRAB_Id
+)
+"""
+
+JOB_RETRY_STATS_SQL = _RESPONSE_STATS + """
+SELECT response_id, CRAB_Workflow, CRAB_Id, CAST(attempts AS BIGINT) AS attempts,
+       CAST(failures AS BIGINT) AS failures, CAST(attempts - failures AS BIGINT) AS diff
+FROM st
+"""
+
+REPEATED_SUCCESS_COUNT_SQL = _RESPONSE_STATS + """
+SELECT response_id, CAST(count(*) AS BIGINT) AS jobs,
+       CAST(count(*) FILTER (WHERE attempts - failures > 1) AS BIGINT) AS repeated
+FROM st GROUP BY response_id
+"""
+
+_ARCHIVE_STATS = """
+WITH k AS (
+  SELECT DISTINCT record_id, data FROM job_reports
+  WHERE data IS NOT NULL AND data.Type = 'analysis' AND data.RequestCpus > 1 AND data.Status = 'Completed'
+    AND data.CRAB_Workflow IS NOT NULL AND data.CRAB_Id IS NOT NULL
+),
+st AS (
+  SELECT data.CRAB_Workflow AS CRAB_Workflow, data.CRAB_Id AS CRAB_Id, count(data.CRAB_Retry) AS attempts,
+         sum(CASE WHEN data.Chirp_CRAB3_Job_ExitCode = 0 THEN 0 ELSE 1 END) AS failures
+  FROM k GROUP BY 1, 2
+)
+"""
+
+ARCHIVE_RETRY_STATS_SQL = _ARCHIVE_STATS + """
+SELECT CRAB_Workflow, CRAB_Id, CAST(attempts AS BIGINT) AS attempts, CAST(failures AS BIGINT) AS failures,
+       CAST(attempts - failures AS BIGINT) AS diff
+FROM st
+"""
+
+WORKFLOW_RETRY_SUMMARY_SQL = _ARCHIVE_STATS + """
+SELECT CRAB_Workflow, CAST(count(*) AS BIGINT) AS jobs, CAST(sum(attempts) AS BIGINT) AS attempts,
+       CAST(sum(failures) AS BIGINT) AS failures,
+       CAST(count(*) FILTER (WHERE attempts - failures > 1) AS BIGINT) AS repeated_success_jobs,
+       CASE WHEN sum(attempts) = 0 THEN NULL ELSE sum(failures) / sum(attempts) END AS failure_rate
+FROM st GROUP BY CRAB_Workflow
+"""
+
+RETRY_ATTEMPT_LOOKUP_SQL = f"""
+WITH {_HITS_CTE.strip()}
+SELECT CAST(row_number() OVER (ORDER BY CRAB_Workflow NULLS LAST, CRAB_Id NULLS LAST, RecordTime NULLS LAST,
+                               response_id NULLS LAST, hit_pos NULLS LAST) AS INTEGER) AS pos,
+       response_id, hit_pos, CRAB_Workflow, CRAB_Id, CRAB_Retry, RecordTime, Chirp_CRAB3_Job_ExitCode
+FROM flat WHERE Status = 'Completed' AND CRAB_Retry = 3
+"""
+
+# 2019-03-01 00:00:00 and 2019-03-07 23:59:59 UTC in epoch milliseconds.
+MULTICORE_JOBS_IN_RANGE_SQL = f"""
+WITH {_HITS_CTE.strip()}
+SELECT {_HIT_COLS} FROM flat
+WHERE RecordTime BETWEEN 1551398400000 AND 1552003199000 AND Type = 'analysis'
+  AND (Status IS NULL OR Status NOT IN ('Idle', 'Running', 'Held')) AND RequestCpus > 1
+"""
