@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tapewise.operators import reports, retention
 from tapewise.operators.access import CLASS
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
 from tapewise.sources.sinks import write_table
 
@@ -318,3 +319,224 @@ def run_retention_study(
 def retention_study_run(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end run over all archive months with policies 1, 3, 6, 12 and a 7-week grace."""
     return run_retention_study(spark, root, new_run_dir(spark, "retention_study"))
+
+
+# -- reference SQL ------------------------------------------------------------
+#
+# The reference statements build the weekly sets of the retention model
+# literally, one (slice, policy, week, dataset) row per member: WA, WC,
+# the recalled set and the two freed sets, then sum their sizes.
+
+
+def sweep_sql_ctes(
+    policies: Sequence[int],
+    grace: str = "7",
+    with_grace: bool = True,
+    grace_by_tier: str | None = None,
+) -> str:
+    """Common table expressions ending in ``tl``, the timeline, plus the set tables behind it.
+
+    ``grace`` is an SQL expression of ``P`` (the policy) and ``G0`` (the base
+    grace, 7 or the tier's value from ``grace_by_tier``, a query returning
+    tier_label and grace_weeks).
+    """
+    pol = ", ".join(f"({p})" for p in policies)
+    base = "coalesce(gt.grace_weeks, 7)" if grace_by_tier else "7"
+    gt_join = f"LEFT JOIN ({grace_by_tier}) gt ON gt.tier_label = f.tier_label" if grace_by_tier else ""
+    d_expr = grace if with_grace else "0"
+    m_expr = "greatest(P, D)" if with_grace else "P"
+    created = (
+        """
+C AS (
+  SELECT x.tier_label, d.d_dataset_id, CAST((d.creation_week_ts - f.frame_start) / 604800 AS INTEGER) AS c
+  FROM dates d
+  JOIN (SELECT cls, tier_label FROM lbl UNION ALL SELECT cls, 'ALL' FROM lbl) x ON x.cls = d.data_data_tier_name_class
+  JOIN frames f ON f.tier_label = x.tier_label
+  WHERE d.creation_week_ts BETWEEN f.frame_start AND f.frame_end
+),"""
+        if with_grace
+        else """
+C AS (SELECT CAST(NULL AS VARCHAR) AS tier_label, CAST(NULL AS BIGINT) AS d_dataset_id, CAST(NULL AS INTEGER) AS c WHERE false),"""
+    )
+    return f"""
+A AS (
+  SELECT DISTINCT s.tier_label, s.d_dataset_id, CAST((s.week_ts - f.frame_start) / 604800 AS INTEGER) AS w
+  FROM sl s JOIN frames f USING (tier_label)
+),{created}
+pol AS (SELECT * FROM (VALUES {pol}) AS v(P)),
+g0 AS (
+  SELECT f.tier_label, f.frame_start, f.n_weeks, p.P, {base} AS G0
+  FROM frames f {gt_join}, pol p
+),
+g1 AS (SELECT g0.*, CAST({d_expr} AS INTEGER) AS D FROM g0),
+g AS (SELECT g1.*, {m_expr} AS M FROM g1),
+wk AS (SELECT g.*, CAST(t.i AS INTEGER) AS i FROM g, range(0, g.n_weeks) AS t(i)),
+WA AS (
+  SELECT DISTINCT wk.tier_label, wk.P, wk.i, a.d_dataset_id
+  FROM wk JOIN A a ON a.tier_label = wk.tier_label AND a.w BETWEEN greatest(wk.i - wk.P + 1, wk.M - wk.P) AND wk.i
+),
+WC AS (
+  SELECT wk.tier_label, wk.P, wk.i, c.d_dataset_id
+  FROM wk JOIN C c ON c.tier_label = wk.tier_label AND c.c BETWEEN greatest(wk.i - wk.D + 1, wk.M - wk.D) AND wk.i
+  EXCEPT SELECT * FROM WA
+),
+REC AS (
+  SELECT DISTINCT wk.tier_label, wk.P, wk.i, a.d_dataset_id
+  FROM wk JOIN A a ON a.tier_label = wk.tier_label AND a.w = wk.i
+  WHERE wk.i >= wk.M
+    AND NOT EXISTS (SELECT 1 FROM A b WHERE b.tier_label = a.tier_label AND b.d_dataset_id = a.d_dataset_id
+                    AND b.w BETWEEN greatest(wk.i - wk.P, 0) AND wk.i - 1)
+    AND NOT EXISTS (SELECT 1 FROM C c WHERE c.tier_label = a.tier_label AND c.d_dataset_id = a.d_dataset_id
+                    AND c.c BETWEEN greatest(wk.i - wk.D, 0) AND wk.i - 1)
+),
+FG AS (
+  SELECT wk.tier_label, wk.P, wk.i, c.d_dataset_id
+  FROM wk JOIN C c ON c.tier_label = wk.tier_label AND c.c = wk.i - wk.D WHERE wk.i >= wk.M
+  EXCEPT SELECT * FROM WA
+),
+FI AS (
+  (SELECT wk.tier_label, wk.P, wk.i, a.d_dataset_id
+   FROM wk JOIN A a ON a.tier_label = wk.tier_label AND a.w = wk.i - wk.P WHERE wk.i >= wk.M
+   EXCEPT SELECT * FROM WA)
+  EXCEPT SELECT * FROM WC
+),
+FR AS (SELECT * FROM FG UNION SELECT * FROM FI),
+sz AS (SELECT d_dataset_id, coalesce(dataset_size, 0) AS s FROM sizes),
+tot AS (
+  SELECT 'a' AS k, x.tier_label, x.P, x.i, sum(coalesce(sz.s, 0)) AS b FROM WA x LEFT JOIN sz USING (d_dataset_id) GROUP BY ALL
+  UNION ALL SELECT 'c', x.tier_label, x.P, x.i, sum(coalesce(sz.s, 0)) FROM WC x LEFT JOIN sz USING (d_dataset_id) GROUP BY ALL
+  UNION ALL SELECT 'r', x.tier_label, x.P, x.i, sum(coalesce(sz.s, 0)) FROM REC x LEFT JOIN sz USING (d_dataset_id) GROUP BY ALL
+  UNION ALL SELECT 'f', x.tier_label, x.P, x.i, sum(coalesce(sz.s, 0)) FROM FR x LEFT JOIN sz USING (d_dataset_id) GROUP BY ALL
+),
+tl AS (
+  SELECT wk.tier_label, CAST(wk.P AS INTEGER) AS policy, wk.D AS grace_weeks,
+         wk.frame_start + CAST(wk.i AS BIGINT) * 604800 AS week_ts, wk.i AS week_index, wk.i < wk.M AS is_warmup,
+         CAST(coalesce(sum(t.b) FILTER (WHERE t.k = 'a'), 0) AS BIGINT) AS accessed_bytes,
+         CAST(coalesce(sum(t.b) FILTER (WHERE t.k = 'c'), 0) AS BIGINT) AS created_bytes,
+         CAST(coalesce(sum(t.b) FILTER (WHERE t.k = 'r'), 0) AS BIGINT) AS recalled_bytes,
+         CAST(coalesce(sum(t.b) FILTER (WHERE t.k = 'f'), 0) AS BIGINT) AS freed_bytes
+  FROM wk LEFT JOIN tot t ON t.tier_label = wk.tier_label AND t.P = wk.P AND t.i = wk.i
+  GROUP BY wk.tier_label, wk.P, wk.D, wk.frame_start, wk.i, wk.M
+),
+recalls AS (
+  SELECT x.tier_label, CAST(x.P AS INTEGER) AS policy, wk.frame_start + CAST(x.i AS BIGINT) * 604800 AS week_ts,
+         x.d_dataset_id, CAST(coalesce(sz.s, 0) AS BIGINT) AS dataset_size
+  FROM REC x JOIN wk ON wk.tier_label = x.tier_label AND wk.P = x.P AND wk.i = x.i
+  LEFT JOIN sz USING (d_dataset_id)
+),
+recall_days AS (
+  SELECT rc.*, (SELECT min(s.day_ts) FROM sl s WHERE s.tier_label = rc.tier_label
+                AND s.d_dataset_id = rc.d_dataset_id AND s.week_ts = rc.week_ts) AS recall_day_ts
+  FROM recalls rc
+),
+daily AS (
+  SELECT ad.tier_label, CAST(p.P AS INTEGER) AS policy, ad.day_ts, ad.week_ts,
+         CAST(coalesce((SELECT sum(rd.dataset_size) FROM recall_days rd WHERE rd.tier_label = ad.tier_label
+                        AND rd.policy = p.P AND rd.recall_day_ts = ad.day_ts), 0) AS BIGINT) AS recalled_bytes
+  FROM (SELECT DISTINCT tier_label, day_ts, week_ts FROM sl) ad, pol p
+),
+peaks AS (
+  SELECT tier_label, policy, max(recalled_bytes) AS max_recalled_bytes,
+         CASE WHEN max(recalled_bytes) > 0 THEN min(day_ts) FILTER (WHERE recalled_bytes = mx) END AS max_recalled_day_ts,
+         CASE WHEN max(recalled_bytes) > 0 THEN min(week_ts) FILTER (WHERE recalled_bytes = mx) END AS max_recalled_week_ts
+  FROM (SELECT *, max(recalled_bytes) OVER (PARTITION BY tier_label, policy) AS mx FROM daily)
+  GROUP BY tier_label, policy
+)
+"""
+
+
+def sweep_sql(body: str, policies: Sequence[int] = POLICIES, **kw) -> str:
+    """A statement over the shared reads and the sweep's set tables; ``body`` is a SELECT or more CTEs and a SELECT."""
+    body = body.strip()
+    joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+    return with_reads(sweep_sql_ctes(policies, **kw).strip() + joiner + body)
+
+
+def fmt_bytes_sql(col: str) -> str:
+    """DuckDB expression for the readable base-1000 size with two decimals, rounded half up."""
+    b = f"CAST({col} AS HUGEINT)"
+    k = " + ".join(f"CASE WHEN {b} > {1000**j} THEN 1 ELSE 0 END" for j in range(1, 6))
+    div = f"CAST(pow(1000, ({k})) AS HUGEINT)"
+    hund = f"(({b} * 200 + {div}) // ({div} * 2))"
+    units = "['B', 'KB', 'MB', 'GB', 'TB', 'PB']"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE CAST({hund} // 100 AS VARCHAR) || '.' || "
+        f"lpad(CAST({hund} % 100 AS VARCHAR), 2, '0') || ' ' || {units}[({k}) + 1] END"
+    )
+
+
+_TL_COLS = "tier_label, policy, week_ts, week_index, is_warmup, accessed_bytes, created_bytes, recalled_bytes, freed_bytes"
+
+RETENTION_POLICY_SWEEP_SQL = sweep_sql(f"SELECT {_TL_COLS} FROM tl")
+
+POLICY_TIMELINE_V1_SQL = sweep_sql(
+    "SELECT tier_label, policy, week_ts, week_index, is_warmup, accessed_bytes, recalled_bytes, freed_bytes FROM tl",
+    with_grace=False,
+)
+
+RECALL_EVENTS_SQL = sweep_sql(
+    "SELECT tier_label, policy, week_ts, d_dataset_id, dataset_size, recall_day_ts FROM recall_days"
+)
+
+FREE_EVENTS_SQL = sweep_sql("""
+SELECT x.tier_label, CAST(x.P AS INTEGER) AS policy, wk.frame_start + CAST(x.i AS BIGINT) * 604800 AS week_ts,
+       x.d_dataset_id, CAST(coalesce(sz.s, 0) AS BIGINT) AS dataset_size,
+       CASE WHEN fg.d_dataset_id IS NOT NULL AND fi.d_dataset_id IS NOT NULL THEN 'both'
+            WHEN fg.d_dataset_id IS NOT NULL THEN 'grace' ELSE 'idle' END AS reason
+FROM FR x JOIN wk ON wk.tier_label = x.tier_label AND wk.P = x.P AND wk.i = x.i
+LEFT JOIN FG fg ON fg.tier_label = x.tier_label AND fg.P = x.P AND fg.i = x.i AND fg.d_dataset_id = x.d_dataset_id
+LEFT JOIN FI fi ON fi.tier_label = x.tier_label AND fi.P = x.P AND fi.i = x.i AND fi.d_dataset_id = x.d_dataset_id
+LEFT JOIN sz ON sz.d_dataset_id = x.d_dataset_id
+""")
+
+DAILY_RECALLED_BYTES_SQL = sweep_sql("SELECT * FROM daily")
+
+PEAK_RECALL_DAY_SQL = sweep_sql("""
+SELECT tier_label, policy, CAST(max_recalled_bytes AS BIGINT) AS max_recalled_bytes, max_recalled_day_ts, max_recalled_week_ts
+FROM peaks
+""")
+
+TOTAL_DISK_PEAK_SQL = sweep_sql("""
+SELECT tier_label, policy, CAST(max(disk) AS BIGINT) AS peak_disk_bytes,
+       min(week_ts) FILTER (WHERE disk = mx) AS peak_week_ts,
+       CAST(max(accessed_bytes) AS BIGINT) AS peak_accessed_bytes, CAST(max(created_bytes) AS BIGINT) AS peak_created_bytes
+FROM (SELECT *, accessed_bytes + created_bytes AS disk,
+             max(accessed_bytes + created_bytes) OVER (PARTITION BY tier_label, policy) AS mx FROM tl)
+GROUP BY tier_label, policy
+""")
+
+_REPORT_BODY = """
+rep AS (
+  SELECT t.tier_label, t.policy,
+         list(t.week_ts ORDER BY t.week_ts) AS weeks_ts,
+         list(t.created_bytes ORDER BY t.week_ts) AS ws_size_created,
+         list(t.accessed_bytes ORDER BY t.week_ts) AS ws_size_accessed,
+         list(t.recalled_bytes ORDER BY t.week_ts) AS recalled_size,
+         list(t.freed_bytes ORDER BY t.week_ts) AS freed_size,
+         CAST(max(t.created_bytes) AS BIGINT) AS max_workingset_created_size,
+         CAST(max(t.accessed_bytes) AS BIGINT) AS max_workingset_accessed_size,
+         CAST(sum(t.recalled_bytes) AS BIGINT) AS total_recalled,
+         CAST(sum(t.freed_bytes) AS BIGINT) AS total_freed
+  FROM tl t GROUP BY t.tier_label, t.policy
+),
+rep2 AS (
+  SELECT rep.*, CAST(p.max_recalled_bytes AS BIGINT) AS max_recalled_per_day, p.max_recalled_day_ts, p.max_recalled_week_ts
+  FROM rep JOIN peaks p USING (tier_label, policy)
+)
+"""
+
+POLICY_REPORT_SQL = sweep_sql(_REPORT_BODY + "SELECT * FROM rep2")
+
+POLICY_SUMMARY_SQL = sweep_sql(_REPORT_BODY + f"""
+SELECT tier_label, policy,
+       {fmt_bytes_sql('max_recalled_per_day')} AS peak_recall,
+       strftime(to_timestamp(max_recalled_day_ts), '%Y-%m-%d') AS peak_recall_date,
+       {fmt_bytes_sql('max_workingset_created_size')} AS peak_created_set,
+       {fmt_bytes_sql('max_workingset_accessed_size')} AS peak_accessed_set,
+       {fmt_bytes_sql('total_recalled')} AS total_recalled,
+       {fmt_bytes_sql('total_freed')} AS total_freed,
+       max_recalled_per_day AS peak_recall_bytes, max_workingset_created_size AS peak_created_bytes,
+       max_workingset_accessed_size AS peak_accessed_bytes, total_recalled AS total_recalled_bytes,
+       total_freed AS total_freed_bytes
+FROM rep2
+""")
