@@ -81,7 +81,7 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL ------------------------------------------------------------
 
-_LAGS_CTE = """
+LAGS_CTE = """
 fa AS (SELECT d_dataset_id, min(day_ts) AS first_access_day FROM r GROUP BY d_dataset_id),
 lags AS (
   SELECT d.d_dataset_id, l.tier_label, d.d_creation_date, d.d_last_modification_date, fa.first_access_day,
@@ -93,9 +93,9 @@ lags AS (
 )
 """
 
-FIRST_ACCESS_LAGS_SQL = with_reads(_LAGS_CTE + "SELECT * FROM lags")
+FIRST_ACCESS_LAGS_SQL = with_reads(LAGS_CTE + "SELECT * FROM lags")
 
-LAG_HISTOGRAM_SQL = with_reads(_LAGS_CTE + """,
+LAG_HISTOGRAM_SQL = with_reads(LAGS_CTE + """,
 rg AS (
   SELECT tier_label,
          CASE WHEN min(creation_delta_days) = max(creation_delta_days) THEN min(creation_delta_days) - 0.5 ELSE min(creation_delta_days) END AS lo,
@@ -115,7 +115,7 @@ FROM bins b LEFT JOIN lags l ON l.tier_label = b.tier_label
 GROUP BY b.tier_label, b.bin, b.bin_low, b.bin_high
 """)
 
-DAILY_LAG_HISTOGRAM_SQL = with_reads(_LAGS_CTE + """,
+DAILY_LAG_HISTOGRAM_SQL = with_reads(LAGS_CTE + """,
 tiers AS (SELECT DISTINCT tier_label FROM lags)
 SELECT t.tier_label, CAST(k AS INTEGER) AS day_bin,
        CAST((SELECT count(*) FROM lags l WHERE l.tier_label = t.tier_label AND l.creation_delta_days >= 0
@@ -123,16 +123,16 @@ SELECT t.tier_label, CAST(k AS INTEGER) AS day_bin,
 FROM tiers t, range(0, 100) AS g(k)
 """)
 
-EARLY_ACCESS_DATASETS_SQL = with_reads(_LAGS_CTE + "SELECT * FROM lags WHERE creation_delta_days < 0")
+EARLY_ACCESS_DATASETS_SQL = with_reads(LAGS_CTE + "SELECT * FROM lags WHERE creation_delta_days < 0")
 
-SAME_DAY_FIRST_ACCESS_SQL = with_reads(_LAGS_CTE + """
+SAME_DAY_FIRST_ACCESS_SQL = with_reads(LAGS_CTE + """
 SELECT tier_label, CAST(count(*) AS BIGINT) AS datasets,
        CAST(count(*) FILTER (WHERE whole_day_delta = 0) AS BIGINT) AS same_day,
        CAST(count(*) FILTER (WHERE creation_delta_days < 0) AS BIGINT) AS early
 FROM lags GROUP BY tier_label
 """)
 
-TYPICAL_FIRST_ACCESS_LAG_SQL = with_reads(_LAGS_CTE + """
+TYPICAL_FIRST_ACCESS_LAG_SQL = with_reads(LAGS_CTE + """
 SELECT tier_label, CAST(count(*) AS BIGINT) AS datasets,
        quantile_cont(creation_delta_days, 0.9) AS p90_lag_days,
        CAST(greatest(ceil(quantile_cont(creation_delta_days, 0.9) / 7), 1) AS INTEGER) AS grace_weeks

@@ -540,3 +540,131 @@ SELECT tier_label, policy,
        total_freed AS total_freed_bytes
 FROM rep2
 """)
+
+_GRACE_MODES_SQL = {"d": "G0", "p_plus_d": "P + G0", "max_p_d": "greatest(P, G0)"}
+
+GRACE_VARIANT_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT tier_label, policy, '{mode}' AS grace_mode, week_ts, grace_weeks, week_index, is_warmup, "
+    f"accessed_bytes, created_bytes, recalled_bytes, freed_bytes FROM ({sweep_sql('SELECT * FROM tl', grace=expr)})"
+    for mode, expr in _GRACE_MODES_SQL.items()
+)
+
+
+def _lag_grace_sql() -> str:
+    from tapewise.plans.lag_jobs import LAGS_CTE
+
+    return (
+        f"WITH {LAGS_CTE.strip()} SELECT tier_label, "
+        "CAST(greatest(ceil(quantile_cont(creation_delta_days, 0.9) / 7), 1) AS INTEGER) AS grace_weeks "
+        "FROM lags GROUP BY tier_label"
+    )
+
+
+LAG_INFORMED_SWEEP_SQL = sweep_sql(
+    "SELECT tier_label, policy, week_ts, grace_weeks, week_index, is_warmup, accessed_bytes, created_bytes, "
+    "recalled_bytes, freed_bytes FROM tl",
+    grace="G0",
+    grace_by_tier=_lag_grace_sql(),
+)
+
+_CURVE_BODY = """
+SELECT tier_label, policy, CAST(sum(recalled_bytes) AS BIGINT) AS total_recalled,
+       CAST(sum(freed_bytes) AS BIGINT) AS total_freed, CAST(max(accessed_bytes) AS BIGINT) AS peak_accessed,
+       CAST(max(created_bytes) AS BIGINT) AS peak_created, CAST(max(accessed_bytes + created_bytes) AS BIGINT) AS peak_disk,
+       CAST(count(*) FILTER (WHERE is_warmup) AS INTEGER) AS warmup_weeks
+FROM tl GROUP BY tier_label, policy
+"""
+
+POLICY_CHOICE_CURVE_SQL = sweep_sql(_CURVE_BODY, policies=range(1, 13))
+
+POLICY_BUDGET_SEARCH_SQL = sweep_sql(
+    f"""
+curve AS ({_CURVE_BODY.strip()}),
+budget AS (
+  SELECT x.tier_label, CAST(floor(coalesce(sum(sz.s), 0) / 2) AS BIGINT) AS budget_bytes
+  FROM (SELECT DISTINCT tier_label, d_dataset_id FROM sl) x LEFT JOIN sz USING (d_dataset_id)
+  GROUP BY x.tier_label
+),
+best AS (
+  SELECT c.tier_label, max(c.policy) AS best_policy FROM curve c JOIN budget b USING (tier_label)
+  WHERE c.peak_disk <= b.budget_bytes GROUP BY c.tier_label
+)
+SELECT b.tier_label, b.budget_bytes, CAST(best.best_policy AS INTEGER) AS best_policy,
+       c.peak_disk AS peak_disk_bytes, c.total_recalled AS total_recalled_bytes
+FROM budget b LEFT JOIN best USING (tier_label)
+LEFT JOIN curve c ON c.tier_label = b.tier_label AND c.policy = best.best_policy
+""",
+    policies=range(1, 53),
+)
+
+NEW_VS_RECALLED_SQL = sweep_sql(
+    """
+SELECT t.tier_label, t.policy, t.week_ts,
+       CAST(coalesce(sum(rc.dataset_size) FILTER (WHERE d.d_creation_date IS NOT NULL
+            AND rc.week_ts <= d.d_creation_date + (rc.policy + 7) * 604800), 0) AS BIGINT) AS new_bytes,
+       CAST(coalesce(sum(rc.dataset_size) FILTER (WHERE NOT (d.d_creation_date IS NOT NULL
+            AND rc.week_ts <= d.d_creation_date + (rc.policy + 7) * 604800)), 0) AS BIGINT) AS recalled_bytes
+FROM tl t
+LEFT JOIN recalls rc ON rc.tier_label = t.tier_label AND rc.policy = t.policy AND rc.week_ts = t.week_ts
+LEFT JOIN datasets d ON d.d_dataset_id = rc.d_dataset_id
+WHERE NOT t.is_warmup
+GROUP BY t.tier_label, t.policy, t.week_ts
+""",
+    with_grace=False,
+)
+
+NEVER_READ_DATASETS_SQL = with_reads("""
+SELECT d.d_dataset_id, l.tier_label, d.creation_week_ts, s.dataset_size
+FROM dates d JOIN lbl l ON l.cls = d.data_data_tier_name_class
+JOIN frames f ON f.tier_label = l.tier_label
+LEFT JOIN sizes s ON s.d_dataset_id = d.d_dataset_id
+WHERE d.creation_week_ts BETWEEN f.frame_start AND f.frame_end
+  AND d.d_dataset_id NOT IN (SELECT d_dataset_id FROM r)
+""")
+
+POLICY_SUMMARY_V1_SQL = sweep_sql(
+    f"""
+v AS (
+  SELECT t.tier_label, t.policy, CAST(max(t.accessed_bytes) AS BIGINT) AS peak_accessed_bytes,
+         CAST(sum(t.recalled_bytes) AS BIGINT) AS total_recalled_bytes, CAST(sum(t.freed_bytes) AS BIGINT) AS total_freed_bytes
+  FROM tl t GROUP BY t.tier_label, t.policy
+),
+v2 AS (SELECT v.*, CAST(p.max_recalled_bytes AS BIGINT) AS peak_recall_bytes, p.max_recalled_day_ts FROM v JOIN peaks p USING (tier_label, policy))
+SELECT tier_label, policy, {fmt_bytes_sql('peak_recall_bytes')} AS peak_recall,
+       strftime(to_timestamp(max_recalled_day_ts), '%Y-%m-%d') AS peak_recall_date,
+       {fmt_bytes_sql('peak_accessed_bytes')} AS peak_accessed_set,
+       {fmt_bytes_sql('total_recalled_bytes')} AS total_recalled,
+       {fmt_bytes_sql('total_freed_bytes')} AS total_freed,
+       peak_recall_bytes, peak_accessed_bytes, total_recalled_bytes, total_freed_bytes
+FROM v2
+""",
+    with_grace=False,
+)
+
+METRIC_BY_POLICY_SQL = sweep_sql("""
+SELECT tier_label, CAST(to_timestamp(week_ts) AS DATE) AS week_date,
+       max(recalled_bytes / 1e15) FILTER (WHERE policy = 1) AS "1wk",
+       max(recalled_bytes / 1e15) FILTER (WHERE policy = 3) AS "3wk",
+       max(recalled_bytes / 1e15) FILTER (WHERE policy = 6) AS "6wk",
+       max(recalled_bytes / 1e15) FILTER (WHERE policy = 12) AS "12wk"
+FROM tl GROUP BY tier_label, week_ts
+""")
+
+RECALL_QUANTILES_SQL = sweep_sql("""
+SELECT tier_label, policy, CAST(count(*) FILTER (WHERE NOT is_warmup) AS BIGINT) AS weeks,
+       quantile_cont(recalled_bytes, 0.5) FILTER (WHERE NOT is_warmup) AS median_bytes,
+       quantile_cont(recalled_bytes, 0.9) FILTER (WHERE NOT is_warmup) AS p90_bytes,
+       CAST(max(recalled_bytes) FILTER (WHERE NOT is_warmup) AS BIGINT) AS max_bytes
+FROM tl GROUP BY tier_label, policy
+""")
+
+REACCESS_GAP_HISTOGRAM_SQL = with_reads("""
+w AS (SELECT DISTINCT tier_label, d_dataset_id, week_ts FROM sl),
+gp AS (
+  SELECT tier_label, d_dataset_id,
+         CAST((week_ts - lag(week_ts) OVER (PARTITION BY tier_label, d_dataset_id ORDER BY week_ts)) / 604800 AS INTEGER) AS gap_weeks
+  FROM w
+)
+SELECT tier_label, gap_weeks, CAST(count(*) AS BIGINT) AS gaps, CAST(count(DISTINCT d_dataset_id) AS BIGINT) AS datasets
+FROM gp WHERE gap_weeks IS NOT NULL GROUP BY tier_label, gap_weeks
+""")
