@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.columns import failure_flag
-from tapewise.sources.schemas import SEARCH_DATA_DDL
-from pyspark.sql.types import StructType
+from tapewise.sources.schemas import SEARCH_DATA_DDL, ddl_field_names
 
 # The job fields of a search hit, in payload order.
-SEARCH_FIELDS = [f.name for f in StructType.fromDDL(SEARCH_DATA_DDL).fields]
+SEARCH_FIELDS = ddl_field_names(SEARCH_DATA_DDL)
 
 HIT_COLUMNS = ["response_id", "hit_pos", "_id", *SEARCH_FIELDS]
 

@@ -30,6 +30,6 @@ def daily_access_stream(spark: SparkSession, root: str) -> DataFrame:
 def retry_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     """Archive retry statistics maintained continuously as job reports arrive."""
     folders = _folders(spark, "retry_stats_stream")
-    stream = jobs.report_stream(spark, root, ["job_reports.parquet"], jobs.FULL_REPORT_SCHEMA)
+    stream = jobs.report_stream(spark, root, ["job_reports.parquet"], jobs.FULL_REPORT_DDL)
     jobs.start_retry_stats_stream(stream, folders).awaitTermination()
     return jobs.current_retry_stats(spark, folders)

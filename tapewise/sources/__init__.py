@@ -1,11 +1,13 @@
 """Declared schemas, readers and writers for the job-report archive and the catalog."""
 
 from tapewise.sources.schemas import (
-    ACCESS_REPORT_SCHEMA,
-    JOB_REPORT_SCHEMA,
-    NAMED_SCHEMAS,
-    TABLE_SCHEMAS,
+    ACCESS_REPORT_DDL,
+    JOB_REPORT_DDL,
+    NAMED_SCHEMA_DDL,
+    TABLE_DDL,
     named_schema,
+    schema_of,
+    table_schema,
 )
 from tapewise.sources.tables import (
     SchemaMismatch,
@@ -23,13 +25,15 @@ from tapewise.sources.sinks import (
 )
 
 __all__ = [
-    "ACCESS_REPORT_SCHEMA",
-    "JOB_REPORT_SCHEMA",
-    "NAMED_SCHEMAS",
+    "ACCESS_REPORT_DDL",
+    "JOB_REPORT_DDL",
+    "NAMED_SCHEMA_DDL",
     "OutputExists",
     "SchemaMismatch",
-    "TABLE_SCHEMAS",
+    "TABLE_DDL",
     "named_schema",
+    "schema_of",
+    "table_schema",
     "read_catalog_csv",
     "read_job_reports",
     "read_job_reports_json",

@@ -1,12 +1,16 @@
 """Declared schemas.
 
-``TABLE_SCHEMAS`` types the tables the jobs read. ``NAMED_SCHEMAS`` is the
-registry of catalog, replica and access-log layouts (headerless CSV and
-JSON exports) that the catalog reader can type by name.
+Schemas are declared as DDL text and turned into ``StructType`` objects on
+first use, when a Spark session exists. ``TABLE_DDL`` types the tables the
+jobs read; ``NAMED_SCHEMA_DDL`` is the registry of catalog, replica and
+access-log layouts (headerless CSV and JSON exports) that the catalog reader
+can type by name.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql.types import StructType
 
 # The payload of one archived job report, as far as the jobs read it.
@@ -17,13 +21,11 @@ JOB_REPORT_DATA_DDL = (
     "CMSPrimaryPrimaryDataset STRING, CMSSite STRING, ScheddName STRING"
 )
 
-JOB_REPORT_SCHEMA = StructType.fromDDL(
-    f"record_id STRING, archive_day STRING, data STRUCT<{JOB_REPORT_DATA_DDL}>"
-)
+JOB_REPORT_DDL = f"record_id STRING, archive_day STRING, data STRUCT<{JOB_REPORT_DATA_DDL}>"
 
 # The partial payload the access extraction needs; reading with it prunes
 # every other payload field at the scan.
-ACCESS_REPORT_SCHEMA = StructType.fromDDL(
+ACCESS_REPORT_DDL = (
     "record_id STRING, archive_day STRING, data STRUCT<Status STRING, Type STRING, "
     "JobUniverse STRING, DESIRED_CMSDataset STRING, RecordTime BIGINT>"
 )
@@ -35,29 +37,29 @@ SEARCH_DATA_DDL = (
     "CMSPrimaryPrimaryDataset STRING"
 )
 
-TABLE_SCHEMAS: dict[str, StructType] = {
-    "job_reports": JOB_REPORT_SCHEMA,
-    "datasets": StructType.fromDDL(
+TABLE_DDL: dict[str, str] = {
+    "job_reports": JOB_REPORT_DDL,
+    "datasets": (
         "d_dataset_id BIGINT, d_dataset STRING, d_is_dataset_valid INT, d_primary_ds_id BIGINT, "
         "d_processed_ds_id BIGINT, d_data_tier_id BIGINT, d_dataset_access_type_id BIGINT, "
         "d_acquisition_era_id BIGINT, d_processing_era_id BIGINT, d_physics_group_id BIGINT, "
         "d_xtcrosssection DOUBLE, d_prep_id STRING, d_creation_date DOUBLE, d_create_by STRING, "
         "d_last_modification_date DOUBLE, d_last_modified_by STRING"
     ),
-    "data_tiers": StructType.fromDDL(
+    "data_tiers": (
         "data_tier_id BIGINT, data_tier_name STRING, data_tier_creation_date DOUBLE, "
         "data_tier_create_by STRING"
     ),
-    "blocks": StructType.fromDDL(
+    "blocks": (
         "b_block_id BIGINT, b_block_name STRING, b_dataset_id BIGINT, b_open_for_writing INT, "
         "b_origin_site_name STRING, b_block_size DOUBLE, b_file_count INT, b_creation_date DOUBLE, "
         "b_create_by STRING, b_last_modification_date DOUBLE, b_last_modified_by STRING"
     ),
-    "size_snapshots": StructType.fromDDL(
+    "size_snapshots": (
         "d_dataset_id BIGINT, snapshot_date DATE, d_dataset STRING, d_is_dataset_valid INT, "
         "dataset_size DOUBLE"
     ),
-    "search_responses": StructType.fromDDL(
+    "search_responses": (
         "response_id STRING, saved_ms BIGINT, range_from_ms BIGINT, range_to_ms BIGINT, "
         "took_ms INT, hits_total BIGINT, hits ARRAY<STRUCT<_index: STRING, _id: STRING, "
         f"_source: STRUCT<data: STRUCT<{SEARCH_DATA_DDL}>>>>"
@@ -89,14 +91,25 @@ NAMED_SCHEMA_DDL: dict[str, str] = {
     "empty_eos": "file_lfn STRING, user_dn STRING, host STRING",
 }
 
-NAMED_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl) for name, ddl in NAMED_SCHEMA_DDL.items()
-}
+@lru_cache(maxsize=None)
+def schema_of(ddl: str) -> StructType:
+    """The ``StructType`` of a DDL declaration (needs an active Spark session)."""
+    return StructType.fromDDL(ddl)
+
+
+def table_schema(name: str) -> StructType:
+    """The declared schema of a stored table by its name."""
+    return schema_of(TABLE_DDL[name])
 
 
 def named_schema(name: str) -> StructType:
     """The declared layout of an export by its name."""
     try:
-        return NAMED_SCHEMAS[name]
+        return schema_of(NAMED_SCHEMA_DDL[name])
     except KeyError as exc:
-        raise KeyError(f"no declared schema named {name!r}; known: {sorted(NAMED_SCHEMAS)}") from exc
+        raise KeyError(f"no declared schema named {name!r}; known: {sorted(NAMED_SCHEMA_DDL)}") from exc
+
+
+def ddl_field_names(ddl: str) -> list[str]:
+    """Top-level field names of a flat DDL declaration, in order."""
+    return [part.strip().split(" ", 1)[0] for part in ddl.split(",")]

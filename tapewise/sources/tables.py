@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from tapewise.sources.schemas import ACCESS_REPORT_SCHEMA, TABLE_SCHEMAS, named_schema
+from tapewise.sources.schemas import ACCESS_REPORT_DDL, named_schema, schema_of, table_schema
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +51,7 @@ def read_table(
     spark: SparkSession,
     root: str,
     name: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read a Parquet table with its declared schema.
 
@@ -60,7 +60,9 @@ def read_table(
     instead of yielding silent NULLs. Passing a narrower ``schema`` prunes
     the scan to those columns and nested fields.
     """
-    declared = schema if schema is not None else TABLE_SCHEMAS[name]
+    if isinstance(schema, str):
+        schema = schema_of(schema)
+    declared = schema if schema is not None else table_schema(name)
     path = table_path(root, name)
     stored = spark.read.parquet(path).schema
     _check_fits(stored, declared, name)
@@ -69,14 +71,14 @@ def read_table(
 
 def read_job_reports(spark: SparkSession, root: str, partial: bool = False) -> DataFrame:
     """The job-report archive; ``partial`` keeps only the fields the access extraction reads."""
-    schema = ACCESS_REPORT_SCHEMA if partial else None
+    schema = ACCESS_REPORT_DDL if partial else None
     return read_table(spark, root, "job_reports", schema)
 
 
 def read_job_reports_json(
     spark: SparkSession,
     paths: str | Iterable[str],
-    schema: StructType = ACCESS_REPORT_SCHEMA,
+    schema: StructType | str = ACCESS_REPORT_DDL,
 ) -> DataFrame:
     """Read raw job-report JSON lines (gzipped or plain) with a declared partial schema.
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewise.functions.columns import failure_flag
 from tapewise.operators import access
 from tapewise.operators.access import CLASS
-from tapewise.sources.schemas import ACCESS_REPORT_SCHEMA, JOB_REPORT_SCHEMA
+from tapewise.sources.schemas import ACCESS_REPORT_DDL, JOB_REPORT_DDL
 
 UPDATE_BATCH = "batch_id"
 
@@ -42,7 +42,7 @@ def report_stream(
     spark: SparkSession,
     folder: str,
     names: Sequence[str] = ("*.parquet",),
-    schema=ACCESS_REPORT_SCHEMA,
+    schema: str = ACCESS_REPORT_DDL,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Job-report Parquet files or folders named ``names`` (globs allowed) in ``folder`` as a stream.
@@ -187,4 +187,5 @@ def current_retry_stats(spark: SparkSession, folders: StreamFolders) -> DataFram
     )
 
 
-FULL_REPORT_SCHEMA = JOB_REPORT_SCHEMA
+# The whole report payload, for streams that need every field.
+FULL_REPORT_DDL = JOB_REPORT_DDL
