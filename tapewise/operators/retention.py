@@ -141,6 +141,7 @@ class RetentionModel:
         # Slices times policies: a bounded broadcast.
         self.grid = F.broadcast(grid.select("tier_label", "policy", "grace_weeks", "grace_mode"))
         self.creations = creations
+        self._dataset_weeks: DataFrame | None = None
 
     # -- inputs per dataset -------------------------------------------------
 
@@ -156,8 +157,19 @@ class RetentionModel:
         # Creations outside the frame have no effect.
         return c.where((F.col("c") >= 0) & (F.col("c") < F.col("n_weeks"))).select("tier_label", "d_dataset_id", "c")
 
-    def read_rows(self) -> DataFrame:
-        """One row per (slice, dataset, read week, grid row) with its neighbours and creation."""
+    def dataset_weeks(self) -> DataFrame:
+        """One row per (slice, dataset, read week): week index, previous and next read week,
+        creation week index (NULL outside the frame) and size. Independent of the policy."""
+        if self._dataset_weeks is None:
+            self._dataset_weeks = self._build_dataset_weeks()
+        return self._dataset_weeks
+
+    def materialize(self) -> "RetentionModel":
+        """Store the per-dataset weeks in the checkpoint folder, so every report reuses them."""
+        self._dataset_weeks = self.dataset_weeks().checkpoint(eager=True)
+        return self
+
+    def _build_dataset_weeks(self) -> DataFrame:
         w = self.weekly.join(self.frames, "tier_label", "inner").select(
             "tier_label",
             "d_dataset_id",
@@ -173,10 +185,22 @@ class RetentionModel:
             w = w.join(created, ["tier_label", "d_dataset_id"], "left")
         else:
             w = w.withColumn("c", F.lit(None).cast("int"))
-        w = w.join(self.sizes, "d_dataset_id", "left").withColumn(
-            "s", F.coalesce(F.col("dataset_size"), F.lit(0)).cast("long")
+        return w.join(self.sizes, "d_dataset_id", "left").select(
+            "tier_label",
+            "d_dataset_id",
+            "first_day_ts",
+            "frame_start",
+            "n_weeks",
+            "w",
+            "prv",
+            "nxt",
+            "c",
+            F.coalesce(F.col("dataset_size"), F.lit(0)).cast("long").alias("s"),
         )
-        rows = w.join(self.grid, "tier_label", "inner")
+
+    def read_rows(self) -> DataFrame:
+        """One row per (slice, dataset, read week, grid row) with its neighbours and creation."""
+        rows = self.dataset_weeks().join(self.grid, "tier_label", "inner")
         rows = rows.withColumn("M", F.greatest(F.col("policy"), F.col("grace_weeks")))
         # Reads before week M - P and creations before week M - D have no effect.
         rows = rows.where(F.col("w") >= F.col("M") - F.col("policy"))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import access, catalog
+from tapewise.session import work_root
 from tapewise.sources.tables import read_job_reports, read_table
 
 
@@ -60,6 +61,18 @@ class Inputs:
         """One row per (dataset, day) read: d_dataset_id, class, day_ts, week_ts."""
         return access.daily_reads(self.reports, self.datasets, self.tiers)
 
+    def keep_reads(self) -> None:
+        """Store the daily reads once in the shared checkpoint folder and read them from there.
+
+        Call before the first use of ``sliced`` or ``frames``. Inputs whose
+        reads already come from a stored table keep them as they are.
+        """
+        if self.__dict__.get("_reads_stored"):
+            return
+        work_root(self.spark)
+        self.__dict__["reads"] = self.reads.checkpoint(eager=True)
+        self.__dict__["_reads_stored"] = True
+
     @cached_property
     def sliced(self) -> DataFrame:
         """Daily reads once under their class label and once under ALL."""

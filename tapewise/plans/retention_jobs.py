@@ -52,6 +52,10 @@ class Sweep:
         modes: Sequence[str] = ("d",),
         grace_by_slice: DataFrame | None = None,
     ) -> None:
+        # The distinct (dataset, day) reads feed the weekly reads, the frames
+        # and the days with a read; they are stored once so that no branch
+        # rescans the report archive.
+        t.keep_reads()
         self.t = t
         weekly, frames, creations = retention.sweep_inputs(t.reads, t.dates if with_grace else None)
         self.frames = frames
@@ -59,7 +63,7 @@ class Sweep:
             self.grid = retention.policy_grid(frames, tuple(policies), grace, modes, grace_by_slice)
         else:
             self.grid = retention.no_grace_grid(frames, tuple(policies))
-        self.model = retention.RetentionModel(weekly, frames, t.sizes, self.grid, creations)
+        self.model = retention.RetentionModel(weekly, frames, t.sizes, self.grid, creations).materialize()
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -269,6 +273,7 @@ class StoredInputs(Inputs):
     def __init__(self, spark: SparkSession, root: str, daily: DataFrame, sizes: DataFrame, dates: DataFrame) -> None:
         super().__init__(spark, root)
         self.__dict__["reads"] = reads_from_daily(daily)
+        self.__dict__["_reads_stored"] = True
         self.__dict__["sizes"] = sizes
         self.__dict__["dates"] = dates
 
