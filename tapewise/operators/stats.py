@@ -32,6 +32,7 @@ def exact_quantiles(
     by: Sequence[str],
     qs: Sequence[float],
     accuracy: int = SKETCH_ACCURACY,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation between ranks.
 
@@ -54,7 +55,7 @@ def exact_quantiles(
         aggs.append(F.percentile_approx("v", max(q - eps, 0.0), accuracy).alias(f"{name}_a"))
         aggs.append(F.percentile_approx("v", min(q + eps, 1.0), accuracy).alias(f"{name}_b"))
     stats = vals.groupBy(*by).agg(*aggs)
-    small = F.col("n") <= F.lit(SMALL_GROUP)
+    small = F.col("n") <= F.lit(small_group)
     brackets = []
     for q in qs:
         name = _qname(q)
