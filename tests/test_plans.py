@@ -29,6 +29,35 @@ JOBS = [
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+# Ranks the rows left after a top-k limit, so its single-partition window sees at most k rows.
+RANKS_TOP_K = {"top_read_datasets"}
+
+
+def _lists_after(text: str) -> list[str]:
+    """The bracketed lists that follow 'Window ' on a plan line, split at top level."""
+    out, depth, start = [], 0, None
+    for i, ch in enumerate(text):
+        if ch == "[":
+            if depth == 0:
+                start = i + 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                out.append(text[start:i])
+    return out
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators whose list after the window expressions is an ordering, not a partitioning."""
+    bad = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        lists = _lists_after(line.split("Window ", 1)[1])
+        if len(lists) < 2 or " ASC " in lists[1].split(",")[0] + " " or " DESC " in lists[1].split(",")[0] + " ":
+            bad.append(line.strip()[:200])
+    return bad
 
 
 def plan_text(df) -> str:
@@ -42,10 +71,18 @@ def test_plan_is_distributed_and_jvm_side(spark, data_root, module, name, job):
     plan = plan_text(job(spark, str(data_root / "sf0.001")))
     for word in FORBIDDEN:
         assert word not in plan, f"{name}: {word} in plan"
-    for line in plan.splitlines():
-        if "Window [" in line:
-            # A window's partition list follows its expressions; an empty one means one partition.
-            assert "], [], [" not in line, f"{name}: unpartitioned window: {line.strip()}"
+    if name not in RANKS_TOP_K:
+        assert not unpartitioned_windows(plan), f"{name}: {unpartitioned_windows(plan)}"
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(plan_text(df))
+    part = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not unpartitioned_windows(plan_text(part))
 
 
 def test_report_scan_reads_only_needed_fields(spark, data_root):
