@@ -14,9 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.operators import reports, retention
+from tapewise.operators import access, reports, retention
 from tapewise.operators.access import CLASS
+from tapewise.operators.lags import typical_lag
+from tapewise.plans.access_jobs import merge_monthly_sets, monthly_daily_sets
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.lag_jobs import LAGS_CTE, lag_table
 from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
 from tapewise.sources.sinks import write_table
@@ -239,9 +242,6 @@ def distinct_datasets_read_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_informed_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The sweep with each tier's grace taken from its 90th-percentile first-access lag."""
-    from tapewise.plans.lag_jobs import lag_table
-    from tapewise.operators.lags import typical_lag
-
     t = Inputs(spark, root)
     grace = typical_lag(lag_table(t)).select("tier_label", "grace_weeks")
     s = Sweep(t, grace_by_slice=grace)
@@ -294,9 +294,6 @@ def run_retention_study(
     and a lost executor recomputes at most one stage. A rerun into the same
     ``output`` replaces every stage's table.
     """
-    from tapewise.operators import access
-    from tapewise.plans.access_jobs import monthly_daily_sets
-
     t = Inputs(spark, root)
     out = output.rstrip("/")
 
@@ -306,10 +303,7 @@ def run_retention_study(
     if months is None:
         daily_rows = access.daily_access_sets(t.reads)
     else:
-        merged = monthly_daily_sets(t.reports, t.datasets, t.tiers, months)
-        from tapewise.plans.access_jobs import merge_monthly_sets
-
-        daily_rows = merge_monthly_sets(merged)
+        daily_rows = merge_monthly_sets(monthly_daily_sets(t.reports, t.datasets, t.tiers, months))
     daily = store(daily_rows, "daily_access")
     sizes = store(t.sizes, "dataset_sizes")
     dates = store(t.dates, "dataset_dates")
@@ -556,8 +550,6 @@ GRACE_VARIANT_SWEEP_SQL = "\nUNION ALL\n".join(
 
 
 def _lag_grace_sql() -> str:
-    from tapewise.plans.lag_jobs import LAGS_CTE
-
     return (
         f"WITH {LAGS_CTE.strip()} SELECT tier_label, "
         "CAST(greatest(ceil(quantile_cont(creation_delta_days, 0.9) / 7), 1) AS INTEGER) AS grace_weeks "
