@@ -8,14 +8,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC for date arithmetic, AQE for runtime
-#: re-planning (partition coalescing, skew-join splitting, size-checked
-#: broadcast conversion) and dynamic partition overwrite for month reruns.
+#: re-planning (partition coalescing toward 128 MB partitions, skew-join
+#: splitting, size-checked broadcast conversion), dynamic partition
+#: overwrite for month reruns, and a RocksDB state store so stream state
+#: lives on local disk with changelog checkpoints instead of executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
