@@ -392,3 +392,42 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
             F.col("folders").cast("long"),
         )
     )
+
+
+def site_week_reads(reports: DataFrame, datasets: DataFrame, tiers: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per computing site and week: qualifying reports, distinct datasets read and their bytes.
+
+    Reports carry the site in ``data.CMSSite`` (a missing site is its own
+    NULL group). Reports are first counted per (site, week, dataset name),
+    so the hottest dataset collapses map-side before any join; a report
+    counts once even when its name matches several catalog rows.
+    """
+    q = reports.where(report_is_read()).select(
+        _data("CMSSite").alias("site"),
+        _data("DESIRED_CMSDataset").alias("dataset_name"),
+        week_of_day(day_start_from_ms(_data("RecordTime"))).alias("week_ts"),
+    )
+    per_name = q.groupBy("site", "week_ts", "dataset_name").agg(F.count("*").alias("n"))
+    catalog = catalog_with_class(datasets, tiers)
+    known = catalog.select(F.col("d_dataset").alias("dataset_name")).distinct()
+    report_counts = (
+        per_name.join(known, "dataset_name", "left_semi")
+        .groupBy("site", "week_ts")
+        .agg(F.sum("n").cast("long").alias("reports"))
+    )
+    ids = (
+        per_name.join(catalog, F.col("dataset_name") == F.col("d_dataset"), "inner")
+        .select("site", "week_ts", "d_dataset_id")
+        .distinct()
+        .join(sizes.select("d_dataset_id", "dataset_size"), "d_dataset_id", "left")
+        .groupBy("site", "week_ts")
+        .agg(
+            F.count("*").cast("long").alias("n_datasets"),
+            F.coalesce(F.sum("dataset_size"), F.lit(0)).cast("long").alias("bytes_read"),
+        )
+    )
+    r, i = report_counts.alias("r"), ids.alias("i")
+    same = F.col("r.site").eqNullSafe(F.col("i.site")) & (F.col("r.week_ts") == F.col("i.week_ts"))
+    return r.join(i, same, "inner").select(
+        F.col("r.site").alias("site"), F.col("r.week_ts").alias("week_ts"), "reports", "n_datasets", "bytes_read"
+    )

@@ -19,7 +19,9 @@ from tapewise.operators.access import CLASS
 from tapewise.plans.inputs import Inputs
 from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
+from tapewise.sources.schemas import SITE_REPORT_DDL
 from tapewise.sources.sinks import write_partitioned, write_table
+from tapewise.sources.tables import read_table
 
 DAILY_COLUMNS = ["day_ts", "week_ts", CLASS, "datasets_set"]
 
@@ -256,6 +258,17 @@ def frequent_datasets_approx(spark: SparkSession, root: str) -> DataFrame:
     return frequent_datasets(access.read_counts(t.reports, t.datasets, t.tiers))
 
 
+def weekly_site_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, distinct datasets and their bytes read per computing site and week.
+
+    Shows where the data that a deletion policy would recall from tape is
+    actually read.
+    """
+    t = Inputs(spark, root)
+    reports = read_table(spark, root, "job_reports", SITE_REPORT_DDL)
+    return access.site_week_reads(reports, t.datasets, t.tiers, t.sizes)
+
+
 # -- reference SQL ------------------------------------------------------------
 
 DAILY_ACCESS_SETS_SQL = with_reads("""
@@ -410,3 +423,27 @@ cnt AS (SELECT c.d_dataset_id, count(*) AS n FROM q JOIN cat c ON q.dataset_name
 SELECT d_dataset_id, CAST(n AS BIGINT) AS approx_reads FROM cnt
 WHERE n >= 0.01 * (SELECT sum(n) FROM cnt)
 """)
+
+WEEKLY_SITE_READS_SQL = with_reads("""
+qs AS (
+  SELECT data.CMSSite AS site, data.DESIRED_CMSDataset AS dataset_name,
+         CAST(floor(data.RecordTime / 604800000) AS BIGINT) * 604800 AS week_ts
+  FROM job_reports
+  WHERE data IS NOT NULL AND data.Status = 'Completed' AND data.Type = 'analysis'
+    AND TRY_CAST(trim(data.JobUniverse) AS DOUBLE) = 5
+    AND data.DESIRED_CMSDataset IS NOT NULL AND data.RecordTime IS NOT NULL
+),
+rc AS (
+  SELECT site, week_ts, count(*) AS reports FROM qs
+  WHERE dataset_name IN (SELECT d_dataset FROM cat) GROUP BY site, week_ts
+),
+ds AS (
+  SELECT x.site, x.week_ts, count(*) AS n_datasets, coalesce(sum(s.dataset_size), 0) AS bytes_read
+  FROM (SELECT DISTINCT qs.site, qs.week_ts, c.d_dataset_id FROM qs JOIN cat c ON c.d_dataset = qs.dataset_name) x
+  LEFT JOIN sizes s USING (d_dataset_id)
+  GROUP BY x.site, x.week_ts
+)
+SELECT rc.site, rc.week_ts, CAST(rc.reports AS BIGINT) AS reports, CAST(ds.n_datasets AS BIGINT) AS n_datasets,
+       CAST(ds.bytes_read AS BIGINT) AS bytes_read
+FROM rc JOIN ds ON rc.site IS NOT DISTINCT FROM ds.site AND rc.week_ts = ds.week_ts
+""")

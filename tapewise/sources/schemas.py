@@ -30,6 +30,12 @@ ACCESS_REPORT_DDL = (
     "JobUniverse STRING, DESIRED_CMSDataset STRING, RecordTime BIGINT>"
 )
 
+# The access fields plus the computing site that ran the job.
+SITE_REPORT_DDL = (
+    "record_id STRING, archive_day STRING, data STRUCT<Status STRING, Type STRING, "
+    "JobUniverse STRING, DESIRED_CMSDataset STRING, RecordTime BIGINT, CMSSite STRING>"
+)
+
 # One hit of a saved job-search response.
 SEARCH_DATA_DDL = (
     "CRAB_Workflow STRING, CRAB_Id STRING, CRAB_Retry INT, Status STRING, JobStatus INT, "

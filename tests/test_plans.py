@@ -8,11 +8,11 @@ import json
 
 import pytest
 
-from tapewise.plans import access_jobs, catalog_jobs, lag_jobs, retention_jobs, retry_jobs
+from tapewise.plans import access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs
 from tapewise.plans.inputs import Inputs
 from tapewise.sources.tables import read_job_reports_json
 
-MODULES = [access_jobs, catalog_jobs, lag_jobs, retention_jobs, retry_jobs]
+MODULES = [access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs]
 # Numbers rows of a small filtered set after a distributed sort (zipWithIndex).
 RDD_STEP = {"retry_attempt_lookup"}
 

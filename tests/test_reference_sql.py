@@ -79,6 +79,7 @@ CASES = [
     ("frequent_datasets_approx", access_jobs.frequent_datasets_approx, access_jobs.FREQUENT_DATASETS_SQL),
     ("lag_informed_sweep", retention_jobs.lag_informed_sweep, retention_jobs.LAG_INFORMED_SWEEP_SQL),
     ("latest_dataset_sizes", catalog_jobs.latest_dataset_sizes, catalog_jobs.LATEST_DATASET_SIZES_SQL),
+    ("weekly_site_reads", access_jobs.weekly_site_reads, access_jobs.WEEKLY_SITE_READS_SQL),
 ]
 
 # Each stream is checked against the batch definition it maintains.
