@@ -127,6 +127,7 @@ def test_json_export_reloads_every_row(spark, small):
 
 def test_catalog_csv_is_strict(spark, scratch):
     good = scratch / "tiers.csv"
+    # Made-up tier export rows.
     good.write_text("1,AOD,1500000000.0,someone\n2,RAW,null,null\n")
     df = read_catalog_csv(spark, str(good), "data_tiers")
     assert rows(df) == [(1, "AOD", 1500000000.0, "someone"), (2, "RAW", None, None)]
