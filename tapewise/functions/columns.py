@@ -141,3 +141,13 @@ def format_bytes(byte_count: Column | str) -> Column:
         F.element_at(units, unit_index + F.lit(1)),
     )
     return F.when(b.isNull(), F.lit(None).cast("string")).otherwise(text)
+
+
+def size_class(byte_count: Column | str) -> Column:
+    """The byte unit a size is written in by :func:`format_bytes` ('B' .. 'PB'), or 'none' when missing."""
+    b = _col(byte_count).cast("decimal(38,0)")
+    unit_index = F.lit(0)
+    for k in range(1, len(BYTE_UNITS)):
+        unit_index = F.when(b > F.lit(1000**k).cast("decimal(38,0)"), F.lit(k)).otherwise(unit_index)
+    units = F.array(*[F.lit(u) for u in BYTE_UNITS])
+    return F.when(b.isNull(), F.lit("none")).otherwise(F.element_at(units, unit_index + F.lit(1)))

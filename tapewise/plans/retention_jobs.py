@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise.functions.columns import size_class
 from tapewise.operators import access, reports, retention
 from tapewise.operators.access import CLASS
 from tapewise.operators.lags import typical_lag
@@ -665,3 +666,48 @@ gp AS (
 SELECT tier_label, gap_weeks, CAST(count(*) AS BIGINT) AS gaps, CAST(count(DISTINCT d_dataset_id) AS BIGINT) AS datasets
 FROM gp WHERE gap_weeks IS NOT NULL GROUP BY tier_label, gap_weeks
 """)
+
+
+# -- sweep by size class ------------------------------------------------------
+
+
+def size_class_sweep(t: Inputs, policies: Sequence[int] = POLICIES, grace: int = GRACE) -> DataFrame:
+    """The policy sweep with each tier slice split by dataset size class (its byte unit).
+
+    A size-class slice is labelled ``<tier>/<unit>`` and keeps its tier's
+    frame, so the classes of a tier add up exactly to the tier's timeline.
+    """
+    t.keep_reads()
+    classes = t.sizes.select("d_dataset_id", size_class("dataset_size").alias("size_class"))
+
+    def with_class(df: DataFrame) -> DataFrame:
+        labelled = df.join(classes, "d_dataset_id", "left").withColumn(
+            "size_class", F.coalesce("size_class", F.lit("none"))
+        )
+        return labelled.withColumn("tier_label", F.concat_ws("/", "tier_label", "size_class"))
+
+    weekly, frames, creations = retention.sweep_inputs(t.reads, t.dates)
+    present = with_class(weekly).select("tier_label").unionByName(with_class(creations).select("tier_label")).distinct()
+    # Slices of a tier share its frame: a bounded table of tiers x size classes.
+    class_frames = present.withColumn("tier", F.split("tier_label", "/").getItem(0)).join(
+        F.broadcast(frames.withColumnRenamed("tier_label", "tier")), "tier", "inner"
+    ).drop("tier")
+    grid = retention.policy_grid(class_frames, tuple(policies), grace)
+    model = retention.RetentionModel(with_class(weekly), class_frames, t.sizes, grid, with_class(creations))
+    return model.materialize().timeline()
+
+
+def policy_sweep_by_size_class(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and peaks of policies 1, 3, 6, 12 (grace 7) per tier slice and dataset size class."""
+    curve = reports.policy_choice_curve(size_class_sweep(Inputs(spark, root)))
+    parts = F.split("tier_label", "/")
+    return curve.select(
+        parts.getItem(0).alias("tier_label"),
+        parts.getItem(1).alias("size_class"),
+        "policy",
+        "total_recalled",
+        "total_freed",
+        "peak_accessed",
+        "peak_created",
+        "peak_disk",
+    )

@@ -146,3 +146,15 @@ def test_size_upserts_are_idempotent(spark, small):
         current = catalog.upsert_sizes(current, snaps.where(F.col("snapshot_date") == F.lit(d)))
     all_at_once = catalog.upsert_sizes(None, snaps)
     assert rows(current) == rows(all_at_once)
+
+
+def test_size_classes_add_up_to_their_tier(spark, small):
+    by_class = retention_jobs.policy_sweep_by_size_class(spark, small)
+    sums = by_class.groupBy("tier_label", "policy").agg(
+        F.sum("total_recalled").alias("r"), F.sum("total_freed").alias("f")
+    )
+    whole = reports.policy_choice_curve(retention_jobs.Sweep(Inputs(spark, small)).timeline).select(
+        "tier_label", "policy", F.col("total_recalled").alias("r"), F.col("total_freed").alias("f")
+    )
+    assert rows(sums) == rows(whole)
+    assert by_class.where(F.col("peak_disk") < F.col("peak_accessed")).count() == 0
