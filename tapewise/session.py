@@ -54,6 +54,10 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
+        # A folder named only in the session settings must also be the
+        # context's checkpoint folder, which DataFrame.checkpoint() uses.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
