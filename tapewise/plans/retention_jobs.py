@@ -530,7 +530,7 @@ POLICY_REPORT_SQL = sweep_sql(_REPORT_BODY + "SELECT * FROM rep2")
 POLICY_SUMMARY_SQL = sweep_sql(_REPORT_BODY + f"""
 SELECT tier_label, policy,
        {fmt_bytes_sql('max_recalled_per_day')} AS peak_recall,
-       strftime(to_timestamp(max_recalled_day_ts), '%Y-%m-%d') AS peak_recall_date,
+       CAST(DATE '1970-01-01' + CAST(max_recalled_day_ts // 86400 AS INTEGER) AS VARCHAR) AS peak_recall_date,
        {fmt_bytes_sql('max_workingset_created_size')} AS peak_created_set,
        {fmt_bytes_sql('max_workingset_accessed_size')} AS peak_accessed_set,
        {fmt_bytes_sql('total_recalled')} AS total_recalled,
@@ -629,7 +629,7 @@ v AS (
 ),
 v2 AS (SELECT v.*, CAST(p.max_recalled_bytes AS BIGINT) AS peak_recall_bytes, p.max_recalled_day_ts FROM v JOIN peaks p USING (tier_label, policy))
 SELECT tier_label, policy, {fmt_bytes_sql('peak_recall_bytes')} AS peak_recall,
-       strftime(to_timestamp(max_recalled_day_ts), '%Y-%m-%d') AS peak_recall_date,
+       CAST(DATE '1970-01-01' + CAST(max_recalled_day_ts // 86400 AS INTEGER) AS VARCHAR) AS peak_recall_date,
        {fmt_bytes_sql('peak_accessed_bytes')} AS peak_accessed_set,
        {fmt_bytes_sql('total_recalled_bytes')} AS total_recalled,
        {fmt_bytes_sql('total_freed_bytes')} AS total_freed,
@@ -640,7 +640,7 @@ FROM v2
 )
 
 METRIC_BY_POLICY_SQL = sweep_sql("""
-SELECT tier_label, CAST(to_timestamp(week_ts) AS DATE) AS week_date,
+SELECT tier_label, DATE '1970-01-01' + CAST(week_ts // 86400 AS INTEGER) AS week_date,
        max(recalled_bytes / 1e15) FILTER (WHERE policy = 1) AS "1wk",
        max(recalled_bytes / 1e15) FILTER (WHERE policy = 3) AS "3wk",
        max(recalled_bytes / 1e15) FILTER (WHERE policy = 6) AS "6wk",
