@@ -431,3 +431,16 @@ def site_week_reads(reports: DataFrame, datasets: DataFrame, tiers: DataFrame, s
     return r.join(i, same, "inner").select(
         F.col("r.site").alias("site"), F.col("r.week_ts").alias("week_ts"), "reports", "n_datasets", "bytes_read"
     )
+
+
+def site_days(reports: DataFrame, datasets: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Distinct (d_dataset_id, day_ts, site) of qualifying reads that name their site."""
+    q = reports.where(report_is_read() & _data("CMSSite").isNotNull()).select(
+        _data("DESIRED_CMSDataset").alias("dataset_name"),
+        day_start_from_ms(_data("RecordTime")).alias("day_ts"),
+        _data("CMSSite").alias("site"),
+    ).distinct()
+    catalog = catalog_with_class(datasets, tiers)
+    return q.join(catalog, F.col("dataset_name") == F.col("d_dataset"), "inner").select(
+        "d_dataset_id", "day_ts", "site"
+    ).distinct()

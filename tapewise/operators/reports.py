@@ -310,3 +310,21 @@ def new_vs_recalled(
         F.coalesce("new_bytes", F.lit(0)).cast("long").alias("new_bytes"),
         F.coalesce("old_bytes", F.lit(0)).cast("long").alias("recalled_bytes"),
     )
+
+
+def recalls_by_site(recalls: DataFrame, site_days: DataFrame) -> DataFrame:
+    """Recalled bytes per slice, policy, week and computing site.
+
+    ``site_days`` holds distinct (d_dataset_id, day_ts, site) of the reads. A
+    recall counts once at every site that read the dataset on its recall
+    day, the sites its data has to reach.
+    """
+    at_sites = recalls.join(
+        site_days,
+        (recalls["d_dataset_id"] == site_days["d_dataset_id"]) & (recalls["recall_day_ts"] == site_days["day_ts"]),
+        "inner",
+    )
+    return at_sites.groupBy("tier_label", "policy", "week_ts", "site").agg(
+        F.count("*").cast("long").alias("recalls"),
+        F.sum("dataset_size").cast("long").alias("recalled_bytes"),
+    )

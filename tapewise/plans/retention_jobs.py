@@ -23,7 +23,9 @@ from tapewise.plans.inputs import Inputs
 from tapewise.plans.lag_jobs import LAGS_CTE, lag_table
 from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
+from tapewise.sources.schemas import SITE_REPORT_DDL
 from tapewise.sources.sinks import write_table
+from tapewise.sources.tables import read_table
 
 POLICIES = (1, 3, 6, 12)
 GRACE = 7
@@ -260,6 +262,20 @@ def lag_informed_sweep(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recall_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes the policy sweep recalls per week and computing site, for policies 1, 3, 6, 12 with grace 7.
+
+    A recall counts at every site that read the dataset on its recall day.
+    """
+    t = Inputs(spark, root)
+    s = Sweep(t)
+    reports_with_site = read_table(spark, root, "job_reports", SITE_REPORT_DDL)
+    sites = access.site_days(reports_with_site, t.datasets, t.tiers)
+    return reports.recalls_by_site(s.recalls, sites).select(
+        "tier_label", "policy", "week_ts", "site", "recalls", "recalled_bytes"
+    )
+
+
 # -- end-to-end study ---------------------------------------------------------
 
 
@@ -711,3 +727,17 @@ def policy_sweep_by_size_class(spark: SparkSession, root: str) -> DataFrame:
         "peak_created",
         "peak_disk",
     )
+
+RECALL_BY_SITE_SQL = sweep_sql("""
+sd AS (
+  SELECT DISTINCT c.d_dataset_id, CAST(floor(data.RecordTime / 86400000) AS BIGINT) * 86400 AS day_ts, data.CMSSite AS site
+  FROM job_reports j JOIN cat c ON c.d_dataset = j.data.DESIRED_CMSDataset
+  WHERE data IS NOT NULL AND data.Status = 'Completed' AND data.Type = 'analysis'
+    AND TRY_CAST(trim(data.JobUniverse) AS DOUBLE) = 5 AND data.RecordTime IS NOT NULL
+    AND data.CMSSite IS NOT NULL
+)
+SELECT rd.tier_label, rd.policy, rd.week_ts, sd.site, CAST(count(*) AS BIGINT) AS recalls,
+       CAST(sum(rd.dataset_size) AS BIGINT) AS recalled_bytes
+FROM recall_days rd JOIN sd ON sd.d_dataset_id = rd.d_dataset_id AND sd.day_ts = rd.recall_day_ts
+GROUP BY rd.tier_label, rd.policy, rd.week_ts, sd.site
+""")

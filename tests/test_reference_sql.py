@@ -80,6 +80,7 @@ CASES = [
     ("lag_informed_sweep", retention_jobs.lag_informed_sweep, retention_jobs.LAG_INFORMED_SWEEP_SQL),
     ("latest_dataset_sizes", catalog_jobs.latest_dataset_sizes, catalog_jobs.LATEST_DATASET_SIZES_SQL),
     ("weekly_site_reads", access_jobs.weekly_site_reads, access_jobs.WEEKLY_SITE_READS_SQL),
+    ("recall_by_site", retention_jobs.recall_by_site, retention_jobs.RECALL_BY_SITE_SQL),
 ]
 
 # Each stream is checked against the batch definition it maintains.
