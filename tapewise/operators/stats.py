@@ -44,7 +44,9 @@ def exact_quantiles(
     quantile named by :func:`quantile_column`. Work per group is bounded:
     the sketch has a fixed size, and only values whose rank lies within
     3/accuracy of a wanted rank (or all values of a small group) are ranked
-    exactly, after collapsing equal values into counts.
+    exactly, after collapsing equal values into counts. The per-group
+    brackets are broadcast, so ``by`` should name a bounded number of groups
+    (tiers, slices, policies), however many rows each group holds.
     """
     by = list(by)
     eps = 3.0 / accuracy
