@@ -328,3 +328,38 @@ def recalls_by_site(recalls: DataFrame, site_days: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("recalls"),
         F.sum("dataset_size").cast("long").alias("recalled_bytes"),
     )
+
+
+def recall_backlog(daily: DataFrame, frames: DataFrame, grid: DataFrame, cap_bytes_per_day: int) -> DataFrame:
+    """Bytes still waiting to be restored at the end of each day when tape restores at most ``cap`` a day.
+
+    The backlog follows W[d] = max(0, W[d-1] + recalled[d] - cap) from 0
+    before the frame, over every calendar day of the slice's frame (days
+    without a read recall nothing and let the queue drain). With S the
+    running sum of recalled - cap, W[d] = S[d] - min(0, min of S up to d),
+    so it is a running sum and a running minimum per (slice, policy); each
+    window holds one row per day of the frame.
+    """
+    day_s = 86_400
+    days = frames.select(
+        "tier_label",
+        F.explode(
+            F.sequence(F.col("frame_start"), F.col("frame_end") + F.lit(6 * day_s), F.lit(day_s).cast("long"))
+        ).alias("day_ts"),
+    )
+    # Slices times policies: a bounded broadcast.
+    cal = days.join(F.broadcast(grid.select(*KEYS).distinct()), "tier_label", "inner")
+    per_day = daily.select(*KEYS, "day_ts", "recalled_bytes")
+    rows = cal.join(per_day, KEYS + ["day_ts"], "left").withColumn(
+        "recalled_bytes", F.coalesce("recalled_bytes", F.lit(0)).cast("long")
+    )
+    upto = Window.partitionBy(*KEYS).orderBy("day_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("recalled_bytes") - F.lit(int(cap_bytes_per_day))
+    with_sum = rows.withColumn("s", F.sum(net).over(upto))
+    return with_sum.select(
+        "tier_label",
+        F.col("policy").cast("int"),
+        "day_ts",
+        "recalled_bytes",
+        (F.col("s") - F.least(F.min("s").over(upto), F.lit(0))).cast("long").alias("backlog_bytes"),
+    )
