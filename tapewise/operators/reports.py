@@ -330,9 +330,16 @@ def recalls_by_site(recalls: DataFrame, site_days: DataFrame) -> DataFrame:
     )
 
 
-def recall_backlog(daily: DataFrame, frames: DataFrame, grid: DataFrame, cap_bytes_per_day: int) -> DataFrame:
+def recall_backlog(
+    daily: DataFrame, frames: DataFrame, grid: DataFrame, cap_bytes_per_day: int | None = None
+) -> DataFrame:
     """Bytes still waiting to be restored at the end of each day when tape restores at most ``cap`` a day.
 
+    With ``cap_bytes_per_day`` None, each (slice, policy) gets a capacity
+    equal to its own average daily recall over the frame's days, rounded up
+    to a whole byte: tape sized for the mean rate, so the backlog shows how
+    deep bursts queue.
+
     The backlog follows W[d] = max(0, W[d-1] + recalled[d] - cap) from 0
     before the frame, over every calendar day of the slice's frame (days
     without a read recall nothing and let the queue drain). With S the
@@ -354,12 +361,18 @@ def recall_backlog(daily: DataFrame, frames: DataFrame, grid: DataFrame, cap_byt
         "recalled_bytes", F.coalesce("recalled_bytes", F.lit(0)).cast("long")
     )
     upto = Window.partitionBy(*KEYS).orderBy("day_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    net = F.col("recalled_bytes") - F.lit(int(cap_bytes_per_day))
-    with_sum = rows.withColumn("s", F.sum(net).over(upto))
+    if cap_bytes_per_day is None:
+        whole = Window.partitionBy(*KEYS)
+        cap = F.ceil(F.sum("recalled_bytes").over(whole) / F.count("*").over(whole)).cast("long")
+    else:
+        cap = F.lit(int(cap_bytes_per_day)).cast("long")
+    rows = rows.withColumn("cap_bytes", cap)
+    with_sum = rows.withColumn("s", F.sum(F.col("recalled_bytes") - F.col("cap_bytes")).over(upto))
     return with_sum.select(
         "tier_label",
         F.col("policy").cast("int"),
         "day_ts",
         "recalled_bytes",
+        "cap_bytes",
         (F.col("s") - F.least(F.min("s").over(upto), F.lit(0))).cast("long").alias("backlog_bytes"),
     )

@@ -276,18 +276,15 @@ def recall_by_site(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Daily tape restore capacity assumed by the backlog job: 200 TB a day.
-RESTORE_BYTES_PER_DAY = 200 * 10**12
-
-
 def recall_queue_depth(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes waiting for tape restore at the end of each frame day when tape restores 200 TB a day.
+    """Bytes waiting for tape restore at the end of each frame day, tape restoring each slice and
+    policy's average daily recall.
 
     Policies 1, 3, 6, 12 with grace 7; recalls are placed on their first
     read day, as in the daily recalled bytes.
     """
     s = Sweep(Inputs(spark, root))
-    return reports.recall_backlog(s.daily, s.frames, s.grid, RESTORE_BYTES_PER_DAY)
+    return reports.recall_backlog(s.daily, s.frames, s.grid)
 
 
 # -- end-to-end study ---------------------------------------------------------
