@@ -146,7 +146,7 @@ def merge_pieces(pieces: list[str], rules: BpeRules, ranks: PairRanks) -> list[b
 class _Encoder:
     """Encodes texts batch by batch and remembers the words it has met, up to a number of them."""
 
-    def __init__(self, rules: BpeRules, remembered: int = 700_000):
+    def __init__(self, rules: BpeRules, remembered: int = 400_000):
         self.rules, self.ranks, self.remembered = rules, PairRanks(rules), remembered
         self.known: dict[str, bytes] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, rules.specials)) + ")") if rules.specials else None
@@ -184,7 +184,7 @@ def _encoder(rules: BpeRules) -> _Encoder:
     return _Encoder(rules)
 
 
-def _slices(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str | None]]:
+def _slices(texts: pd.Series, characters: int = 1_500_000) -> Iterator[list[str | None]]:
     """Runs of rows of about so many characters, so that long texts don't pile up."""
     rows, held = [], 0
     for text in texts:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, quality_rules, secret_scan, source_mixing
-from tapewise.llm.common import stored
+from tapewise.llm import bpe, language_id, personal_data, quality_rules, secret_scan, source_mixing, topk_search
+from tapewise.llm.common import span_list, stored
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +24,32 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them."""
+    docs = _documents(spark, root).withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    )
+    prototypes = language_id.learn_prototypes(docs.where(~F.col("held_out")))
+    predicted = docs.select("doc_id", "held_out", language_id.predict_language(spark, F.col("text"), prototypes).alias("found"))
+    return predicted.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, disguised forms included."""
+    found = _documents(spark, root).select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(k) for k in personal_data.KINDS],
+        F.sha2(span_list(plain), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to keep, with the counts behind the verdict."""
     measured = quality_rules.measure_text(_documents(spark, root)).drop("text", "lang", "source", "n_chars")
@@ -33,6 +59,14 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest rows by inner product for every fiftieth vector, components as whole 256ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    table = spark.read.parquet(f"{root}/embeddings.parquet").where(sound).select("vec_id", scaled.alias("vector"))
+    return topk_search.nearest_rows(table, F.col("vec_id") % 50 == 0, k=5)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources at target weights takes."""
     columns = ["doc_id", "size", "source_size", "target", "finish_times"]
@@ -63,6 +97,6 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[count(k) for k in ("assign", "access", "hex")],
-        F.sha2(secret_scan.span_list(F.col("base_spans")), 256).alias("base_sha256"),
-        secret_scan.span_list(F.concat("base_spans", "linked_spans")).alias("spans"),
+        F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256"),
+        span_list(F.concat("base_spans", "linked_spans")).alias("spans"),
     )

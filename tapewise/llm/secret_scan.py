@@ -131,10 +131,3 @@ def mask_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), rest)
 
     return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), state, step, finish)).otherwise(text)
-
-
-def span_list(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, parted by commas, by start and then kind."""
-    return F.array_join(
-        F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
-    )
