@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +35,11 @@ def span_list(spans: Column) -> Column:
     return F.array_join(
         F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
+
+
+def runs_of_rows(batch: pd.DataFrame, characters: int = 1_000_000, text: str = "text") -> Iterator[pd.DataFrame]:
+    """The batch in runs of rows of about so many characters, so that long texts don't pile up in memory."""
+    if len(batch):
+        run = batch[text].str.len().cumsum().floordiv(characters)
+        for _, part in batch.groupby(run.to_numpy(), sort=True):
+            yield part

@@ -23,9 +23,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise.llm.common import runs_of_rows
+
 DIMENSIONS = 1024
 UNKNOWN = "und"
-_CHARACTERS = 1_000_000
 _TRIGRAMS = 8192
 _BLANK = 32
 
@@ -78,28 +79,15 @@ def bundle(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     return sums
 
 
-def _runs(sizes: list[int]) -> Iterator[slice]:
-    """Runs of rows of about a million characters."""
-    start = held = 0
-    for i, size in enumerate(sizes):
-        held += size
-        if held >= _CHARACTERS:
-            yield slice(start, i + 1)
-            start, held = i + 1, 0
-    if start < len(sizes):
-        yield slice(start, len(sizes))
-
-
 def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[float]]:
     """Prototype of each language; their number is that of distinct languages."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts = batch["text"].tolist()
-            groups, languages = pd.factorize(batch["lang"])
-            for run in _runs([len(t) for t in texts]):
-                for name, vector in zip(languages, bundle(texts[run], groups[run], len(languages)), strict=True):
+            for part in runs_of_rows(batch):
+                groups, languages = pd.factorize(part["lang"])
+                for name, vector in zip(languages, bundle(part["text"].tolist(), groups, len(languages)), strict=True):
                     totals[name] = totals.get(name, 0) + vector
         for name, vector in totals.items():
             yield pd.DataFrame({"lang": name, "dimension": np.arange(DIMENSIONS), "value": np.rint(vector).astype(np.int64)})
@@ -126,11 +114,9 @@ def predict_language(spark: SparkSession, text: Column, prototypes: dict[str, li
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, profiles = shared.value
-        filled = texts.fillna("").tolist()
         langs, scores = [], []
-        for run in _runs([len(t) for t in filled]):
-            part = filled[run]
-            vectors = bundle(part, np.arange(len(part)), len(part))
+        for part in runs_of_rows(pd.DataFrame({"text": texts.fillna("")})):
+            vectors = bundle(part["text"].tolist(), np.arange(len(part)), len(part))
             lengths = np.linalg.norm(vectors, axis=1)
             cosines = vectors @ profiles.T / np.where(lengths > 0, lengths, 1)[:, None]
             best = cosines.argmax(axis=1) if names else np.zeros(len(part), int)

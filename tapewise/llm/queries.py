@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, language_id, personal_data, quality_rules, secret_scan, source_mixing, topk_search
+from tapewise.llm import bpe, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search
 from tapewise.llm.common import span_list, stored
 
 
@@ -59,6 +59,20 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    """One row of labels for each document that has any; a label counts as set if one of its rows sets it."""
+    return spark.read.parquet(f"{root}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-entropy difference of every document between labelled good ones and the whole corpus."""
+    docs = _documents(spark, root)
+    labelled = docs.join(_labels(spark, root), "doc_id", "left")
+    counts = lm_scoring.count_sequences(labelled, F.expr("quality = 1 and toxic = 0"))
+    scored = lm_scoring.score_text(spark, F.col("text"), lm_scoring.loss_differences(counts))
+    return docs.select("doc_id", scored.alias("found")).select("doc_id", "found.n_tokens", "found.score")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest rows by inner product for every fiftieth vector, components as whole 256ths."""
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
