@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search
+from tapewise.llm import bpe, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search, toxicity
 from tapewise.llm.common import span_list, stored
 
 
@@ -34,6 +34,20 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is junk and, knowing that, that it is toxic."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    labels = _labels(spark, root).select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["junk", "toxic"])
+    scored = docs.select("doc_id", toxicity.predict_categories(spark, F.col("text"), chain).alias("found"))
+    return scored.select(
+        "doc_id",
+        F.col("found.junk").alias("junk_probability"),
+        F.col("found.toxic").alias("toxic_probability"),
+        (F.col("found.toxic") >= 0.5).alias("toxic"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data, disguised forms included."""
     found = _documents(spark, root).select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
