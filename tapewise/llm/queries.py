@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search, toxicity
+from tapewise.llm import bpe, jaccard_join, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search, toxicity
 from tapewise.llm.common import span_list, stored
 
 
@@ -87,6 +87,11 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", scored.alias("found")).select("doc_id", "found.n_tokens", "found.score")
 
 
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near copies of every document, and how many other documents it is linked with."""
+    return jaccard_join.similar_texts(_documents(spark, root)).select("doc_id", "class_id", "n_links")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest rows by inner product for every fiftieth vector, components as whole 256ths."""
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
