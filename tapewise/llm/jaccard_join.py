@@ -187,11 +187,17 @@ def verified_links(members: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(key: str, text: str) -> Column:
+    """Tells rows apart by key and text; only repeated rows share it."""
+    return F.md5(F.concat_ws(":", F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(text, F.lit(""))))
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:
-    """For every row its class and number of links: key, class_id, n_links, and set_id, equal for copies.
+    """For every row its class and number of links: key, class_id, n_links, class_set and row.
 
     A link is another row whose shingles have a Jaccard similarity of at least 0.8; a class
-    holds all rows that links connect.
+    holds all rows that links connect. ``class_set`` numbers the classes, where keys may be
+    null, and is null for texts without words. ``row`` is ``row_digest`` of the row.
     """
 
     @F.pandas_udf("set_id long, signature array<short>")
@@ -206,7 +212,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", reca
                 signed += [coordinates[i] if i >= 0 else None for i in place]
             yield pd.DataFrame({"set_id": pd.Series(ids, dtype="Int64"), "signature": pd.Series(signed, dtype=object)})
 
-    row = F.md5(F.concat_ws(":", F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(text, F.lit(""))))
+    row = row_digest(key, text)
     rows = stored(docs.select(F.col(key).alias("key"), row.alias("row"), sign(text).alias("found")).select("key", "row", "found.*"))
     sets = stored(
         rows.where("set_id is not null")
@@ -227,13 +233,13 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", reca
     )
     names = described.groupBy("component").agg(F.min("first_key").alias("class_id"))
     classes = described.join(names, "component").select(
-        "set_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        "set_id", "component", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     # Rows without words have no set; they stay out of the join, where they would share one key.
     return (
         rows.where("set_id is not null")
         .join(classes, "set_id")
-        .select("key", "class_id", "n_links", "set_id")
-        .union(rows.where("set_id is null").select("key", "key", F.lit(0).cast("long"), F.lit(None).cast("long")))
+        .select("key", "class_id", "n_links", F.col("component").alias("class_set"), "row")
+        .union(rows.where("set_id is null").select("key", "key", F.lit(0).cast("long"), "set_id", "row"))
         .withColumnRenamed("key", key)
     )

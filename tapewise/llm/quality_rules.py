@@ -133,7 +133,7 @@ def good_probability(model: RuleModel) -> Column:
     return 1 / (1 + F.exp(-evidence))
 
 
-def fit_rules(voted: DataFrame, rounds: int = 50, tolerance: float = 1e-4) -> RuleModel:
+def fit_rules(voted: DataFrame, rounds: int = 50, tolerance: float = 1e-3) -> RuleModel:
     """Estimate the model from the votes of all texts by expectation-maximisation.
 
     Each round is one aggregation over the counts of vote patterns. One text is added to
@@ -170,3 +170,12 @@ def with_verdict(voted: DataFrame, model: RuleModel) -> DataFrame:
     return voted.withColumns({"base_failed": failed, "good_probability": good_probability(model)}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good_probability") >= 0.5)
     )
+
+
+def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text the rules keep, with their columns as they are."""
+    voted = with_votes(measure_text(docs, text))
+    # Spark would move the filter below the measures and compute them anew for each of its
+    # terms. It doesn't move a filter past a row number that the filter uses.
+    judged = with_verdict(voted, fit_rules(voted)).withColumn("row_number", F.monotonically_increasing_id())
+    return judged.where("kept and row_number >= 0").select(docs.columns)
