@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tapewise.llm.common import stored
 
+PARTITION_ROWS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge to another: (node, component), the smallest node naming it.
@@ -21,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-        links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         smallest = links.groupBy("a").agg(F.min("b").alias("root"))
         joined = links.join(smallest, "a")
         links = stored(
@@ -31,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state:
             break
         state = seen
+        links = links.coalesce(1 + seen[0] // PARTITION_ROWS)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct()
     )
