@@ -47,13 +47,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     rules = bpe.read_rules(spark, f"file://{tokenizer_file('byte_bpe_50k.json')}")
-    encoded = docs.withColumn("ids", bpe.bpe_encode(spark, F.col("text"), rules))
-    return encoded.select(
+    return docs.withColumn("tried", bpe.bpe_round_trip(spark, F.col("text"), rules)).select(
         "doc_id",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        bpe.bpe_decode(spark, F.col("ids"), rules).eqNullSafe(F.col("text")).alias("decodes"),
+        (F.octet_length("tried.ids") / 4).cast("long").alias("n_tokens"),
+        "tried.ids",
+        F.col("tried.decoded").eqNullSafe(F.col("text")).alias("decodes"),
     )
 
 

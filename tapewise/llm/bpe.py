@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -144,11 +145,11 @@ def merge_pieces(pieces: list[str], rules: BpeRules, ranks: PairRanks) -> list[b
 
 
 class _Encoder:
-    """Encodes texts batch by batch and remembers the words it has met, up to a number of them."""
+    """Encodes texts batch by batch; the words met first, frequent ones among them, are remembered."""
 
-    def __init__(self, rules: BpeRules, remembered: int = 400_000):
+    def __init__(self, rules: BpeRules, remembered: int = 600_000):
         self.rules, self.ranks, self.remembered = rules, PairRanks(rules), remembered
-        self.known: dict[str, bytes] = {}
+        self.known = {text: np.array([number], "<u4").tobytes() for text, number in rules.specials.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, rules.specials)) + ")") if rules.specials else None
 
     def _words(self, text: str) -> list[str]:
@@ -157,25 +158,29 @@ class _Encoder:
             return _PIECE.findall(text)
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _PIECE.findall(text)
 
-    def _learn(self, words: set[str]) -> None:
-        cut = {w: [w] if w[1:].isalpha() and (w[0] == " " or w[0].isalpha()) else _PIECE.findall(w) for w in words}
-        pieces = list({p for found in cut.values() for p in found})
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        whole = {w for w in words if w[1:].isalpha() and (w[0] == " " or w[0].isalpha())}
+        cut = {w: _PIECE.findall(w) for w in words - whole}
+        pieces = list(whole.union(*cut.values()))
         ids = dict(zip(pieces, merge_pieces(pieces, self.rules, self.ranks), strict=True))
-        self.known.update((w, b"".join([ids[p] for p in found])) for w, found in cut.items())
+        ids.update([(w, b"".join([ids[p] for p in found])) for w, found in cut.items()])
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         specials = self.rules.specials
         parts = [
             None if t is None else self.special.split(t) if self.special and self.special.search(t) else [t] for t in texts
         ]
-        words = [None if p is None else [[x] if x in specials else self._words(x) for x in p if x] for p in parts]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        self.known.update((s, np.array([n], "<u4").tobytes()) for s, n in specials.items())
-        new = {w for row in words if row for part in row for w in part} - self.known.keys()
-        self._learn(new)
+        words = [None if p is None else [w for x in p if x for w in ([x] if x in specials else self._words(x))] for p in parts]
+        new = set().union(*filter(None, words)) - self.known.keys()
+        found = self._encode_words(new)
         known = self.known
-        return [None if row is None else b"".join([known[w] for part in row for w in part]) for row in words]
+        known.update(found)
+        encoded = [None if row is None else b"".join([known[w] for w in row]) for row in words]
+        if len(known) > self.remembered:
+            # Words stay in the order in which they were met, so the later half is the rarer one.
+            self.known = dict(itertools.islice(known.items(), self.remembered // 2))
+        return encoded
 
 
 @functools.lru_cache(maxsize=1)
@@ -184,7 +189,7 @@ def _encoder(rules: BpeRules) -> _Encoder:
     return _Encoder(rules)
 
 
-def _slices(texts: pd.Series, characters: int = 1_500_000) -> Iterator[list[str | None]]:
+def _slices(texts: pd.Series, characters: int = 3_000_000) -> Iterator[list[str | None]]:
     """Runs of rows of about so many characters, so that long texts don't pile up."""
     rows, held = [], 0
     for text in texts:
@@ -212,20 +217,32 @@ def bpe_encode(spark: SparkSession, text: Column, rules: BpeRules) -> Column:
     return encode(text)
 
 
+def _decoded(ids: bytes, id_bytes: list[bytes]) -> str:
+    return b"".join(map(id_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+
 def bpe_decode(spark: SparkSession, ids: Column, rules: BpeRules) -> Column:
     """The text of ids that ``bpe_encode`` made, special tokens included."""
     shared = spark.sparkContext.broadcast(rules.id_bytes)
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
-        for values in batches:
-            yield pd.Series(
-                [
-                    None if v is None else b"".join(map(token, np.frombuffer(v, "<u4").tolist())).decode(errors="replace")
-                    for v in values
-                ],
-                dtype=object,
-            )
+    def decode(values: pd.Series) -> pd.Series:
+        return pd.Series([None if v is None else _decoded(v, shared.value) for v in values], dtype=object)
 
     return decode(ids)
+
+
+def bpe_round_trip(spark: SparkSession, text: Column, rules: BpeRules) -> Column:
+    """Struct of ``ids``, as ``bpe_encode`` makes them, and ``decoded``, their text; one pass through Python."""
+    shared = spark.sparkContext.broadcast(rules)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        rules = shared.value
+        encoder = _encoder(rules)
+        for texts in batches:
+            ids = [found for rows in _slices(texts) for found in encoder.encode(rows)]
+            decoded = [None if v is None else _decoded(v, rules.id_bytes) for v in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return both(text)

@@ -15,10 +15,6 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(F.coalesce(text, F.lit("")), 256)
-
-
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -111,12 +107,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     rules = bpe.read_rules(spark, f"file://{tokenizer_file('byte_bpe_50k.json')}")
-    encoded = _documents(spark, root).select("doc_id", bpe.bpe_encode(spark, F.coalesce("text", F.lit("")), rules).alias("ids"))
-    return encoded.select(
+    tried = bpe.bpe_round_trip(spark, F.coalesce("text", F.lit("")), rules).alias("found")
+    return _documents(spark, root).select("doc_id", tried).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        _digest(bpe.bpe_decode(spark, F.col("ids"), rules)).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
