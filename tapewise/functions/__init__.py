@@ -1,37 +0,0 @@
-"""Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from tapewise.functions.columns import (
-    SECONDS_PER_DAY,
-    SECONDS_PER_WEEK,
-    TIER_LABELS,
-    date_text,
-    day_start_from_ms,
-    day_start_from_seconds,
-    failure_flag,
-    format_bytes,
-    reads_as_number,
-    text_to_epoch_ms,
-    tier_class,
-    tier_label,
-    to_petabytes,
-    week_start_from_ms,
-    week_start_from_seconds,
-)
-
-__all__ = [
-    "SECONDS_PER_DAY",
-    "SECONDS_PER_WEEK",
-    "TIER_LABELS",
-    "date_text",
-    "day_start_from_ms",
-    "day_start_from_seconds",
-    "failure_flag",
-    "format_bytes",
-    "reads_as_number",
-    "text_to_epoch_ms",
-    "tier_class",
-    "tier_label",
-    "to_petabytes",
-    "week_start_from_ms",
-    "week_start_from_seconds",
-]

@@ -174,7 +174,7 @@ def diff_size_snapshots(
     left: _dt.date = LEFT_SNAPSHOT,
     right: _dt.date = RIGHT_SNAPSHOT,
 ) -> DataFrame:
-    """Datasets whose size differs between two extracts, or that are in only one of them."""
+    """Datasets whose size differs between two extracts; an absent or null size equals only another such."""
     l = snapshot_side(snapshots, left, "left_size")
     r = snapshot_side(snapshots, right, "right_size")
     both = l.join(r, "d_dataset_id", "full_outer")
@@ -183,11 +183,7 @@ def diff_size_snapshots(
         .when(F.col("left_size_present").isNull(), F.lit("only_right"))
         .otherwise(F.lit("changed"))
     )
-    differs = (
-        F.col("left_size_present").isNull()
-        | F.col("right_size_present").isNull()
-        | ~F.col("left_size").eqNullSafe(F.col("right_size"))
-    )
+    differs = ~F.col("left_size").eqNullSafe(F.col("right_size"))
     return both.where(differs).select("d_dataset_id", "left_size", "right_size", status.alias("status"))
 
 

@@ -78,7 +78,7 @@ def job_groups(reports: DataFrame, datasets: DataFrame, tiers: DataFrame, blocks
     return labelled.groupBy(*GROUP_COLUMNS).agg(F.sum("jobs").cast("double").alias("weight"))
 
 
-def tree_pipeline(max_depth: int = 6, seed: int = 42) -> Pipeline:
+def tree_pipeline(max_bins: int, max_depth: int = 6, seed: int = 42) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL
@@ -89,7 +89,7 @@ def tree_pipeline(max_depth: int = 6, seed: int = 42) -> Pipeline:
         featuresCol="features",
         weightCol="weight",
         maxDepth=max_depth,
-        maxBins=256,
+        maxBins=max_bins,
         seed=seed,
     )
     return Pipeline(stages=[*indexers, assembler, tree])
@@ -102,14 +102,18 @@ class RemoteReadTree:
 
 
 def train_remote_read_tree(groups: DataFrame, test_share: float = 0.2, seed: int = 42) -> RemoteReadTree:
-    """Fit the tree on a seeded split of the weighted groups; report accuracy on both parts.
+    """Fit the tree on part of the weighted groups, equal features always in one part; report accuracy on both parts.
 
     Metrics per part (``train``, ``held_out``) are weighted by jobs: the
     tree's accuracy, the remote share, and the accuracy of always
     predicting that part's majority label, the baseline the tree must beat.
     """
-    train, test = groups.randomSplit([1.0 - test_share, test_share], seed=seed)
-    model = tree_pipeline(seed=seed).fit(train)
+    features = [*CATEGORICAL, *NUMERIC]
+    held_out = F.pmod(F.xxhash64(F.lit(seed), *features), F.lit(1000)) < F.lit(int(1000 * test_share))
+    train, test = groups.where(~held_out), groups.where(held_out)
+    values = groups.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
+    # One bin for each value of the widest category, and one for values not met in training.
+    model = tree_pipeline(max_bins=max(32, *values) + 1, seed=seed).fit(train)
 
     def scored(df: DataFrame, part: str) -> DataFrame:
         return model.transform(df).select(

@@ -243,7 +243,7 @@ def bytes_ever_read(sliced: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def policy_budget_search(curve: DataFrame, read_bytes: DataFrame) -> DataFrame:
     """Per slice, the longest policy whose peak disk fits half the bytes ever read."""
-    budgets = read_bytes.select("tier_label", F.floor(F.col("read_bytes") / 2).cast("long").alias("budget_bytes"))
+    budgets = read_bytes.select("tier_label", F.expr("read_bytes div 2").alias("budget_bytes"))
     fits = (
         curve.join(budgets, "tier_label", "inner")
         .where(F.col("peak_disk") <= F.col("budget_bytes"))
@@ -363,7 +363,8 @@ def recall_backlog(
     upto = Window.partitionBy(*KEYS).orderBy("day_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if cap_bytes_per_day is None:
         whole = Window.partitionBy(*KEYS)
-        cap = F.ceil(F.sum("recalled_bytes").over(whole) / F.count("*").over(whole)).cast("long")
+        rows = rows.withColumns({"total": F.sum("recalled_bytes").over(whole), "days": F.count("*").over(whole)})
+        cap = F.expr("(total + days - 1) div days")
     else:
         cap = F.lit(int(cap_bytes_per_day)).cast("long")
     rows = rows.withColumn("cap_bytes", cap)

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 # holds about 6 / SKETCH_ACCURACY of a group's values.
 SKETCH_ACCURACY = 100_000
 
-# Groups up to this size are bracketed by their minimum and maximum.
-SMALL_GROUP = 200_000
-
 
 def _qname(q: float) -> str:
     return f"q_{round(q * 1_000_000)}"
@@ -32,7 +29,6 @@ def exact_quantiles(
     by: Sequence[str],
     qs: Sequence[float],
     accuracy: int = SKETCH_ACCURACY,
-    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation between ranks.
 
@@ -43,7 +39,7 @@ def exact_quantiles(
     Returns one row per group: the ``by`` columns, ``n`` and one column per
     quantile named by :func:`quantile_column`. Work per group is bounded:
     the sketch has a fixed size, and only values whose rank lies within
-    3/accuracy of a wanted rank (or all values of a small group) are ranked
+    3/accuracy of a wanted rank, and the next value on either side, are ranked
     exactly, after collapsing equal values into counts. The per-group
     brackets are broadcast, so ``by`` should name a bounded number of groups
     (tiers, slices, policies), however many rows each group holds.
@@ -51,13 +47,12 @@ def exact_quantiles(
     by = list(by)
     eps = 3.0 / accuracy
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
-    aggs = [F.count("*").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")]
+    aggs = [F.count("*").alias("n")]
     for q in qs:
         name = _qname(q)
         aggs.append(F.percentile_approx("v", max(q - eps, 0.0), accuracy).alias(f"{name}_a"))
         aggs.append(F.percentile_approx("v", min(q + eps, 1.0), accuracy).alias(f"{name}_b"))
     stats = vals.groupBy(*by).agg(*aggs)
-    small = F.col("n") <= F.lit(small_group)
     brackets = []
     for q in qs:
         name = _qname(q)
@@ -68,11 +63,23 @@ def exact_quantiles(
                 F.floor(h).cast("long").alias("lo_rank"),
                 F.ceil(h).cast("long").alias("hi_rank"),
                 (h - F.floor(h)).alias("frac"),
-                F.when(small, F.col("vmin")).otherwise(F.col(f"{name}_a")).alias("a"),
-                F.when(small, F.col("vmax")).otherwise(F.col(f"{name}_b")).alias("b"),
+                F.col(f"{name}_a").alias("a"),
+                F.col(f"{name}_b").alias("b"),
             )
         )
     targets = stats.select(*by, "n", F.inline(F.array(*brackets)))
+    # The sketch returns values of the group, and the wanted rank may lie between two: take in the
+    # nearest value on either side.
+    near = (
+        vals.join(F.broadcast(targets.select(*by, "name", "a", "b")), by, "inner")
+        .groupBy(*by, "name")
+        .agg(F.max(F.when(F.col("v") < F.col("a"), F.col("v"))).alias("below_a"), F.min(F.when(F.col("v") > F.col("b"), F.col("v"))).alias("above_b"))
+    )
+    targets = (
+        targets.join(near, by + ["name"])
+        .withColumns({"a": F.coalesce("below_a", "a"), "b": F.coalesce("above_b", "b")})
+        .drop("below_a", "above_b")
+    )
     # Values inside each bracket, collapsed to (value, count), and how many
     # values of the group lie below the bracket.
     joined = vals.join(F.broadcast(targets.select(*by, "name", "a", "b")), by, "inner")

@@ -170,8 +170,9 @@ def backfill_months(
     midway is completed by running it again: a partition is either the
     previous commit or the new one, never a mixture.
     """
+    months = None if months is None else list(months)
     df = monthly_daily_sets(t.reports, t.datasets, t.tiers, months)
-    return write_partitioned(df, path, ["year", "month"], replace_partitions=True)
+    return write_partitioned(df, path, ["year", "month"], replace_partitions=True, requested=months)
 
 
 def monthly_access_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -606,7 +606,7 @@ POLICY_BUDGET_SEARCH_SQL = sweep_sql(
     f"""
 curve AS ({_CURVE_BODY.strip()}),
 budget AS (
-  SELECT x.tier_label, CAST(floor(coalesce(sum(sz.s), 0) / 2) AS BIGINT) AS budget_bytes
+  SELECT x.tier_label, CAST(coalesce(sum(sz.s), 0) // 2 AS BIGINT) AS budget_bytes
   FROM (SELECT DISTINCT tier_label, d_dataset_id FROM sl) x LEFT JOIN sz USING (d_dataset_id)
   GROUP BY x.tier_label
 ),

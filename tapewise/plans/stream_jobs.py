@@ -23,8 +23,8 @@ def daily_access_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     folders = _folders(spark, "daily_access_stream")
     stream = jobs.report_stream(spark, root, ["job_reports.parquet"])
-    jobs.start_daily_access_stream(stream, t.datasets, t.tiers, folders).awaitTermination()
-    return jobs.current_daily_access(spark, folders)
+    jobs.start_daily_access_stream(stream, folders).awaitTermination()
+    return jobs.current_daily_access(spark, folders, t.datasets, t.tiers)
 
 
 def retry_stats_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,45 +0,0 @@
-"""Declared schemas, readers and writers for the job-report archive and the catalog."""
-
-from tapewise.sources.schemas import (
-    ACCESS_REPORT_DDL,
-    JOB_REPORT_DDL,
-    NAMED_SCHEMA_DDL,
-    TABLE_DDL,
-    named_schema,
-    schema_of,
-    table_schema,
-)
-from tapewise.sources.tables import (
-    SchemaMismatch,
-    read_catalog_csv,
-    read_job_reports,
-    read_job_reports_json,
-    read_table,
-    table_path,
-)
-from tapewise.sources.sinks import (
-    OutputExists,
-    write_json_lines,
-    write_partitioned,
-    write_table,
-)
-
-__all__ = [
-    "ACCESS_REPORT_DDL",
-    "JOB_REPORT_DDL",
-    "NAMED_SCHEMA_DDL",
-    "OutputExists",
-    "SchemaMismatch",
-    "TABLE_DDL",
-    "named_schema",
-    "schema_of",
-    "table_schema",
-    "read_catalog_csv",
-    "read_job_reports",
-    "read_job_reports_json",
-    "read_table",
-    "table_path",
-    "write_json_lines",
-    "write_partitioned",
-    "write_table",
-]

@@ -1,18 +1,18 @@
 """Writers for derived tables.
 
-Writers never delete data they did not write: an existing target is only
-replaced when it carries the marker file this library leaves after each
-successful write.
+Before a table's first row is written, a marker beside its folder records that this
+library owns it. A run that failed partway can therefore be repeated, while folders that
+the library did not write are refused. Nothing is deleted: what a new version replaces is
+moved into a hidden folder beside it, for the caller to keep or remove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_TAPEWISE_TABLE"
-
 
 class OutputExists(FileExistsError):
     """The target of a write exists and may not be replaced."""
@@ -30,36 +30,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def _written_by_us(spark: SparkSession, path: str) -> bool:
-    fs, _, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{MARKER}")))
+def _beside(path: str, name: str) -> str:
+    """A hidden neighbour of ``path``; Spark's readers skip names that start with an underscore."""
+    parent, _, own = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{own}.{name}"
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{MARKER}"), True).close()
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, hadoop_path, jvm = _fs(spark, source)
+    goal = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(goal.getParent())
+    if not fs.rename(hadoop_path, goal):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def _guard(spark: SparkSession, path: str, replace: bool) -> str:
-    if not path_exists(spark, path):
-        return "errorifexists"
-    if not replace:
+def _claim(spark: SparkSession, path: str, replace: bool) -> bool:
+    """Record that the library owns ``path``; returns whether the folder is there already."""
+    marker = _beside(path, "tapewise")
+    exists = path_exists(spark, path)
+    if exists and not replace:
         raise OutputExists(f"{path} exists; refusing to overwrite it")
-    if not _written_by_us(spark, path):
+    if exists and not path_exists(spark, marker):
         raise OutputExists(f"{path} exists and was not written by tapewise; refusing to replace it")
-    return "overwrite"
+    fs, hadoop_path, _ = _fs(spark, marker)
+    fs.create(hadoop_path, True).close()
+    return exists
 
 
 def write_table(df: DataFrame, path: str, replace: bool = False) -> str:
     """Write ``df`` as Parquet.
 
-    With ``replace`` False an existing target fails the write; with True a
-    target written earlier by this library is replaced as a whole.
+    With ``replace`` False an existing target fails the write. With True the new version
+    is written beside a target of this library and then takes its place, so a failed
+    write leaves the old version readable.
     """
     spark = df.sparkSession
-    mode = _guard(spark, path, replace)
-    df.write.mode(mode).parquet(path)
-    _mark(spark, path)
+    exists = _claim(spark, path, replace)
+    version = uuid.uuid4().hex[:12]
+    written = _beside(path, f"new-{version}")
+    df.write.mode("errorifexists").parquet(written)
+    if exists:
+        _move(spark, path, _beside(path, f"replaced-{version}"))
+    _move(spark, written, path)
     return path
 
 
@@ -68,33 +80,30 @@ def write_partitioned(
     path: str,
     partition_cols: Sequence[str],
     replace_partitions: bool = True,
+    requested: Iterable[tuple] | None = None,
 ) -> str:
     """Write Parquet partitioned by ``partition_cols``.
 
-    With ``replace_partitions`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite); all other partitions stay. The
-    commit is atomic per job, so a run stopped midway leaves the earlier
+    With ``replace_partitions`` the partitions in ``df`` are replaced (dynamic partition
+    overwrite), and so are those in ``requested`` that have no rows any more; all others
+    stay. The commit is atomic per job, so a run stopped midway leaves the earlier
     partitions as they were and a rerun completes the set.
     """
     spark = df.sparkSession
-    writer = df.write.partitionBy(*partition_cols)
-    if path_exists(spark, path):
-        if not replace_partitions:
-            raise OutputExists(f"{path} exists; refusing to overwrite it")
-        if not _written_by_us(spark, path):
-            raise OutputExists(f"{path} exists and was not written by tapewise; refusing to replace it")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
-    _mark(spark, path)
+    exists = _claim(spark, path, replace_partitions)
+    df.write.partitionBy(*partition_cols).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    if exists and requested is not None:
+        filled = {tuple(map(str, r)) for r in df.select(*partition_cols).distinct().collect()}
+        for values in {tuple(map(str, r)) for r in requested} - filled:
+            part = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values, strict=True))
+            if path_exists(spark, f"{path}/{part}"):
+                _move(spark, f"{path}/{part}", f"{_beside(path, 'replaced-' + uuid.uuid4().hex[:12])}/{part}")
     return path
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
     """Write rows as JSON lines, one object per line, keeping NULL fields."""
     spark = df.sparkSession
-    _guard(spark, path, replace=False)
+    _claim(spark, path, replace=False)
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-    _mark(spark, path)
     return path

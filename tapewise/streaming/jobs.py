@@ -43,21 +43,20 @@ def report_stream(
     folder: str,
     names: Sequence[str] = ("*.parquet",),
     schema: str = ACCESS_REPORT_DDL,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Job-report Parquet files or folders named ``names`` (globs allowed) in ``folder`` as a stream.
 
-    Each micro-batch takes at most ``files_per_batch`` new files; files
+    Each micro-batch takes all new files, or at most ``files_per_batch``; files
     already processed are remembered in the checkpoint, so new files
     dropped into the folder are picked up by the next batch.
     """
     # A brace list keeps the path a glob, so a single stored file also works.
     pattern = "{" + ",".join(names) + "}"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{pattern}")
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _write_updates(path: str, key_cols: list[str], finish):
@@ -79,44 +78,31 @@ def latest_updates(spark: SparkSession, updates: str, keys: list[str], cols: lis
 # -- daily access sets ----------------------------------------------------------
 
 
-def daily_access_updates(reports: DataFrame, datasets: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Streaming daily access sets: qualifying reads joined to the static catalog, grouped by day and class."""
-    catalog = access.catalog_with_class(datasets, tiers)
-    reads = access.qualifying_reports(reports).join(
-        catalog, F.col("dataset_name") == F.col("d_dataset"), "inner"
-    )
-    return reads.groupBy(
-        "day_ts", access.week_of_day(F.col("day_ts")).alias("week_ts"), CLASS
-    ).agg(F.collect_set("d_dataset_id").alias("datasets_set"))
-
-
-def start_daily_access_stream(
-    reports: DataFrame,
-    datasets: DataFrame,
-    tiers: DataFrame,
-    folders: StreamFolders,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start maintaining the daily access sets; returns the running query."""
-    agg = daily_access_updates(reports, datasets, tiers)
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "day_ts", "week_ts", F.col(CLASS).cast("int").alias(CLASS), F.sort_array("datasets_set").alias("datasets_set")
-        )
+def start_daily_access_stream(reports: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
+    """Start collecting which dataset names are read on which day; returns the running query.
 
+    The state holds one small key for each name and day. Repeated and late reports
+    therefore change nothing or add one row, and a name that is read very often never
+    meets the catalog more than once a day.
+    """
+    reads = access.qualifying_reports(reports).select("dataset_name", "day_ts").dropDuplicates()
     writer = (
-        agg.writeStream.outputMode("update")
+        reads.writeStream.outputMode("append")
         .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(_write_updates(folders.updates, ["day_ts", CLASS], finish))
+        .foreachBatch(_write_updates(folders.updates, ["dataset_name", "day_ts"], lambda batch: batch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_daily_access(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return latest_updates(spark, folders.updates, ["day_ts", CLASS], ["week_ts", "datasets_set"]).select(
-        "day_ts", "week_ts", CLASS, "datasets_set"
+def current_daily_access(spark: SparkSession, folders: StreamFolders, datasets: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The daily access sets so far: the names read each day, joined to the catalog."""
+    reads = spark.read.parquet(folders.updates).select("dataset_name", "day_ts")
+    found = reads.join(access.catalog_with_class(datasets, tiers), F.col("dataset_name") == F.col("d_dataset"))
+    return (
+        found.groupBy("day_ts", access.week_of_day(F.col("day_ts")).alias("week_ts"), F.col(CLASS).cast("int").alias(CLASS))
+        .agg(F.sort_array(F.collect_set("d_dataset_id")).alias("datasets_set"))
+        .select("day_ts", "week_ts", CLASS, "datasets_set")
     )
 
 

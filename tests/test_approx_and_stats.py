@@ -18,21 +18,20 @@ def mid(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("small_group", [10**9, 0])
-def test_exact_quantiles_match_numpy(spark, small_group):
+def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(7)
+    sizes = [("c", 997), ("d", 3000), *((f"n{n}", n) for n in range(1, 51))]
     rows = []
-    for g, n in (("a", 1), ("b", 2), ("c", 997), ("d", 3000)):
+    for g, n in sizes:
         for _ in range(n):
             # Ties on purpose: a quarter of the values repeat a few levels.
             v = float(rng.choice([1.0, 2.5, 7.0])) if rng.random() < 0.25 else rng.gauss(50, 20)
             rows.append((g, v))
     rows.append(("c", None))
     df = spark.createDataFrame(rows, "g string, v double")
-    qs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    # small_group=0 forces every group through the sketch-bracketed path.
-    got = {r["g"]: r for r in exact_quantiles(df, "v", ["g"], qs, accuracy=2000, small_group=small_group).collect()}
-    for g in ("a", "b", "c", "d"):
+    qs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, "v", ["g"], qs, accuracy=2000).collect()}
+    for g, _ in sizes:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         assert got[g]["n"] == len(vals)
         for q in qs:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapewise.operators import access, catalog, reports
 from tapewise.plans import access_jobs, retention_jobs, retry_jobs
 from tapewise.plans.inputs import Inputs
-from tapewise.sources.sinks import OutputExists, write_table
+from tapewise.sources.sinks import OutputExists, write_partitioned, write_table
 from tapewise.sources.tables import read_catalog_csv
 from tapewise.streaming import jobs
 
@@ -44,6 +44,27 @@ def test_write_never_replaces_foreign_folder(spark, scratch):
     assert (foreign / "keep.txt").exists()
 
 
+def _failing(spark):
+    return spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+
+
+def test_a_failed_write_can_be_repeated(spark, scratch):
+    target = str(scratch / "table")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(_failing(spark), target, replace=True)
+    write_table(spark.range(3), target, replace=True)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(_failing(spark), target, replace=True)
+    assert spark.read.parquet(target).count() == 3
+    parts = str(scratch / "parts")
+    with pytest.raises(Exception, match="stopped"):
+        write_partitioned(_failing(spark).withColumn("p", F.lit(1)), parts, ["p"])
+    write_partitioned(spark.range(3).withColumn("p", F.col("id")), parts, ["p"])
+    # Partition 2 was asked for and has no rows any more.
+    write_partitioned(spark.range(1).withColumn("p", F.lit(0)), parts, ["p"], requested=[(0,), (2,)])
+    assert sorted(r.p for r in spark.read.parquet(parts).collect()) == [0, 1]
+
+
 def test_monthly_backfill_rerun_changes_nothing(spark, small, scratch):
     t = Inputs(spark, small)
     months = sorted(tuple(r) for r in access_jobs.archive_months(t.reports).collect())
@@ -75,12 +96,12 @@ def test_daily_access_stream_resumes_after_stop(spark, small, scratch):
         for f in batch:
             shutil.copy(f, incoming / f.name)
         stream = jobs.report_stream(spark, str(incoming), ["*.parquet"])
-        jobs.start_daily_access_stream(stream, t.datasets, t.tiers, folders).awaitTermination()
+        jobs.start_daily_access_stream(stream, folders).awaitTermination()
     # A repeated file changes nothing.
     shutil.copy(files[0], incoming / ("again-" + files[0].name))
     stream = jobs.report_stream(spark, str(incoming), ["*.parquet"])
-    jobs.start_daily_access_stream(stream, t.datasets, t.tiers, folders).awaitTermination()
-    got = jobs.current_daily_access(spark, folders)
+    jobs.start_daily_access_stream(stream, folders).awaitTermination()
+    got = jobs.current_daily_access(spark, folders, t.datasets, t.tiers)
     assert rows(got) == rows(access.daily_access_sets(t.reads))
 
 

@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 from tapewise.operators.retention import RetentionModel, no_grace_grid, policy_grid
 
 WEEK = 604800
-T0 = 1528329600
+T0 = 2560 * WEEK
 MB = 10**6
 
-# A small hand-made history: ids read in each of 8 weeks, and creations.
-TOY_READS = {0: [0, 1], 1: [3, 4], 2: [1], 3: [2, 5], 4: [3], 5: [2], 6: [0, 1], 7: [4]}
-TOY_CREATED = {0: [3], 1: [1], 2: [5]}
-TOY_LATE_CREATED = [6, 7, 8, 9]  # created long after the frame
+# An invented history of three datasets over seven weeks. With P = 2 a read keeps a dataset
+# for its week and the next; with D = 2 so does its creation.
+# The first P weeks are warm-up: what is read then counts as on disk, not as recalled.
+SIZES = {101: 5, 102: 20, 103: 100}
+READS = {101: [0, 1, 5], 102: [2, 4], 103: [2]}
+CREATED = {103: 1}
 
 
-def toy_inputs(spark, label="ALL", n_weeks=8):
+def history(spark, label="ALL", n_weeks=7):
     weekly = spark.createDataFrame(
-        [(label, i, T0 + WEEK * w, T0 + WEEK * w) for w, ids in TOY_READS.items() for i in ids],
+        [(label, i, T0 + WEEK * w, T0 + WEEK * w) for i, weeks in READS.items() for w in weeks],
         "tier_label string, d_dataset_id long, week_ts long, first_day_ts long",
     )
     creations = spark.createDataFrame(
-        [(label, i, T0 + WEEK * w) for w, ids in TOY_CREATED.items() for i in ids]
-        + [(label, i, T0 + WEEK * (10 + i)) for i in TOY_LATE_CREATED],
+        [(label, i, T0 + WEEK * w) for i, w in CREATED.items()],
         "tier_label string, d_dataset_id long, creation_week_ts long",
     )
-    sizes = spark.createDataFrame(
-        [(k, (10 if k == 0 else k) * MB) for k in range(10)], "d_dataset_id long, dataset_size long"
-    )
+    sizes = spark.createDataFrame([(i, s * MB) for i, s in SIZES.items()], "d_dataset_id long, dataset_size long")
     frames = spark.createDataFrame(
         [(label, T0, T0 + WEEK * (n_weeks - 1), n_weeks)],
         "tier_label string, frame_start long, frame_end long, n_weeks int",
@@ -47,38 +46,34 @@ def series(timeline):
     )
 
 
-@pytest.mark.parametrize(
-    "p, d, expected",
-    [
-        (2, 3, ([0, 7, 8, 8, 10, 5, 13, 15], [3, 1, 5, 0, 0, 0, 0, 0], [0, 0, 0, 2, 3, 0, 11, 4], [0, 0, 0, 7, 1, 5, 3, 2])),
-        (1, 3, ([0, 0, 1, 7, 3, 2, 11, 4], [3, 4, 8, 1, 5, 0, 0, 0], [0, 0, 0, 2, 3, 2, 11, 4], [0, 0, 0, 3, 3, 8, 2, 11])),
-        (3, 1, ([11, 18, 18, 15, 11, 10, 16, 17], [0, 0, 5, 0, 0, 0, 0, 0], [0, 0, 0, 2, 0, 0, 11, 4], [0, 0, 0, 10, 4, 1, 5, 3])),
-    ],
-)
-def test_toy_history_with_grace(spark, p, d, expected):
-    weekly, creations, sizes, frames = toy_inputs(spark)
-    grid = policy_grid(frames, [p], grace=d)
-    timeline = RetentionModel(weekly, frames, sizes, grid, creations).timeline()
-    assert series(timeline) == expected
+def test_history_with_grace(spark):
+    weekly, creations, sizes, frames = history(spark)
+    timeline = RetentionModel(weekly, frames, sizes, policy_grid(frames, [2], grace=2), creations).timeline()
+    assert series(timeline) == (
+        [5, 5, 125, 120, 20, 25, 5],
+        [0, 100, 0, 0, 0, 0, 0],
+        [0, 0, 20, 0, 0, 5, 0],
+        [0, 0, 0, 5, 100, 0, 20],
+    )
 
 
-def test_toy_history_without_grace(spark):
-    weekly, _, sizes, frames = toy_inputs(spark)
+def test_history_without_grace(spark):
+    weekly, _, sizes, frames = history(spark)
     timeline = RetentionModel(weekly, frames, sizes, no_grace_grid(frames, [2])).timeline()
+    # Without grace dataset 103 has to be recalled for its first read.
     assert series(timeline) == (
-        [11, 18, 8, 8, 10, 5, 13, 15],
-        [0] * 8,
-        [0, 0, 0, 7, 3, 0, 11, 4],
-        [0, 0, 10, 7, 1, 5, 3, 2],
+        [5, 5, 125, 120, 20, 25, 5],
+        [0] * 7,
+        [0, 0, 120, 0, 0, 5, 0],
+        [0, 0, 0, 5, 100, 0, 20],
     )
 
 
-def test_peak_recall_week_of_toy(spark):
-    weekly, creations, sizes, frames = toy_inputs(spark)
-    grid = policy_grid(frames, [2], grace=3)
-    events = RetentionModel(weekly, frames, sizes, grid, creations).recall_events()
+def test_peak_recall_week(spark):
+    weekly, creations, sizes, frames = history(spark)
+    events = RetentionModel(weekly, frames, sizes, policy_grid(frames, [2], grace=2), creations).recall_events()
     per_day = events.groupBy("recall_day_ts").agg(F.sum("dataset_size").alias("b")).orderBy(F.desc("b")).first()
-    assert per_day.b == 11 * MB and per_day.recall_day_ts == 1531958400
+    assert per_day.b == 20 * MB and per_day.recall_day_ts == T0 + 2 * WEEK
 
 
 # One dataset each, P = 2, D = 3 and a frame of weeks 0..11.
@@ -122,7 +117,7 @@ def test_boundary_cases(spark, case):
 
 
 def test_working_sets_are_disjoint_and_reasons(spark):
-    weekly, creations, sizes, frames = toy_inputs(spark)
+    weekly, creations, sizes, frames = history(spark)
     model = RetentionModel(weekly, frames, sizes, policy_grid(frames, [1, 2, 3], grace=3), creations)
     frees = model.free_events()
     totals = frees.groupBy("policy").agg(F.sum("dataset_size").alias("b"))
