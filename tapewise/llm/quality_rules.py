@@ -71,6 +71,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of eight words that the text
     has twice or more: equal windows stand side by side once sorted by hash, and the
     steps between their places, at most a window long, add up to the words they cover.
+    Filter on the counts only after storing them, or as ``keep_good_texts`` does.
     """
     window = ", ".join(f"hashes[i + {k}]" for k in range(WINDOW))
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
