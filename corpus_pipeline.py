@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    rules = bpe.read_rules(spark, f"file://{tokenizer_file('byte_bpe_50k.json')}")
+    rules = bpe.read_rules(tokenizer_file("byte_bpe_50k.json"))
     return docs.withColumn("tried", bpe.bpe_round_trip(spark, F.col("text"), rules)).select(
         "doc_id",
         "source",

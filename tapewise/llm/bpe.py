@@ -20,6 +20,7 @@ import itertools
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # White space as Unicode defines it; Python's own \s takes in four control characters more.
-_SPACE = r"\t-\r\x20\x85\xa0  -     　"
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
@@ -53,9 +54,9 @@ def _byte_characters() -> list[str]:
     return [chr(hidden.get(b, b)) for b in range(256)]
 
 
-def read_rules(spark: SparkSession, path: str) -> BpeRules:
-    """Read a byte-level BPE vocabulary file (tokenizers' JSON format) through Spark."""
-    content = json.loads(spark.read.text(path, wholetext=True).first()[0])
+def read_rules(path: str) -> BpeRules:
+    """Read a byte-level BPE vocabulary file (tokenizers' JSON format) where the driver runs."""
+    content = json.loads(Path(path).read_text(encoding="utf-8"))
     vocab = content["model"]["vocab"]
     characters = _byte_characters()
     to_byte = {c: b for b, c in enumerate(characters)}

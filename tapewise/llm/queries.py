@@ -106,7 +106,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
-    rules = bpe.read_rules(spark, f"file://{tokenizer_file('byte_bpe_50k.json')}")
+    rules = bpe.read_rules(tokenizer_file("byte_bpe_50k.json"))
     tried = bpe.bpe_round_trip(spark, F.coalesce("text", F.lit("")), rules).alias("found")
     return _documents(spark, root).select("doc_id", tried).select(
         "doc_id",
