@@ -96,12 +96,6 @@ def date_text(epoch_seconds: Column | str) -> Column:
     return F.date_from_unix_date(days).cast("string")
 
 
-def epoch_date(epoch_seconds: Column | str) -> Column:
-    """Epoch seconds to the UTC date."""
-    days = F.floor(_col(epoch_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
-
-
 def text_to_epoch_ms(text: Column | str, pattern: str = "MMM d HH:mm:ss z yyyy") -> Column:
     """Human-readable time such as 'Aug 4 23:59:59 UTC 2019' to epoch milliseconds."""
     return F.unix_millis(F.to_timestamp(_col(text), pattern))

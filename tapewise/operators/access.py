@@ -101,20 +101,6 @@ def daily_access_sets(reads: DataFrame) -> DataFrame:
     )
 
 
-def explode_sets(daily_sets: DataFrame) -> DataFrame:
-    """Daily id arrays back to one row per (dataset, day)."""
-    return daily_sets.select(
-        "day_ts", "week_ts", CLASS, F.explode("datasets_set").alias("d_dataset_id")
-    )
-
-
-def weekly_reads(reads: DataFrame) -> DataFrame:
-    """One row per (dataset, week) read, with the first day of that week it was read."""
-    return reads.groupBy("d_dataset_id", CLASS, "week_ts").agg(
-        F.min("day_ts").alias("first_day_ts")
-    )
-
-
 def weekly_access_sets(reads: DataFrame) -> DataFrame:
     """The set of datasets read each week, per tier class."""
     return (
@@ -434,8 +420,8 @@ def site_week_reads(reports: DataFrame, datasets: DataFrame, tiers: DataFrame, s
 
 
 def site_days(reports: DataFrame, datasets: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Distinct (d_dataset_id, day_ts, site) of qualifying reads that name their site."""
-    q = reports.where(report_is_read() & _data("CMSSite").isNotNull()).select(
+    """Distinct (d_dataset_id, day_ts, site) of qualifying reads; a missing site is a site of its own (NULL)."""
+    q = reports.where(report_is_read()).select(
         _data("DESIRED_CMSDataset").alias("dataset_name"),
         day_start_from_ms(_data("RecordTime")).alias("day_ts"),
         _data("CMSSite").alias("site"),

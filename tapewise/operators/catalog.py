@@ -62,10 +62,6 @@ def dataset_dates(datasets: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
-def with_tier_label(df: DataFrame) -> DataFrame:
-    return df.withColumn("tier_label", tier_label(F.col(CLASS)))
-
-
 def weekly_creations(dates: DataFrame, sizes: DataFrame) -> DataFrame:
     """Datasets created each week per tier class, with their summed bytes (missing size 0)."""
     created = dates.where(F.col("creation_week_ts").isNotNull()).join(

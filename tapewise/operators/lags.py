@@ -148,6 +148,23 @@ def daily_lag_histogram(lags: DataFrame, days: int = 100) -> DataFrame:
     )
 
 
+def short_lag_histogram(lags: DataFrame, days: int = 100) -> DataFrame:
+    """Datasets per whole day from creation day to first read, below ``days``, earlier reads included.
+
+    Every day from the tier's earliest (0 at the latest) gets a row, empty ones with 0.
+    """
+    counts = (
+        lags.where(F.col("whole_day_delta") < days)
+        .groupBy("tier_label", F.col("whole_day_delta").alias("lag_days"))
+        .agg(F.count("*").alias("datasets"))
+    )
+    first = lags.groupBy("tier_label").agg(F.least(F.min("whole_day_delta"), F.lit(0)).alias("first"))
+    grid = first.select("tier_label", F.explode(F.sequence("first", F.lit(days - 1))).alias("lag_days"))
+    return grid.join(counts, ["tier_label", "lag_days"], "left").select(
+        "tier_label", "lag_days", F.coalesce("datasets", F.lit(0)).cast("long").alias("datasets")
+    )
+
+
 def early_accesses(lags: DataFrame) -> DataFrame:
     """Datasets read before their catalog creation time."""
     return lags.where(F.col("creation_delta_days") < 0)

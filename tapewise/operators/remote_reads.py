@@ -1,136 +1,131 @@
-"""Remote reads: which analysis jobs read their input from another site, and a tree that predicts it.
+"""Remote reads: which jobs read their input from another site, and a tree that predicts it.
 
-A job reads remotely when no block of its input dataset originates at the
-site that ran the job (block origins name a site's storage, such as
-``T1_XX_Name_Disk`` for site ``T1_XX_Name``). The label is derived with a
-join of jobs and block origins; jobs are first collapsed into groups of
-equal features and label with a count, so the hottest dataset becomes one
-weighted row and the training set is bounded by the number of distinct
-feature combinations, not by the number of jobs. The tree is Spark MLlib's
-distributed decision tree, trained on those weighted rows.
+The log of opened files tells for each job attempt which site served its input. It covers
+only part of the jobs, so a decision tree learns from these and predicts the others from
+what is known before a job runs: its site, and where its dataset is stored. Jobs are
+collapsed into groups of equal features with a count, which bounds the training set by the
+number of distinct feature combinations, not by the number of jobs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.columns import reads_as_number, tier_label
-from tapewise.operators.access import CLASS, catalog_with_class, report_is_read
+from tapewise.functions.columns import tier_label
+from tapewise.operators.access import CLASS, catalog_with_class
 
 # Suffixes of storage endpoints after the site name in block origins.
 STORAGE_SUFFIX = r"_(Disk|Tape|Buffer|MSS|Export)$"
 
-CATEGORICAL = ["site", "site_tier", "schedd", "tier_label"]
+ATTEMPT = ["CRAB_Workflow", "CRAB_Id", "CRAB_Retry"]
+JOB_FIELDS = [*ATTEMPT, "Status", "Type", "DESIRED_CMSDataset", "CMSSite", "RequestCpus"]
+
+# placement: whether the job's site stores blocks of the dataset.
+CATEGORICAL = ["site", "site_tier", "tier_label", "placement"]
 # n_sites: how many sites hold blocks of the dataset; size_class: floor(log10(bytes)).
-NUMERIC = ["request_cpus", "job_universe", "n_sites", "size_class"]
-GROUP_COLUMNS = [*CATEGORICAL, *NUMERIC, "remote"]
+NUMERIC = ["request_cpus", "n_sites", "size_class"]
+FEATURES = [*CATEGORICAL, *NUMERIC]
 
 
-def job_groups(reports: DataFrame, datasets: DataFrame, tiers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Qualifying analysis jobs with a site, grouped by features and remote-read label, with counts."""
-    d = F.col("data")
-    jobs = reports.where(report_is_read() & d["CMSSite"].isNotNull()).select(
-        d["DESIRED_CMSDataset"].alias("dataset_name"),
-        d["CMSSite"].alias("site"),
-        F.coalesce(d["ScheddName"], F.lit("unknown")).alias("schedd"),
-        F.coalesce(d["RequestCpus"], F.lit(0)).cast("double").alias("request_cpus"),
-        F.coalesce(reads_as_number(d["JobUniverse"]), F.lit(-1.0)).alias("job_universe"),
+def job_remote_reads(reports: DataFrame, file_reads: DataFrame) -> DataFrame:
+    """Every job attempt with its known and remote file reads; ``reads_remotely`` is NULL where none is known.
+
+    Repeated reports count once. File reads are summed per attempt before the join.
+    """
+    jobs = reports.where(F.col("data").isNotNull()).select("record_id", "data").distinct()
+    jobs = jobs.select("record_id", *[F.col("data")[c].alias(c) for c in JOB_FIELDS]).dropna(subset=ATTEMPT)
+    remote = F.col("client_site") != F.col("server_site")
+    per_attempt = (
+        file_reads.where(F.col("client_site").isNotNull() & F.col("server_site").isNotNull())
+        .groupBy(*ATTEMPT)
+        .agg(
+            F.count("*").alias("known_reads"),
+            F.count_if(remote).alias("remote_reads"),
+            F.sum(F.when(remote, F.col("read_bytes"))).alias("remote_bytes"),
+        )
     )
-    # Collapse identical jobs before any join; the hottest dataset becomes a few rows.
-    per_name = jobs.groupBy(*jobs.columns).agg(F.count("*").alias("jobs"))
-    catalog = catalog_with_class(datasets, tiers)
-    with_ids = per_name.join(catalog, F.col("dataset_name") == F.col("d_dataset"), "inner").select(
-        "d_dataset_id", "site", "schedd", "request_cpus", "job_universe", "jobs",
-        tier_label(F.col(CLASS)).alias("tier_label"),
+    sums = ["known_reads", "remote_reads", "remote_bytes"]
+    return jobs.join(per_attempt, ATTEMPT, "left").select(
+        "record_id",
+        *JOB_FIELDS,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in sums],
+        (F.col("remote_reads") > 0).alias("reads_remotely"),
+    )
+
+
+def job_groups(jobs: DataFrame, datasets: DataFrame, tiers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Jobs of :func:`job_remote_reads` grouped by features and ``reads_remotely``, with their number."""
+    # Collapse equal jobs before any join; the hottest dataset becomes a few rows.
+    per_name = jobs.groupBy(
+        F.col("DESIRED_CMSDataset").alias("d_dataset"),
+        F.coalesce("CMSSite", F.lit("unknown")).alias("site"),
+        F.coalesce("RequestCpus", F.lit(0)).cast("double").alias("request_cpus"),
+        "reads_remotely",
+    ).agg(F.count("*").alias("jobs"))
+    catalog = (
+        catalog_with_class(datasets, tiers)
+        .groupBy("d_dataset")
+        .agg(F.min(F.struct("d_dataset_id", CLASS)).alias("entry"))
+        .select("d_dataset", "entry.d_dataset_id", tier_label(F.col(f"entry.{CLASS}")).alias("tier_label"))
     )
     origins = blocks.where(F.col("b_origin_site_name").isNotNull()).select(
         F.col("b_dataset_id").alias("d_dataset_id"),
         F.regexp_replace("b_origin_site_name", STORAGE_SUFFIX, "").alias("site"),
-        F.col("b_block_size"),
+        "b_block_size",
     )
-    hosted = origins.select("d_dataset_id", "site").distinct().withColumn("local", F.lit(True))
-    placement = origins.groupBy("d_dataset_id").agg(
+    stored_here = origins.select("d_dataset_id", "site").distinct().withColumn("here", F.lit(True))
+    stored = origins.groupBy("d_dataset_id").agg(
         F.count_distinct("site").cast("double").alias("n_sites"),
-        F.coalesce(F.floor(F.log10(F.sum("b_block_size") + F.lit(1.0))), F.lit(-1)).cast("double").alias("size_class"),
+        F.floor(F.log10(F.sum("b_block_size") + F.lit(1.0))).cast("double").alias("size_class"),
     )
-    labelled = (
-        with_ids.join(hosted, ["d_dataset_id", "site"], "left")
-        .join(placement, "d_dataset_id", "left")
+    placement = F.when(F.col("here"), "here").when(F.col("n_sites") > 0, "elsewhere").otherwise("unknown")
+    return (
+        per_name.join(catalog, "d_dataset", "left")
+        .join(stored_here, ["d_dataset_id", "site"], "left")
+        .join(stored, "d_dataset_id", "left")
         .select(
             "site",
-            F.split("site", "_").getItem(0).alias("site_tier"),
-            "schedd",
-            "tier_label",
+            F.split("site", "_")[0].alias("site_tier"),
+            F.coalesce("tier_label", F.lit("unknown")).alias("tier_label"),
+            placement.alias("placement"),
             "request_cpus",
-            "job_universe",
             F.coalesce("n_sites", F.lit(0.0)).alias("n_sites"),
             F.coalesce("size_class", F.lit(-1.0)).alias("size_class"),
-            F.when(F.col("local").isNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("remote"),
+            "reads_remotely",
             "jobs",
         )
+        .groupBy(*FEATURES, "reads_remotely")
+        .agg(F.sum("jobs").alias("jobs"))
     )
-    return labelled.groupBy(*GROUP_COLUMNS).agg(F.sum("jobs").cast("double").alias("weight"))
 
 
-def tree_pipeline(max_bins: int, max_depth: int = 6, seed: int = 42) -> Pipeline:
+def classify_groups(groups: DataFrame, test_share: float = 0.2, max_depth: int = 6, seed: int = 42) -> DataFrame:
+    """Add ``held_out`` and ``predicted_remote`` to every group, labelled or not.
+
+    The tree learns from labelled groups that are not held out. Holding out goes by a hash
+    of the features, so groups of equal features stay together. ``groups`` is read several
+    times, so pass a stored table.
+    """
+    held_out = F.pmod(F.xxhash64(F.lit(seed), *FEATURES), F.lit(1000)) < F.lit(int(1000 * test_share))
+    groups = groups.withColumn("held_out", held_out)
+    # The tree needs more rows than a category has values, so every group comes as two halves.
+    halves = F.explode(F.array(F.col("jobs") / 2, F.col("jobs") / 2)).alias("weight")
+    train = groups.where(~F.col("held_out") & F.col("reads_remotely").isNotNull()).select(
+        *FEATURES, F.col("reads_remotely").cast("double").alias("label"), halves
+    )
+    values = groups.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL
     ]
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    tree = DecisionTreeClassifier(
-        labelCol="remote",
-        featuresCol="features",
-        weightCol="weight",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
-    )
-    return Pipeline(stages=[*indexers, assembler, tree])
-
-
-@dataclass
-class RemoteReadTree:
-    model: PipelineModel
-    metrics: DataFrame
-
-
-def train_remote_read_tree(groups: DataFrame, test_share: float = 0.2, seed: int = 42) -> RemoteReadTree:
-    """Fit the tree on part of the weighted groups, equal features always in one part; report accuracy on both parts.
-
-    Metrics per part (``train``, ``held_out``) are weighted by jobs: the
-    tree's accuracy, the remote share, and the accuracy of always
-    predicting that part's majority label, the baseline the tree must beat.
-    """
-    features = [*CATEGORICAL, *NUMERIC]
-    held_out = F.pmod(F.xxhash64(F.lit(seed), *features), F.lit(1000)) < F.lit(int(1000 * test_share))
-    train, test = groups.where(~held_out), groups.where(held_out)
-    values = groups.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
     # One bin for each value of the widest category, and one for values not met in training.
-    model = tree_pipeline(max_bins=max(32, *values) + 1, seed=seed).fit(train)
-
-    def scored(df: DataFrame, part: str) -> DataFrame:
-        return model.transform(df).select(
-            F.lit(part).alias("part"),
-            "weight",
-            (F.col("prediction") == F.col("remote")).cast("double").alias("hit"),
-            "remote",
-        )
-
-    parts = scored(train, "train").unionByName(scored(test, "held_out"))
-    metrics = (
-        parts.groupBy("part")
-        .agg(
-            F.sum("weight").cast("long").alias("jobs"),
-            (F.sum(F.col("weight") * F.col("hit")) / F.sum("weight")).alias("accuracy"),
-            (F.sum(F.col("weight") * F.col("remote")) / F.sum("weight")).alias("remote_share"),
-        )
-        .withColumn("majority_accuracy", F.greatest(F.col("remote_share"), F.lit(1.0) - F.col("remote_share")))
+    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=max_depth, maxBins=max(32, *values) + 1, seed=seed)
+    model = Pipeline(stages=[*indexers, assembler, tree]).fit(train)
+    return model.transform(groups).select(
+        *FEATURES, "jobs", "held_out", "reads_remotely", (F.col("prediction") == 1).alias("predicted_remote")
     )
-    return RemoteReadTree(model=model, metrics=metrics)

@@ -330,6 +330,56 @@ def recalls_by_site(recalls: DataFrame, site_days: DataFrame) -> DataFrame:
     )
 
 
+def recalls_every_day(daily: DataFrame, frames: DataFrame, grid: DataFrame) -> DataFrame:
+    """Recalled bytes of every slice and policy on each calendar day of the frame, 0 on days without a read."""
+    day_s = 86_400
+    days = frames.select(
+        "tier_label",
+        F.explode(
+            F.sequence(F.col("frame_start"), F.col("frame_end") + F.lit(6 * day_s), F.lit(day_s).cast("long"))
+        ).alias("day_ts"),
+    )
+    # Slices times policies: a bounded broadcast.
+    cal = days.join(F.broadcast(grid.select(*KEYS).distinct()), "tier_label", "inner")
+    per_day = daily.select(*KEYS, "day_ts", "recalled_bytes")
+    return cal.join(per_day, KEYS + ["day_ts"], "left").withColumn(
+        "recalled_bytes", F.coalesce("recalled_bytes", F.lit(0)).cast("long")
+    )
+
+
+def restore_capacity(every_day: DataFrame) -> DataFrame:
+    """The smallest whole daily restore capacity that keeps the backlog below one average day of recalls.
+
+    A larger capacity never deepens the backlog, so the capacity is found by bisection
+    between 0 and the largest daily recall, which leaves no backlog. Each step walks the
+    days of one slice and policy, an array as long as the history has days.
+    """
+    backlog = """aggregate(recalls, struct(0L AS waiting, 0L AS peak),
+        (b, r) -> struct(greatest(0L, b.waiting + r - {c}) AS waiting,
+                         greatest(b.peak, b.waiting + r - {c}) AS peak),
+        b -> b.peak)"""
+    middle = "(s.low + (s.high - s.low) div 2)"
+    enough = f"cast({backlog.format(c=middle)} AS decimal(38, 0)) * days < total_recalled"
+    smallest = f"""aggregate(sequence(1, 63), struct(0L AS low, array_max(recalls) AS high),
+        (s, step) -> if({enough}, struct(s.low AS low, {middle} AS high),
+                        struct(least({middle} + 1L, s.high) AS low, s.high AS high)),
+        s -> s.high)"""
+    per_policy = every_day.groupBy(*KEYS).agg(
+        F.count("*").cast("int").alias("days"),
+        F.sum("recalled_bytes").alias("total_recalled"),
+        F.transform(F.sort_array(F.collect_list(F.struct("day_ts", "recalled_bytes"))), lambda d: d["recalled_bytes"]).alias("recalls"),
+    )
+    recalled = F.col("total_recalled") > 0
+    return per_policy.withColumn("capacity_bytes", F.when(recalled, F.expr(smallest)).otherwise(F.lit(0).cast("long"))).select(
+        "tier_label",
+        F.col("policy").cast("int").alias("policy"),
+        "days",
+        "total_recalled",
+        "capacity_bytes",
+        F.when(recalled, F.expr(backlog.format(c="capacity_bytes"))).otherwise(F.lit(0).cast("long")).alias("peak_backlog_bytes"),
+    )
+
+
 def recall_backlog(
     daily: DataFrame, frames: DataFrame, grid: DataFrame, cap_bytes_per_day: int | None = None
 ) -> DataFrame:
@@ -347,19 +397,7 @@ def recall_backlog(
     so it is a running sum and a running minimum per (slice, policy); each
     window holds one row per day of the frame.
     """
-    day_s = 86_400
-    days = frames.select(
-        "tier_label",
-        F.explode(
-            F.sequence(F.col("frame_start"), F.col("frame_end") + F.lit(6 * day_s), F.lit(day_s).cast("long"))
-        ).alias("day_ts"),
-    )
-    # Slices times policies: a bounded broadcast.
-    cal = days.join(F.broadcast(grid.select(*KEYS).distinct()), "tier_label", "inner")
-    per_day = daily.select(*KEYS, "day_ts", "recalled_bytes")
-    rows = cal.join(per_day, KEYS + ["day_ts"], "left").withColumn(
-        "recalled_bytes", F.coalesce("recalled_bytes", F.lit(0)).cast("long")
-    )
+    rows = recalls_every_day(daily, frames, grid)
     upto = Window.partitionBy(*KEYS).orderBy("day_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if cap_bytes_per_day is None:
         whole = Window.partitionBy(*KEYS)

@@ -344,6 +344,33 @@ class RetentionModel:
             F.col("first_day_ts").alias("recall_day_ts"),
         )
 
+    def deletion_schedule(self) -> DataFrame:
+        """Each dataset on disk in the frame's last week: its size, last read week and the week it would be deleted.
+
+        It stays until its last read is ``P`` weeks old and its grace is over, whichever is later.
+        """
+        keys = ["tier_label", "policy", "grace_weeks", "grace_mode", "frame_start", "d_dataset_id", "s"]
+        unread = F.lit(None).cast("int")
+        held = self.read_rows().where(F.col("nxt").isNull() & (F.col("w") + F.col("policy") >= F.col("n_weeks")))
+        held = held.select(*keys, F.col("w").alias("last_read"), unread.alias("created"))
+        created = self.created_rows()
+        if created is not None:
+            in_grace = created.where(F.col("c") + F.col("grace_weeks") >= F.col("n_weeks"))
+            held = held.unionByName(in_grace.select(*keys, unread.alias("last_read"), F.col("c").alias("created")))
+        held = held.groupBy(*keys).agg(F.max("last_read").alias("last_read"), F.max("created").alias("created"))
+
+        def week(index: Column) -> Column:
+            return F.col("frame_start") + index.cast("long") * F.lit(SECONDS_PER_WEEK)
+
+        return held.select(
+            "tier_label",
+            "policy",
+            "d_dataset_id",
+            F.col("s").alias("dataset_size"),
+            week(F.col("last_read")).alias("last_read_week_ts"),
+            week(F.greatest(F.col("last_read") + F.col("policy"), F.col("created") + F.col("grace_weeks"))).alias("delete_week_ts"),
+        )
+
     def free_events(self) -> DataFrame:
         """Each dataset leaving disk: slice, policy, week, dataset, size and reason (idle, grace, both)."""
         r = self._rules()
@@ -393,21 +420,3 @@ def sweep_inputs(reads: DataFrame, dates: DataFrame | None):
             dates.where(F.col("creation_week_ts").isNotNull()).select("d_dataset_id", "creation_week_ts", CLASS)
         ).select("tier_label", "d_dataset_id", "creation_week_ts")
     return weekly, frames, creations
-
-
-def sweep_timeline(
-    reads: DataFrame,
-    dates: DataFrame | None,
-    sizes: DataFrame,
-    policies: Iterable[int] = DEFAULT_POLICIES,
-    grace: int = DEFAULT_GRACE,
-    modes: Sequence[str] = ("d",),
-    grace_by_slice: DataFrame | None = None,
-) -> DataFrame:
-    """The weekly timeline of every slice and policy; ``dates=None`` gives the no-grace model."""
-    weekly, frames, creations = sweep_inputs(reads, dates)
-    if dates is None:
-        grid = no_grace_grid(frames, tuple(policies))
-    else:
-        grid = policy_grid(frames, tuple(policies), grace, modes, grace_by_slice)
-    return RetentionModel(weekly, frames, sizes, grid, creations).timeline()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.columns import TIER_LABELS, tier_label
 from tapewise.operators import access
 from tapewise.operators.access import CLASS
-from tapewise.plans.inputs import Inputs
+from tapewise.plans.inputs import Inputs, RawInputs
 from tapewise.plans.sql_common import with_reads
 from tapewise.session import new_run_dir
 from tapewise.sources.schemas import SITE_REPORT_DDL
@@ -184,6 +184,22 @@ def monthly_access_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_archive_extract(
+    spark: SparkSession,
+    reports: str,
+    datasets: str,
+    tiers: str,
+    months: Iterable[tuple[int, int]] | None = None,
+) -> DataFrame:
+    """The monthly access extraction from the archive's raw files, for ``months`` or all.
+
+    Takes the folders of the job reports (JSON lines by year, month and day) and of the
+    dataset and tier catalogs (text without header).
+    """
+    path = backfill_months(RawInputs(spark, reports, datasets, tiers), new_run_dir(spark, "raw_archive_access"), months)
+    return spark.read.parquet(path).select("year", "month", "day_ts", "week_ts", CLASS, "datasets_set")
+
+
 def merge_monthly_sets(monthly: DataFrame) -> DataFrame:
     """Merge rows of one (day, class) stored under different months into one ascending set."""
     return (

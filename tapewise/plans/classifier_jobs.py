@@ -1,9 +1,4 @@
-"""A decision tree that predicts whether an analysis job reads its input remotely.
-
-The remote-read label is derived from the tables with Spark (no block of the
-job's dataset originates at the job's site); see
-:mod:`tapewise.operators.remote_reads`.
-"""
+"""Jobs over remote reads: the labelled job records, and a decision tree that predicts the others."""
 
 from __future__ import annotations
 
@@ -11,16 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import remote_reads
 from tapewise.plans.inputs import Inputs
-from tapewise.sources.schemas import JOB_REPORT_DDL
-from tapewise.sources.tables import read_table
+from tapewise.session import work_root
 
 
-def remote_read_groups(t: Inputs) -> DataFrame:
-    reports = read_table(t.spark, t.root, "job_reports", JOB_REPORT_DDL)
-    return remote_reads.job_groups(reports, t.datasets, t.tiers, t.blocks)
+def job_remote_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Every job attempt with its file reads from other sites, and whether it had any."""
+    t = Inputs(spark, root)
+    return remote_reads.job_remote_reads(t.full_reports, t.file_reads)
 
 
 def remote_read_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Train the remote-read tree on all analysis jobs and report accuracy on training and held-out jobs."""
-    tree = remote_reads.train_remote_read_tree(remote_read_groups(Inputs(spark, root)))
-    return tree.metrics.select("part", "jobs", "accuracy", "majority_accuracy", "remote_share")
+    """All jobs, grouped by features, with the observed and the predicted remote reading."""
+    t = Inputs(spark, root)
+    jobs = remote_reads.job_remote_reads(t.full_reports, t.file_reads)
+    work_root(spark)
+    groups = remote_reads.job_groups(jobs, t.datasets, t.tiers, t.blocks).checkpoint()
+    return remote_reads.classify_groups(groups)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+JOB_REMOTE_READS_SQL = """
+WITH j AS (
+  SELECT DISTINCT record_id, data FROM job_reports
+  WHERE data IS NOT NULL AND data.CRAB_Workflow IS NOT NULL AND data.CRAB_Id IS NOT NULL AND data.CRAB_Retry IS NOT NULL
+)
+SELECT record_id, data.CRAB_Workflow AS CRAB_Workflow, data.CRAB_Id AS CRAB_Id, data.CRAB_Retry AS CRAB_Retry,
+       data.Status AS Status, data.Type AS Type, data.DESIRED_CMSDataset AS DESIRED_CMSDataset,
+       data.CMSSite AS CMSSite, data.RequestCpus AS RequestCpus,
+       CAST(count(client_site || server_site) AS BIGINT) AS known_reads,
+       CAST(count(*) FILTER (WHERE client_site <> server_site) AS BIGINT) AS remote_reads,
+       CAST(coalesce(sum(read_bytes) FILTER (WHERE client_site <> server_site), 0) AS BIGINT) AS remote_bytes,
+       bool_or(client_site <> server_site) AS reads_remotely
+FROM j LEFT JOIN file_reads f ON f.CRAB_Workflow = data.CRAB_Workflow AND f.CRAB_Id = data.CRAB_Id AND f.CRAB_Retry = data.CRAB_Retry
+GROUP BY record_id, data
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import access, catalog
 from tapewise.session import work_root
-from tapewise.sources.tables import read_job_reports, read_table
+from tapewise.sources.schemas import table_schema
+from tapewise.sources.tables import read_catalog_csv, read_job_reports, read_job_reports_json, read_table
 
 
 class Inputs:
@@ -46,6 +47,10 @@ class Inputs:
     def blocks(self) -> DataFrame:
         return read_table(self.spark, self.root, "blocks")
 
+    @cached_property
+    def file_reads(self) -> DataFrame:
+        return read_table(self.spark, self.root, "file_reads")
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return read_table(self.spark, self.root, "size_snapshots")
@@ -89,3 +94,17 @@ class Inputs:
     @cached_property
     def dates(self) -> DataFrame:
         return catalog.dataset_dates(self.datasets, self.tiers)
+
+
+class RawInputs(Inputs):
+    """Job reports and catalog from the archive's raw files instead of stored tables.
+
+    ``reports`` is the folder with gzipped JSON lines by year, month and day; ``datasets``
+    and ``tiers`` hold catalog text without headers.
+    """
+
+    def __init__(self, spark: SparkSession, reports: str, datasets: str, tiers: str) -> None:
+        super().__init__(spark, reports)
+        self.__dict__["reports"] = read_job_reports_json(spark, reports)
+        self.__dict__["datasets"] = read_catalog_csv(spark, datasets, "datasets", table_schema("datasets"))
+        self.__dict__["tiers"] = read_catalog_csv(spark, tiers, "data_tiers", table_schema("data_tiers"))

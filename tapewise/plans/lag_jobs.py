@@ -42,6 +42,20 @@ def lag_histogram(spark: SparkSession, root: str) -> DataFrame:
     return lags.lag_histogram(lag_table(Inputs(spark, root)), 100)
 
 
+def modification_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets in 100 equal-width bins of the time from last modification to first read, per tier.
+
+    A second guide to the grace period, for datasets that are still extended after creation.
+    """
+    modified = lag_table(Inputs(spark, root)).where(F.col("modification_delta_days").isNotNull())
+    return lags.lag_histogram(modified, 100, value="modification_delta_days")
+
+
+def short_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets per whole day from creation day to first read, under 100 days, early reads kept."""
+    return lags.short_lag_histogram(lag_table(Inputs(spark, root)), 100)
+
+
 def daily_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Datasets first read on each of the first 100 days after creation, per tier."""
     return lags.daily_lag_histogram(lag_table(Inputs(spark, root)), 100)
@@ -95,12 +109,13 @@ lags AS (
 
 FIRST_ACCESS_LAGS_SQL = with_reads(LAGS_CTE + "SELECT * FROM lags")
 
-LAG_HISTOGRAM_SQL = with_reads(LAGS_CTE + """,
+# Bins over ``v``, the tier label and lag of each dataset.
+_BINS_SQL = """
 rg AS (
   SELECT tier_label,
-         CASE WHEN min(creation_delta_days) = max(creation_delta_days) THEN min(creation_delta_days) - 0.5 ELSE min(creation_delta_days) END AS lo,
-         CASE WHEN min(creation_delta_days) = max(creation_delta_days) THEN max(creation_delta_days) + 0.5 ELSE max(creation_delta_days) END AS hi
-  FROM lags GROUP BY tier_label
+         CASE WHEN min(lag) = max(lag) THEN min(lag) - 0.5 ELSE min(lag) END AS lo,
+         CASE WHEN min(lag) = max(lag) THEN max(lag) + 0.5 ELSE max(lag) END AS hi
+  FROM v GROUP BY tier_label
 ),
 bins AS (
   SELECT tier_label, CAST(k AS INTEGER) AS bin, lo + k * ((hi - lo) / 100) AS bin_low,
@@ -109,10 +124,29 @@ bins AS (
 )
 SELECT b.tier_label, b.bin, b.bin_low, b.bin_high,
        CAST(count(l.d_dataset_id) AS BIGINT) AS datasets
-FROM bins b LEFT JOIN lags l ON l.tier_label = b.tier_label
-  AND l.creation_delta_days >= b.bin_low
-  AND (l.creation_delta_days < b.bin_high OR (b.bin = 99 AND l.creation_delta_days <= b.hi))
+FROM bins b LEFT JOIN v l ON l.tier_label = b.tier_label
+  AND l.lag >= b.bin_low
+  AND (l.lag < b.bin_high OR (b.bin = 99 AND l.lag <= b.hi))
 GROUP BY b.tier_label, b.bin, b.bin_low, b.bin_high
+"""
+
+
+def lag_bins_sql(lag: str) -> str:
+    """The statement that counts datasets in 100 bins of one of the lags."""
+    lags_of_datasets = f", v AS (SELECT tier_label, d_dataset_id, {lag} AS lag FROM lags WHERE {lag} IS NOT NULL),"
+    return with_reads(LAGS_CTE + lags_of_datasets + _BINS_SQL)
+
+
+LAG_HISTOGRAM_SQL = lag_bins_sql("creation_delta_days")
+
+MODIFICATION_LAG_HISTOGRAM_SQL = lag_bins_sql("modification_delta_days")
+
+SHORT_LAG_HISTOGRAM_SQL = with_reads(LAGS_CTE + """,
+firsts AS (SELECT tier_label, least(min(whole_day_delta), 0) AS first FROM lags GROUP BY tier_label),
+days AS (SELECT tier_label, CAST(unnest(range(first, 100)) AS INTEGER) AS lag_days FROM firsts)
+SELECT d.tier_label, d.lag_days, CAST(count(l.d_dataset_id) AS BIGINT) AS datasets
+FROM days d LEFT JOIN lags l ON l.tier_label = d.tier_label AND l.whole_day_delta = d.lag_days
+GROUP BY d.tier_label, d.lag_days
 """)
 
 DAILY_LAG_HISTOGRAM_SQL = with_reads(LAGS_CTE + """,

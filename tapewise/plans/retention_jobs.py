@@ -265,7 +265,8 @@ def lag_informed_sweep(spark: SparkSession, root: str) -> DataFrame:
 def recall_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Bytes the policy sweep recalls per week and computing site, for policies 1, 3, 6, 12 with grace 7.
 
-    A recall counts at every site that read the dataset on its recall day.
+    A recall counts at every site that read the dataset on its recall day; reads that name
+    no site are a group of their own.
     """
     t = Inputs(spark, root)
     s = Sweep(t)
@@ -287,6 +288,20 @@ def recall_queue_depth(spark: SparkSession, root: str) -> DataFrame:
     return reports.recall_backlog(s.daily, s.frames, s.grid)
 
 
+def restore_capacity_search(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest daily tape-restore capacity that keeps the backlog under one day of recalls.
+
+    Per slice and policy (1, 3, 6, 12 with grace 7), to size the tape drives a policy needs.
+    """
+    s = Sweep(Inputs(spark, root))
+    return reports.restore_capacity(reports.recalls_every_day(s.daily, s.frames, s.grid))
+
+
+def deletion_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """What each policy holds on disk when the history ends, and when it would go if never read again."""
+    return Sweep(Inputs(spark, root)).model.deletion_schedule()
+
+
 # -- end-to-end study ---------------------------------------------------------
 
 
@@ -745,7 +760,6 @@ sd AS (
   FROM job_reports j JOIN cat c ON c.d_dataset = j.data.DESIRED_CMSDataset
   WHERE data IS NOT NULL AND data.Status = 'Completed' AND data.Type = 'analysis'
     AND TRY_CAST(trim(data.JobUniverse) AS DOUBLE) = 5 AND data.RecordTime IS NOT NULL
-    AND data.CMSSite IS NOT NULL
 )
 SELECT rd.tier_label, rd.policy, rd.week_ts, sd.site, CAST(count(*) AS BIGINT) AS recalls,
        CAST(sum(rd.dataset_size) AS BIGINT) AS recalled_bytes

@@ -5,14 +5,15 @@ Every function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tapewise.functions.columns import text_to_epoch_ms
 from tapewise.operators import retries
 from tapewise.plans.inputs import Inputs
-from tapewise.session import new_run_dir
+from tapewise.session import new_run_dir, work_root
 from tapewise.sources.sinks import write_json_lines
 
 # Retry number whose completed records the attempt lookup lists.
@@ -83,15 +84,20 @@ def workflow_retry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame:
-    """Sort ``df`` globally and number its rows 1, 2, ... in that order.
+    """Number the rows 1, 2, ... in a global order.
 
-    The sort range-partitions the rows over all tasks; positions come from
-    per-partition counts (``zipWithIndex``), so no single task holds them all.
+    Rows are stored in partitions by range of the order. A row's position is its rank in
+    its partition plus the rows of all partitions before, so no task holds all rows.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType([StructField(name, IntegerType(), False), *ordered.schema.fields])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (int(pair[1]) + 1, *pair[0]))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    spark = df.sparkSession
+    work_root(spark)
+    ranged = df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy("part").count().orderBy("part").collect()
+    before = accumulate((r["count"] for r in counts), initial=0)
+    offsets = spark.createDataFrame([(r["part"], n) for r, n in zip(counts, before)], "part int, offset long")
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    # One row per partition: a bounded broadcast.
+    return ranged.join(F.broadcast(offsets), "part").select((rank + F.col("offset")).cast("int").alias(name), *df.columns)
 
 
 def retry_attempt_lookup(spark: SparkSession, root: str) -> DataFrame:

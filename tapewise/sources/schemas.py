@@ -60,6 +60,10 @@ TABLE_DDL: dict[str, str] = {
         "b_origin_site_name STRING, b_block_size DOUBLE, b_file_count INT, b_creation_date DOUBLE, "
         "b_create_by STRING, b_last_modification_date DOUBLE, b_last_modified_by STRING"
     ),
+    "file_reads": (
+        "read_id BIGINT, CRAB_Workflow STRING, CRAB_Id STRING, CRAB_Retry INT, client_site STRING, "
+        "server_site STRING, open_ms BIGINT, read_bytes BIGINT"
+    ),
     "size_snapshots": (
         "d_dataset_id BIGINT, snapshot_date DATE, d_dataset STRING, d_is_dataset_valid INT, "
         "dataset_size DOUBLE"

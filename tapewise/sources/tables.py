@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tapewise.sources.schemas import ACCESS_REPORT_DDL, named_schema, schema_of, table_schema
@@ -82,11 +83,15 @@ def read_job_reports_json(
 ) -> DataFrame:
     """Read raw job-report JSON lines (gzipped or plain) with a declared partial schema.
 
-    Reading is permissive: a line that cannot be parsed yields a NULL
-    payload, which the quarantine and filters then handle.
+    ``archive_day`` is taken from the year/month/day folders that hold the
+    files, and is NULL for files outside such folders. Reading is
+    permissive: a line that cannot be parsed yields a NULL payload, which
+    the quarantine and filters then handle.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(paths)
+    lines = spark.read.schema(schema).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true").json(paths)
+    day = F.regexp_extract("_metadata.file_path", r"/(\d{4}/\d{2}/\d{2})/[^/]+$", 1)
+    return lines.withColumn("archive_day", F.nullif(day, F.lit("")))
 
 
 def read_catalog_csv(
@@ -97,15 +102,20 @@ def read_catalog_csv(
 ) -> DataFrame:
     """Read a headerless catalog CSV export typed by its declared layout.
 
-    The text ``null`` is a NULL, and any row that does not fit the layout
-    fails the read.
+    The text ``null`` is a NULL, quotes inside quoted text are doubled, and
+    quoted text may span lines. Any row that does not fit the layout fails
+    the read, also in a column that the query does not use.
     """
     declared = schema if schema is not None else named_schema(name)
     paths = [path] if isinstance(path, str) else list(path)
-    return (
+    table = (
         spark.read.schema(declared)
         .option("header", "false")
         .option("nullValue", "null")
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(paths)
     )
+    # Always true; the reader checks only columns that are used, and this uses them all.
+    return table.where(F.hash(*table.columns) >= -(2**31))

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("job_reports", "datasets", "data_tiers", "blocks", "size_snapshots", "search_responses")
+TABLES = ("job_reports", "datasets", "data_tiers", "blocks", "size_snapshots", "search_responses", "file_reads")
 
 
 def duck(root: Path) -> duckdb.DuckDBPyConnection:

@@ -10,11 +10,9 @@ import pytest
 
 from tapewise.plans import access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs
 from tapewise.plans.inputs import Inputs
-from tapewise.sources.tables import read_job_reports_json
+from tapewise.sources.tables import read_catalog_csv, read_job_reports_json
 
 MODULES = [access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs]
-# Numbers rows of a small filtered set after a distributed sort (zipWithIndex).
-RDD_STEP = {"retry_attempt_lookup"}
 
 JOBS = [
     (m.__name__.rsplit(".", 1)[1], name, getattr(m, name))
@@ -66,8 +64,6 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m}.{n}" for m, n, _ in JOBS])
 def test_plan_is_distributed_and_jvm_side(spark, data_root, module, name, job):
-    if name in RDD_STEP:
-        pytest.skip("numbers rows through zipWithIndex after a distributed sort")
     plan = plan_text(job(spark, str(data_root / "sf0.001")))
     for word in FORBIDDEN:
         assert word not in plan, f"{name}: {word} in plan"
@@ -93,19 +89,30 @@ def test_report_scan_reads_only_needed_fields(spark, data_root):
 
 
 def test_raw_json_lines_read_permissively(spark, scratch):
-    path = scratch / "reports.json.gz"
+    folder = scratch / "2019" / "01" / "02"
+    folder.mkdir(parents=True)
     # Made-up report lines; the third is deliberately broken.
     lines = [
-        json.dumps({"record_id": "a" * 32, "archive_day": "2019/01/02",
-                    "data": {"Status": "Completed", "Type": "analysis", "JobUniverse": "5",
+        json.dumps({"data": {"Status": "Completed", "Type": "analysis", "JobUniverse": "5",
                              "DESIRED_CMSDataset": "/p/q/MINIAOD", "RecordTime": 1546387200000, "Extra": 1}}),
-        json.dumps({"record_id": "b" * 32, "archive_day": "2019/01/02", "data": {"Status": "Idle"}}),
-        '{"record_id": "c", "data": {',
+        json.dumps({"data": {"Status": "Idle"}}),
+        '{"data": {',
     ]
-    with gzip.open(path, "wt") as fh:
+    with gzip.open(folder / "reports.json.gz", "wt") as fh:
         fh.write("\n".join(lines) + "\n")
-    df = read_job_reports_json(spark, str(path))
-    got = [(r["record_id"], r["data"]["RecordTime"] if r["data"] else None) for r in df.collect()]
-    assert ("a" * 32, 1546387200000) in got
-    assert ("b" * 32, None) in got
-    assert any(rid is None for rid, _ in got)
+    rows = read_job_reports_json(spark, str(scratch)).collect()
+    assert {r["archive_day"] for r in rows} == {"2019/01/02"}
+    assert sorted((r["data"]["Status"] or "", r["data"]["RecordTime"]) if r["data"] else ("", None) for r in rows) == [
+        ("", None), ("Completed", 1546387200000), ("Idle", None)
+    ]
+
+
+def test_catalog_text_fails_on_a_bad_value_in_an_unused_column(spark, scratch):
+    path = scratch / "tiers.csv"
+    # Made-up catalog rows; the second has text where a number belongs.
+    path.write_text('1,"A ""b"", c",1.5,null\n2,RAW,soon,x\n')
+    table = read_catalog_csv(spark, str(path), "data_tiers")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        table.select("data_tier_name").collect()
+    path.write_text('1,"A ""b"", c",1.5,null\n')
+    assert [tuple(r) for r in read_catalog_csv(spark, str(path), "data_tiers").collect()] == [(1, 'A "b", c', 1.5, None)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import compare, duck
-from tapewise.plans import access_jobs, catalog_jobs, lag_jobs, retention_jobs, retry_jobs, stream_jobs
+from tapewise.plans import access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs, stream_jobs
 
 CASES = [
     ("late_job_reports", access_jobs.late_job_reports, access_jobs.LATE_JOB_REPORTS_SQL),
@@ -81,6 +81,9 @@ CASES = [
     ("latest_dataset_sizes", catalog_jobs.latest_dataset_sizes, catalog_jobs.LATEST_DATASET_SIZES_SQL),
     ("weekly_site_reads", access_jobs.weekly_site_reads, access_jobs.WEEKLY_SITE_READS_SQL),
     ("recall_by_site", retention_jobs.recall_by_site, retention_jobs.RECALL_BY_SITE_SQL),
+    ("modification_lag_histogram", lag_jobs.modification_lag_histogram, lag_jobs.MODIFICATION_LAG_HISTOGRAM_SQL),
+    ("short_lag_histogram", lag_jobs.short_lag_histogram, lag_jobs.SHORT_LAG_HISTOGRAM_SQL),
+    ("job_remote_reads", classifier_jobs.job_remote_reads, classifier_jobs.JOB_REMOTE_READS_SQL),
 ]
 
 # Each stream is checked against the batch definition it maintains.
