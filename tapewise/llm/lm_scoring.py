@@ -1,107 +1,189 @@
-"""Scoring texts by cross-entropy difference between two n-gram models.
+"""Scoring texts by cross-entropy difference between two word n-gram models.
 
 A target model is trained on texts of the wanted kind and a background model on all
-texts. Both predict a byte from the three before it, over the same vocabulary, the 256
-byte values, so no text has unknown tokens. A text's score is its mean loss per byte
-under the target model minus that under the background model: the lower, the more it
-resembles the target.
-
-Counts cover every text and live in SLOTS hashed slots for four-byte sequences and as
-many for their first three bytes, which bounds the models' size for any corpus. With
-additive smoothing the loss difference of a byte is the difference of one value from
-each table.
-
-Defined results: null and empty texts have 0 tokens and a null score. Without target
-texts all scores are 0 or close to it. Repeated rows count as often as they occur.
+texts. Both predict every word of a text, and its end, from up to two words before it.
+They share one vocabulary, all words of the corpus, so no text has unknown words. A
+text's score is its mean loss per prediction under the target model minus that under the
+background model: the lower, the more it resembles the target.
+
+A text's own counts are left out of both models while it is scored. Otherwise a target
+text would seem close to the target only because the model has learnt it by heart.
+
+Each model mixes its orders: a longer context's counts are joined by WEIGHT further
+observations, spread as the next shorter context predicts.
+
+Every window of one to three words of every text is counted, under a key of 62 hashed
+bits and its length; among ten billion different windows, about ten pairs share a key.
+Texts are dealt into blocks of about BLOCK characters. Each block sends its counts,
+a window once, to the parts of the table of all counts, and gets back how often the
+other blocks have its windows. So neither frequent windows nor large corpora gather in
+one task, and no process holds the whole table.
+
+Defined results: null, empty and blank texts have 0 tokens and a null score. Without
+target texts the target model takes all words as equally likely. Repeated rows count as
+often as they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tapewise.llm.shingles import _mixed, word_hashes
+
+BLOCK = 8_000_000
+ORDERS = 3
+WEIGHT = 1.0
+_START, _END, _STEP = np.uint64(0x632BE59BD9B4E019), np.uint64(0xD1342543DE82EF95), np.uint64(0x9E3779B97F4A7C15)
+_LENGTH = np.uint64(3)
+
+
+class Windows:
+    """The windows of some texts, each text between a start and an end mark.
+
+    ``owner`` and ``place`` are the text of every word or mark and its place there;
+    ``ends[n - 1]`` says where windows of n words end, ``keys`` has their keys, by n.
+    """
+
+    def __init__(self, texts: list[str | None]):
+        hashes, self.n_words = word_hashes([t or "" for t in texts])
+        lengths = np.where(self.n_words > 0, self.n_words + 2, 0)
+        self.owner = np.repeat(np.arange(len(texts)), lengths)
+        self.place = np.arange(len(self.owner)) - (np.cumsum(lengths) - lengths)[self.owner]
+        last = self.place == lengths[self.owner] - 1
+        words = np.where(last, _END, _START)
+        words[(self.place > 0) & ~last] = hashes
+        self.ends = [np.flatnonzero(self.place >= n) for n in range(ORDERS)]
+        window, keys = words, []
+        for n, ends in enumerate(self.ends, start=1):
+            if n > 1:
+                window = _mixed(np.roll(window, 1) * _STEP + words)
+            keys.append((window[ends] & ~_LENGTH) | np.uint64(n))
+        self.keys = np.concatenate(keys)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()
+
+
+def _block_counts(n_parts: int):
+    """Counts of a block's windows for each part of the key range, in the order of their keys."""
+
+    def count(block: pa.Table) -> pa.Table:
+        found = Windows(block["text"].to_pylist())
+        target = np.array(block["is_target"].to_pylist(), bool)[found.owner]
+        keys, every = np.unique(found.keys, return_counts=True)
+        in_target = np.concatenate([target[e] for e in found.ends])
+        wanted, times = np.unique(found.keys[in_target], return_counts=True)
+        targets = np.zeros(len(keys), np.int64)
+        targets[np.searchsorted(keys, wanted)] = times
+        # Key 0 stands for the window without words, the context of every single word.
+        predicted = found.place > 0
+        keys = np.concatenate([np.zeros(1, np.uint64), keys])
+        every = np.concatenate([[predicted.sum()], every])
+        targets = np.concatenate([[(predicted & target).sum()], targets])
+        first = np.array([part * (1 << 64) // n_parts for part in range(n_parts)], np.uint64)
+        edges = [*np.searchsorted(keys, first), len(keys)]
+        slices = [slice(a, b) for a, b in zip(edges, edges[1:], strict=False)]
+        return pa.table(
+            {
+                "block": pa.array([block["block"][0].as_py()] * n_parts, pa.int32()),
+                "part": pa.array(range(n_parts), pa.int32()),
+                "size": pa.array([s.stop - s.start for s in slices], pa.int64()),
+                "steps": pa.array([_pack(np.diff(keys[s], prepend=np.uint64(0))) for s in slices], pa.binary()),
+                "target": pa.array([_pack(targets[s]) for s in slices], pa.binary()),
+                "background": pa.array([_pack(every[s]) for s in slices], pa.binary()),
+            }
+        )
+
+    return count
+
+
+def _counts_elsewhere(part: pa.Table) -> pa.Table:
+    """For every block's windows in a part of the key range, their counts in all other blocks."""
+    sizes = part["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpack(x, n), dtype=np.uint64) for x, n in zip(part["steps"].to_pylist(), sizes, strict=True)])
+    distinct, place = np.unique(keys, return_inverse=True)
+    columns = {}
+    for name in ("target", "background"):
+        own = np.concatenate([_unpack(x, n) for x, n in zip(part[name].to_pylist(), sizes, strict=True)]).astype(np.int64)
+        others = np.bincount(place, own, len(distinct)).astype(np.int64)[place] - own
+        columns[name] = pa.array([_pack(x) for x in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())
+    n_words = int(((distinct & _LENGTH) == 1).sum())
+    return pa.table(
+        {"block": part["block"], "part": part["part"], "size": part["size"], "n_words": pa.array([n_words] * len(sizes), pa.int64()), **columns}
+    )
+
 
-from tapewise.llm.common import runs_of_rows
-
-SLOTS = 1 << 20
-SMOOTHING = 0.1
-_START = b"\0\0\0"
-
-
-def _slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the texts: the slots of its sequence and of its context; and the bytes of each text."""
-    encoded = [t.encode() for t in texts]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    data = np.frombuffer(b"".join([_START + e for e in encoded]), np.uint8).astype(np.uint64)
-    context = (data[:-3] << np.uint64(16)) | (data[1:-2] << np.uint64(8)) | data[2:-1]
-    sequence = (context << np.uint64(8)) | data[3:]
-    ends = np.cumsum(lengths + 3)
-    kept = np.ones(len(sequence), bool)
-    # Sequences that end in the filling before the next text are none of a text's.
-    for gap in range(3):
-        kept[ends[:-1] - 3 + gap] = False
-
-    def slot(code: np.ndarray) -> np.ndarray:
-        return ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-
-    return slot(sequence[kept]), slot(context[kept]), lengths
-
-
-def count_sequences(docs: DataFrame, is_target: Column, text: str = "text") -> DataFrame:
-    """How often each slot occurs in target texts and in all: kind (sequence or context), slot, target, background."""
-
-    def partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, 2, SLOTS), np.int64)
-        for batch in batches:
-            for part in runs_of_rows(batch):
-                for target, rows in part.groupby("is_target"):
-                    for kind, slots in enumerate(_slots(rows["text"].tolist())[:2]):
-                        counts = np.bincount(slots, minlength=SLOTS)
-                        totals[kind, 1] += counts
-                        if target:
-                            totals[kind, 0] += counts
-        for kind in range(2):
-            used = np.flatnonzero(totals[kind, 1])
-            yield pd.DataFrame({"kind": kind, "slot": used, "target": totals[kind, 0, used], "background": totals[kind, 1, used]})
-
-    return (
-        docs.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("is_target"))
-        .where("text <> ''")
-        .mapInPandas(partial_counts, "kind int, slot int, target long, background long")
-        .groupBy("kind", "slot")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+def _mean_differences(found: Windows, is_target: np.ndarray, elsewhere: pa.Table) -> np.ndarray:
+    """The score of every text of a block; texts without words have none."""
+    rows = sorted(elsewhere.to_pylist(), key=lambda row: row["part"])
+    # The start mark is a window of one word, but never predicted.
+    vocabulary = max(1, sum(row["n_words"] for row in rows) - 1)
+    target, n_texts = is_target[found.owner], len(is_target)
+    distinct, window = np.unique(found.keys, return_inverse=True)
+    windows = np.split(window, np.cumsum([len(e) for e in found.ends])[:-1])
+    own = []
+    for ends, window in zip(found.ends, windows, strict=True):
+        _, pair, times = np.unique(window * n_texts + found.owner[ends], return_inverse=True, return_counts=True)
+        own.append(times[pair])
+    losses = []
+    for name, taught in (("target", target), ("background", np.ones(len(target), bool))):
+        counts = np.concatenate([_unpack(row[name], row["size"]) for row in rows]).astype(np.int64)
+        for ends, window in zip(found.ends, windows, strict=True):
+            counts[1:] += np.bincount(window[taught[ends]], minlength=len(distinct))
+        # The text's own predictions are left out, as its own windows are below.
+        n_predicted = np.bincount(found.owner, (found.place > 0) & taught, n_texts)
+        context = (counts[0] + n_predicted.sum() - n_predicted)[found.owner]
+        likely = np.full(len(target), 1 / vocabulary)
+        for ends, window, times in zip(found.ends, windows, own, strict=True):
+            others = np.zeros(len(target))
+            others[ends] = counts[1:][window] - times * taught[ends]
+            likely[ends] = (others[ends] + WEIGHT * likely[ends]) / (context[ends] + WEIGHT)
+            context = np.roll(others, 1)
+        losses.append(-np.log(likely))
+    difference = np.where(found.place > 0, losses[0] - losses[1], 0)
+    return np.bincount(found.owner, difference, n_texts) / (found.n_words + 1)
+
+
+def score_texts(docs: DataFrame, is_target: Column, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with ``n_tokens``, the number of words, and ``score`` instead of the text.
+
+    Rows are dealt by all their columns. Where many rows are equal, a column that
+    numbers them keeps them from meeting in one block.
+    """
+    kept = [c for c in docs.columns if c != text]
+    characters = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    n_blocks = 1 + characters // BLOCK
+    dealt = docs.select(
+        F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks)).cast("int").alias("block"),
+        F.struct(*kept).alias("kept"),
+        F.col(text).alias("text"),
+        F.coalesce(is_target, F.lit(False)).alias("is_target"),
+    )
+    counts = dealt.groupBy("block").applyInArrow(
+        _block_counts(n_blocks), "block int, part int, size long, steps binary, target binary, background binary"
+    )
+    elsewhere = counts.groupBy("part").applyInArrow(
+        _counts_elsewhere, "block int, part int, size long, n_words long, target binary, background binary"
     )
 
+    def score(block: pa.Table, others: pa.Table) -> pa.Table:
+        found = Windows(block["text"].to_pylist())
+        scores = _mean_differences(found, np.array(block["is_target"].to_pylist(), bool), others)
+        return pa.table(
+            {"kept": block["kept"], "n_tokens": pa.array(found.n_words, pa.int64()), "score": pa.array(scores, mask=found.n_words == 0)}
+        )
 
-def loss_differences(counts: DataFrame) -> np.ndarray:
-    """The two tables of SLOTS values; a byte's loss difference is its context's value minus its sequence's."""
-    found = counts.toPandas()
-    tables = np.zeros((2, 2, SLOTS))
-    tables[found["kind"], 0, found["slot"]] = found["target"]
-    tables[found["kind"], 1, found["slot"]] = found["background"]
-    smoothed = np.log(tables + np.array([SMOOTHING, 256 * SMOOTHING])[:, None, None])
-    return (smoothed[:, 0] - smoothed[:, 1]).astype(np.float32)
-
-
-def score_text(spark: SparkSession, text: Column, differences: np.ndarray) -> Column:
-    """Struct of ``n_tokens`` and ``score``."""
-    shared = spark.sparkContext.broadcast(differences)
-
-    @F.pandas_udf("n_tokens long, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        of_sequence, of_context = shared.value
-        sizes, sums = [], []
-        for part in runs_of_rows(pd.DataFrame({"text": texts.fillna("")})):
-            sequences, contexts, lengths = _slots(part["text"].tolist())
-            steps = (of_context[contexts] - of_sequence[sequences]).astype(np.float64)
-            sums.append(np.bincount(np.repeat(np.arange(len(part)), lengths), steps, minlength=len(part)))
-            sizes.append(lengths)
-        n_tokens = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-        total = np.concatenate(sums) if sums else np.zeros(0)
-        mean = pd.Series(total / np.maximum(n_tokens, 1)).where(n_tokens > 0, None)
-        return pd.DataFrame({"n_tokens": n_tokens, "score": mean})
-
-    return score(text)
+    result = T.StructType([dealt.schema["kept"], T.StructField("n_tokens", T.LongType()), T.StructField("score", T.DoubleType())])
+    return dealt.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(score, result).select("kept.*", "n_tokens", "score")
