@@ -3,10 +3,10 @@
 Three kinds are certain: assignments to secret-sounding names (``assign``), access key
 identifiers (``access``) and long hexadecimal keys (``hex``). Weak parts are account
 identifiers, values of vaguer names and endpoints. They are joined as intervals: within
-one text, a secret and an identifier or endpoint at most SCOPE characters apart link up,
-and only weak parts with such a link are reported. The join runs on the text's digest
-and a block of SCOPE characters, so a long text spreads over many keys, and copies of a
-text are joined once.
+one text, a secret and an identifier or endpoint link up if at most SCOPE characters lie between
+the end of one and the start of the other, however long they are, and only weak parts
+with such a link are reported. The join runs on the text's digest and a block of SCOPE
+characters, so a long text spreads over many keys, and copies of a text are joined once.
 
 Everything is column expressions and joins. Spans count characters (code points), the
 end exclusive.
@@ -98,18 +98,24 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak parts that have a complement in the same text at most ``scope`` characters away.
 
     A secret of any kind complements identifiers and endpoints, and the other way round.
+    The end of the earlier part and the start of the later one lie in the same block of
+    ``scope`` characters or in neighbouring ones.
     """
-    block = F.floor(F.col("start") / scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     span = F.struct("start", "kind_order", "kind", "end")
+
+    def keys(secret_first: list[Column], secret_last: list[Column]) -> Column:
+        places = [(True, b) for b in secret_first] + [(False, b) for b in secret_last]
+        return F.inline(F.array(*[F.struct(F.lit(x).alias("secret_first"), b.alias("block")) for x, b in places]))
+
     secrets = parts.where(F.col("kind").isin("assign", "hex", "secret")).select(
-        "text_digest", F.explode(F.array(block - 1, block, block + 1)).alias("block"), span.alias("secret")
+        "text_digest", keys([last, last + 1], [first - 1, first]), span.alias("secret")
     )
     others = parts.where(F.col("kind").isin("access", "identifier", "endpoint")).select(
-        "text_digest", block.alias("block"), span.alias("other")
+        "text_digest", keys([first], [last]), span.alias("other")
     )
-    near = F.abs(F.col("secret.start") - F.col("other.start")) <= scope
-    apart = (F.col("secret.end") <= F.col("other.start")) | (F.col("other.end") <= F.col("secret.start"))
-    pairs = secrets.join(others, ["text_digest", "block"]).where(near & apart)
+    gap = F.when(F.col("secret_first"), F.col("other.start") - F.col("secret.end")).otherwise(F.col("secret.start") - F.col("other.end"))
+    pairs = secrets.join(others, ["text_digest", "secret_first", "block"]).where(gap.between(0, scope))
     return (
         pairs.select("text_digest", F.explode(F.array("secret", "other")).alias("span"))
         .where(F.col("span.kind").isin(*WEAK))
