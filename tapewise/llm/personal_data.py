@@ -43,18 +43,32 @@ LOOK_ALIKES |= {"﹫": "@", "。": ".", "․": ".", "‐": "-", "‑": "-", "–
 LOOK_ALIKES |= dict.fromkeys("­​‌‍⁠﻿", "")  # invisible
 DIGIT_WORDS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
+#: Words that stand before "at" in prose, as in "look at example.com", and hardly ever name a mailbox.
+PROSE_BEFORE_AT = """
+    look looks looked looking glance glanced stare stared point points pointed pointing aim aimed laugh laughed
+    be been being am is are was were stay stayed stop stopped meet met arrive arrives arrived live lives lived
+    work works worked working find found see seen visit read available located hosted published posted
+    start starts started run runs running listening fail fails failed error exception
+    i me you he him she her it we us they them this that these those one here there now then
+    and or but not only just even more up out in on down over back online
+""".split()
+
 _DIGIT = "|".join(DIGIT_WORDS)
+_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+# After a written dot a capital starts a sentence, as in "at noon.Then", unless all are capitals.
+_LAST_PART = rf"(?:{_DOT}[a-z]{{2,}}|\.(?-i:[a-z]{{2,}}|[A-Z]{{2,}}))\b"
 _DISGUISE = re.compile(
     rf"(?P<alike>(?-i:[{''.join(map(re.escape, LOOK_ALIKES))}]))"
     r"|(?P<at>\s*(?:\[\s*(?:at|@)\s*\]|\(\s*(?:at|@)\s*\)|\{\s*(?:at|@)\s*\}|<\s*(?:at|@)\s*>)\s*"
-    r"|\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+[a-z]{2,4}\b))"
+    rf"|\s+at\s+(?!\S*@)(?=[\w-]+(?:(?:{_DOT}|\.)[\w-]+)*{_LAST_PART}))"
     r"|(?P<dot>\s*(?:\[\s*(?:dot|\.)\s*\]|\(\s*(?:dot|\.)\s*\)|\{\s*(?:dot|\.)\s*\}|<\s*(?:dot|\.)\s*>)\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?=(?:(?:{_DIGIT})\b|[0-9])))"
+    rf"|(?P<prose>(?<![\w.%+-])(?:{'|'.join(PROSE_BEFORE_AT)})\s+at\s)"
     rf"|(?P<digits>\b(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT}))*\b)",
     re.IGNORECASE,
 )
 # Signs of a disguise that are quick to look for; the first is for texts in lower case.
-_SPELLED = re.compile(rf"(?:{_DIGIT})[\s-]+(?:{_DIGIT}|dot)\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s")
+_SPELLED = re.compile(rf"(?:{_DIGIT})[\s-]+(?:{_DIGIT}|dot)\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\sat\s+[\w-]+\.[\w-]")
 _ALIKE = re.compile(f"[{''.join(map(re.escape, LOOK_ALIKES))}]")
 _DIGIT_WORD = re.compile(_DIGIT, re.IGNORECASE)
 
@@ -107,6 +121,8 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
         length += len(piece)
 
     for m in _DISGUISE.finditer(text):
+        if m["prose"]:
+            continue
         add(text[taken : m.start()], taken, 1)
         taken = m.end()
         if m["digits"]:
