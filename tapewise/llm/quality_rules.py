@@ -64,6 +64,10 @@ class RuleModel:
     on_good: tuple[tuple[float, float, float], ...] = ((0.80, 0.15, 0.05),) * len(RULES)
     on_bad: tuple[tuple[float, float, float], ...] = ((0.50, 0.20, 0.30),) * len(RULES)
 
+    def estimates(self) -> list[float]:
+        """The share and all rates in one list."""
+        return [self.prior, *(rate for rates in self.on_good + self.on_bad for rate in rates)]
+
 
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts that the rules and the base checks look at.
@@ -134,11 +138,12 @@ def good_probability(model: RuleModel) -> Column:
     return 1 / (1 + F.exp(-evidence))
 
 
-def fit_rules(voted: DataFrame, rounds: int = 50, tolerance: float = 1e-3) -> RuleModel:
+def fit_rules(voted: DataFrame, rounds: int = 500, tolerance: float = 1e-4) -> RuleModel:
     """Estimate the model from the votes of all texts by expectation-maximisation.
 
-    Each round is one aggregation over the counts of vote patterns. One text is added to
-    every rate, so that none is 0.
+    It ends once neither the share of good texts nor any rate moves by ``tolerance``. Each
+    round is one aggregation over the counts of vote patterns. One text is added to every
+    rate, so that none is 0.
     """
     counts = stored(voted.groupBy("votes").count().coalesce(1))
     model = RuleModel()
@@ -158,9 +163,8 @@ def fit_rules(voted: DataFrame, rounds: int = 50, tolerance: float = 1e-3) -> Ru
             return tuple(tuple((found[f"{kind}{i}_{v}"] + 1) / (total + 3) for v in VOTES) for i in range(len(RULES)))
 
         prior = (found["good"] + 1) / (found["all"] + 2)
-        change = abs(prior - model.prior)
-        model = RuleModel(prior, rates("good", found["good"]), rates("bad", found["all"] - found["good"]))
-        if change < tolerance:
+        last, model = model, RuleModel(prior, rates("good", found["good"]), rates("bad", found["all"] - found["good"]))
+        if max(abs(a - b) for a, b in zip(model.estimates(), last.estimates(), strict=True)) < tolerance:
             break
     return model
 
