@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, jaccard_join, language_id, lm_scoring, personal_data, quality_rules, secret_scan, source_mixing, topk_search, toxicity
+from tapewise.llm import (
+    bpe,
+    centroid_clusters,
+    collocations,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    source_mixing,
+    subword_classifier,
+    topk_search,
+    toxicity,
+)
 from tapewise.llm.common import span_list, stored
 
 
@@ -20,11 +34,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(key: Column) -> Column:
+    """True for the quarter of all rows that classifiers do not learn from."""
+    return F.coalesce(F.crc32(key.cast("string")) % 4 == 2, F.lit(False))
+
+
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from three quarters of them."""
-    docs = _documents(spark, root).withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    )
+    docs = _documents(spark, root).withColumn("held_out", _held_out(F.col("doc_id")))
     prototypes = language_id.learn_prototypes(docs.where(~F.col("held_out")))
     predicted = docs.select("doc_id", "held_out", language_id.predict_language(spark, F.col("text"), prototypes).alias("found"))
     return predicted.select("doc_id", "held_out", "found.lang_pred", "found.score")
@@ -129,3 +146,26 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256"),
         span_list(F.concat("base_spans", "linked_spans")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, root))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of 64 components, as whole 64ths, after three rounds."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    table = spark.read.parquet(f"{root}/embeddings.parquet").where(sound & (F.size("embedding") == 64))
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    return centroid_clusters.cluster_vectors(table.select("vec_id", scaled.alias("vector")), drawn, k=16, rounds=3)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is of good quality, learnt from labels of three quarters of them."""
+    docs = _documents(spark, root).select("doc_id", "text", _held_out(F.col("doc_id")).alias("held_out"))
+    labels = _labels(spark, root).select("doc_id", "quality")
+    model = subword_classifier.fit_classifier(docs.where(~F.col("held_out")).join(labels, "doc_id"), "quality")
+    score = subword_classifier.class_probability(spark, F.col("text"), model, wanted=1)
+    return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
