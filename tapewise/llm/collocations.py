@@ -25,10 +25,12 @@ other than the text and the language are ignored.
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,22 +95,25 @@ def _at_cells(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[keys >> np.uint64(65 - len(table).bit_length())]
 
 
-def _by_language(count: Callable[[Phrases, str], Iterator[pd.DataFrame]]):
-    """A function over batches of (lang, text) that applies ``count`` to each language's texts."""
+def _scan(texts: DataFrame, table: np.ndarray, count: Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]], schema) -> tuple[DataFrame, Broadcast]:
+    """What ``count`` makes of each language's texts and the table, from (lang, text); and the table as sent to the tasks."""
+    # Most cells are alike, so packed it is small.
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             for run in runs_of_rows(batch, 4_000_000):
                 for lang, rows in run.groupby("lang"):
-                    yield from count(Phrases(rows["text"].tolist(), lang), lang)
+                    yield from count(Phrases(rows["text"].tolist(), lang), lang, table)
 
-    return scan
+    return texts.select("lang", "text").mapInPandas(scan, schema), shared
 
 
-def _count_joined(reached: np.ndarray, step: int) -> Callable[[Phrases, str], Iterator[pd.DataFrame]]:
-    """Counts of the phrases that take part in a scan, ``reached`` saying when their parts became frequent."""
+def _count_joined(step: int) -> Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]]:
+    """Counts of the phrases that take part in a scan, the table saying when their parts became frequent."""
 
-    def count(found: Phrases, lang: str) -> Iterator[pd.DataFrame]:
+    def count(found: Phrases, lang: str, reached: np.ndarray) -> Iterator[pd.DataFrame]:
         joined = np.zeros(len(found.codes), np.int64)
         for _, ends, keys in found.by_length():
             taking_part = np.flatnonzero(ends & (joined <= step) & (step < joined + SHARDS))
@@ -123,10 +128,10 @@ def _count_joined(reached: np.ndarray, step: int) -> Callable[[Phrases, str], It
 
 
 def _marked(keys: DataFrame) -> np.ndarray:
-    """For every cell, whether one of the keys has it."""
+    """For every cell, 1 if one of the keys has it, else 0."""
     cell = F.shiftrightunsigned("key", 64 - CELL_BITS) + 1
     maps = keys.groupBy(F.bitmap_bucket_number(cell).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    marked = np.zeros(1 << CELL_BITS, bool)
+    marked = np.zeros(1 << CELL_BITS, np.uint8)
     for row in maps.collect():
         first = (row["place"] - 1) * _BITMAP
         marked[first : first + _BITMAP] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
@@ -139,14 +144,12 @@ def frequent_keys(spark: SparkSession, shards: DataFrame, least: int) -> DataFra
     counts = spark.createDataFrame([], "key long, since long, n long")
     last_news = -1
     for step in itertools.count():
-        shared = spark.sparkContext.broadcast(reached)
-        scan = _by_language(lambda found, lang, shared=shared, step=step: _count_joined(shared.value, step)(found, lang))
-        found = shards.where(F.col("shard") == step % SHARDS).select("lang", "text").mapInPandas(scan, counts.schema)
+        found, shared = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step), counts.schema)
         counts = counts.union(found).groupBy("key").agg(F.min("since").alias("since"), F.sum("n").alias("n"))
         counts = stored(counts.select("key", "since", "n").where((F.col("n") >= least) | (F.col("since") + SHARDS > step + 1)))
-        shared.unpersist()
+        shared.destroy()
         extendable = counts.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1))
-        news = _marked(extendable) & (reached == _NOT_YET)
+        news = (_marked(extendable) > 0) & (reached == _NOT_YET)
         if news.any():
             reached[news] = step
             last_news = step
@@ -166,15 +169,14 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", text:
     )
     dealt.where("text <> ''").write.partitionBy("shard").parquet(path)
     shards = spark.read.schema("lang string, text string, shard long").parquet(path)
-    wanted = spark.sparkContext.broadcast(_marked(frequent_keys(spark, shards, least)))
 
-    def spell(found: Phrases, lang: str) -> Iterator[pd.DataFrame]:
+    def spell(found: Phrases, lang: str, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "n_words": 0, "phrase": "", "n": [found.inside.sum()]})
         for length, ends, keys in found.by_length():
-            phrases, times = found.spell(np.flatnonzero(ends & _at_cells(wanted.value, keys)), length)
+            phrases, times = found.spell(np.flatnonzero(ends & (_at_cells(wanted, keys) > 0)), length)
             yield pd.DataFrame({"lang": lang, "n_words": length, "phrase": phrases, "n": times})
 
-    counted = shards.select("lang", "text").mapInPandas(_by_language(spell), "lang string, n_words int, phrase string, n long")
+    counted, _ = _scan(shards, _marked(frequent_keys(spark, shards, least)), spell, "lang string, n_words int, phrase string, n long")
     return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
 
 
