@@ -42,6 +42,11 @@ GRACE_MODES = {
 DEFAULT_POLICIES = (1, 3, 6, 12)
 DEFAULT_GRACE = 7
 
+POLICY_KEYS = ["tier_label", "policy", "grace_weeks", "grace_mode"]
+
+#: What an event changes: accessed bytes, created bytes, recalled bytes, freed bytes.
+DELTAS = ["d_acc", "d_cre", "rec", "fre"]
+
 TIMELINE_COLUMNS = [
     "tier_label",
     "policy",
@@ -108,6 +113,11 @@ def no_grace_grid(frames: DataFrame, policies: Sequence[int] = DEFAULT_POLICIES)
     return policy_grid(frames, policies, grace=0, modes=("d",))
 
 
+def sum_events(events: DataFrame) -> DataFrame:
+    """Byte deltas summed per slice, policy and week."""
+    return events.groupBy(*POLICY_KEYS, "week").agg(*[F.sum(c).alias(c) for c in DELTAS])
+
+
 class RetentionModel:
     """The retention model over one set of inputs, for every row of a policy grid.
 
@@ -199,9 +209,17 @@ class RetentionModel:
             F.coalesce(F.col("dataset_size"), F.lit(0)).cast("long").alias("s"),
         )
 
-    def read_rows(self) -> DataFrame:
-        """One row per (slice, dataset, read week, grid row) with its neighbours and creation."""
-        rows = self.dataset_weeks().join(self.grid, "tier_label", "inner")
+    def histories(self) -> DataFrame:
+        """Read weeks with equal neighbours and creation week as one row, their bytes summed.
+
+        Sums over datasets need no more, and the number of these rows depends on the weeks
+        of the history, not on how many datasets share them.
+        """
+        return self.dataset_weeks().groupBy("tier_label", "frame_start", "n_weeks", "w", "prv", "nxt", "c").agg(F.sum("s").alias("s"))
+
+    def read_rows(self, weeks: DataFrame | None = None) -> DataFrame:
+        """Every row of ``weeks`` for each policy; by default one per slice, dataset and read week."""
+        rows = (self.dataset_weeks() if weeks is None else weeks).join(self.grid, "tier_label", "inner")
         rows = rows.withColumn("M", F.greatest(F.col("policy"), F.col("grace_weeks")))
         # Reads before week M - P and creations before week M - D have no effect.
         rows = rows.where(F.col("w") >= F.col("M") - F.col("policy"))
@@ -209,15 +227,16 @@ class RetentionModel:
             "c", F.when(F.col("c") >= F.col("M") - F.col("grace_weeks"), F.col("c"))
         )
 
-    def created_rows(self) -> DataFrame | None:
-        """One row per (slice, dataset created in the frame, grid row)."""
+    def created_rows(self, summed: bool = False) -> DataFrame | None:
+        """One row per (slice, dataset created in the frame, grid row), or per creation week if ``summed``."""
         created = self._creation_index()
         if created is None:
             return None
+        sized = created.join(self.sizes, "d_dataset_id", "left").withColumn("s", F.coalesce("dataset_size", F.lit(0)).cast("long"))
+        if summed:
+            sized = sized.groupBy("tier_label", "c").agg(F.sum("s").alias("s"))
         rows = (
-            created.join(self.frames, "tier_label", "inner")
-            .join(self.sizes, "d_dataset_id", "left")
-            .withColumn("s", F.coalesce(F.col("dataset_size"), F.lit(0)).cast("long"))
+            sized.join(self.frames, "tier_label", "inner")
             .join(self.grid, "tier_label", "inner")
             .withColumn("M", F.greatest(F.col("policy"), F.col("grace_weeks")))
         )
@@ -282,8 +301,8 @@ class RetentionModel:
             ev(r["covers_grace_end"], c + D, zero, zero, zero, -s),
         )
         keys = ["tier_label", "policy", "grace_weeks", "grace_mode"]
-        out = self.read_rows().select(*keys, F.explode(F.filter(read_events, lambda x: x.isNotNull())).alias("e"))
-        created = self.created_rows()
+        out = self.read_rows(self.histories()).select(*keys, F.explode(F.filter(read_events, lambda x: x.isNotNull())).alias("e"))
+        created = self.created_rows(summed=True)
         if created is not None:
             grace_end = c + D
             created_events = F.array(
@@ -298,13 +317,11 @@ class RetentionModel:
 
     def timeline(self) -> DataFrame:
         """Weekly accessed and created working sets, recalled and freed bytes, every frame week."""
-        keys = ["tier_label", "policy", "grace_weeks", "grace_mode"]
-        sums = self.events().groupBy(*keys, "week").agg(
-            F.sum("d_acc").alias("d_acc"),
-            F.sum("d_cre").alias("d_cre"),
-            F.sum("rec").alias("rec"),
-            F.sum("fre").alias("fre"),
-        )
+        return self.timeline_of(sum_events(self.events()))
+
+    def timeline_of(self, sums: DataFrame) -> DataFrame:
+        """The timeline from the summed deltas of each week; those outside the frame have no effect."""
+        keys = POLICY_KEYS
         weeks = (
             self.frames.select(
                 "tier_label",

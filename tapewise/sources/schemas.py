@@ -29,6 +29,12 @@ ACCESS_REPORT_DDL = (
     "JobUniverse STRING, DESIRED_CMSDataset STRING, RecordTime BIGINT>"
 )
 
+# The access fields plus the workflow that the job belongs to.
+WORKFLOW_REPORT_DDL = (
+    "record_id STRING, data STRUCT<Status: STRING, Type: STRING, JobUniverse: STRING, "
+    "DESIRED_CMSDataset: STRING, RecordTime: BIGINT, CRAB_Workflow: STRING>"
+)
+
 # The access fields plus the computing site that ran the job.
 SITE_REPORT_DDL = (
     "record_id STRING, archive_day STRING, data STRUCT<Status STRING, Type STRING, "

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import compare, duck
-from tapewise.plans import access_jobs, catalog_jobs, classifier_jobs, lag_jobs, retention_jobs, retry_jobs, stream_jobs
+from tapewise.plans import access_jobs, catalog_jobs, classifier_jobs, disk_jobs, lag_jobs, retention_jobs, retry_jobs, stream_jobs
 
 CASES = [
     ("late_job_reports", access_jobs.late_job_reports, access_jobs.LATE_JOB_REPORTS_SQL),
@@ -83,6 +83,10 @@ CASES = [
     ("recall_by_site", retention_jobs.recall_by_site, retention_jobs.RECALL_BY_SITE_SQL),
     ("modification_lag_histogram", lag_jobs.modification_lag_histogram, lag_jobs.MODIFICATION_LAG_HISTOGRAM_SQL),
     ("short_lag_histogram", lag_jobs.short_lag_histogram, lag_jobs.SHORT_LAG_HISTOGRAM_SQL),
+    ("finite_disk_sweep", disk_jobs.finite_disk_sweep, disk_jobs.FINITE_DISK_SWEEP_SQL),
+    ("reread_survival", disk_jobs.reread_survival, disk_jobs.REREAD_SURVIVAL_SQL),
+    ("sizes_when_read", disk_jobs.sizes_when_read, disk_jobs.SIZES_WHEN_READ_SQL),
+    ("read_campaigns", disk_jobs.read_campaigns, disk_jobs.READ_CAMPAIGNS_SQL),
     ("job_remote_reads", classifier_jobs.job_remote_reads, classifier_jobs.JOB_REMOTE_READS_SQL),
 ]
 
