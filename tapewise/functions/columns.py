@@ -65,7 +65,7 @@ def week_of_day(day_ts: Column | str) -> Column:
 def reads_as_number(text: Column | str) -> Column:
     """The text read as a double after trimming spaces, NULL when it is not a plain decimal number."""
     # The cast alone would also take type suffixes (5d) and the names of special values.
-    number = F.regexp_extract(F.trim(_col(text)), r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$", 0)
+    number = F.regexp_extract(F.trim(_col(text)), r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z", 0)
     return number.try_cast("double")
 
 

@@ -167,8 +167,8 @@ def backfill_months(
 
     Only the partitions of the months being processed are replaced, so a
     rerun of one month leaves the others untouched, and a run that stopped
-    midway is completed by running it again: a partition is either the
-    previous commit or the new one, never a mixture.
+    midway is completed by running it again. A processed month without
+    reads any more loses its partition.
     """
     months = None if months is None else list(months)
     df = monthly_daily_sets(t.reports, t.datasets, t.tiers, months)

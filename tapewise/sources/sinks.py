@@ -75,6 +75,14 @@ def write_table(df: DataFrame, path: str, replace: bool = False) -> str:
     return path
 
 
+def _partitions(spark: SparkSession, path: str, depth: int) -> set[str]:
+    """The partition folders below ``path``, such as ``year=2019/month=3``."""
+    fs, _, jvm = _fs(spark, path)
+    pattern = jvm.org.apache.hadoop.fs.Path(path + "/*=*" * depth)
+    found = fs.globStatus(pattern) or []
+    return {"/".join(str(s.getPath()).split("/")[-depth:]) for s in found}
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -84,20 +92,26 @@ def write_partitioned(
 ) -> str:
     """Write Parquet partitioned by ``partition_cols``.
 
-    With ``replace_partitions`` the partitions in ``df`` are replaced (dynamic partition
-    overwrite), and so are those in ``requested`` that have no rows any more; all others
-    stay. The commit is atomic per job, so a run stopped midway leaves the earlier
-    partitions as they were and a rerun completes the set.
+    With ``replace_partitions`` the new partitions take the place of old ones, and those in
+    ``requested`` (all, if None) that have no rows any more go; others stay. The rows are
+    written beside the table first, so a run stopped before that is done leaves the table as
+    it was. One stopped while partitions change places is completed by a rerun.
     """
     spark = df.sparkSession
     exists = _claim(spark, path, replace_partitions)
-    df.write.partitionBy(*partition_cols).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    if exists and requested is not None:
-        filled = {tuple(map(str, r)) for r in df.select(*partition_cols).distinct().collect()}
-        for values in {tuple(map(str, r)) for r in requested} - filled:
-            part = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values, strict=True))
-            if path_exists(spark, f"{path}/{part}"):
-                _move(spark, f"{path}/{part}", f"{_beside(path, 'replaced-' + uuid.uuid4().hex[:12])}/{part}")
+    version, depth = uuid.uuid4().hex[:12], len(partition_cols)
+    written = _beside(path, f"new-{version}")
+    df.write.partitionBy(*partition_cols).mode("errorifexists").parquet(written)
+    if not exists:
+        _move(spark, written, path)
+        return path
+    new, old = _partitions(spark, written, depth), _partitions(spark, path, depth)
+    if requested is not None:
+        old &= new | {"/".join(f"{c}={v}" for c, v in zip(partition_cols, values, strict=True)) for values in requested}
+    for part in sorted(old):
+        _move(spark, f"{path}/{part}", f"{_beside(path, f'replaced-{version}')}/{part}")
+    for part in sorted(new):
+        _move(spark, f"{written}/{part}", f"{path}/{part}")
     return path
 
 

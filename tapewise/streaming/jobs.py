@@ -15,14 +15,17 @@ batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tapewise.functions.columns import failure_flag
+from tapewise.functions.columns import SECONDS_PER_WEEK, failure_flag
 from tapewise.operators import access
 from tapewise.operators.access import CLASS
 from tapewise.sources.schemas import ACCESS_REPORT_DDL, JOB_REPORT_DDL
@@ -78,31 +81,89 @@ def latest_updates(spark: SparkSession, updates: str, keys: list[str], cols: lis
 # -- daily access sets ----------------------------------------------------------
 
 
-def start_daily_access_stream(reports: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
-    """Start collecting which dataset names are read on which day; returns the running query.
+def start_daily_access_stream(
+    reports: DataFrame, folders: StreamFolders, datasets: DataFrame, tiers: DataFrame, available_now: bool = True
+) -> StreamingQuery:
+    """Start maintaining the datasets read on each day; returns the running query.
 
-    The state holds one small key for each name and day. Repeated and late reports
+    The state holds one small key for each dataset name and day. Repeated and late reports
     therefore change nothing or add one row, and a name that is read very often never
-    meets the catalog more than once a day.
+    meets the catalog more than once a day. Each batch stores its new names, then the rows
+    of the days they belong to.
     """
     reads = access.qualifying_reports(reports).select("dataset_name", "day_ts").dropDuplicates()
+    names, days = f"{folders.updates}/names", f"{folders.updates}/days"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"{names}/{UPDATE_BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        spark = batch.sparkSession
+        touched = spark.read.schema(batch.schema).parquet(own).select("day_ts").distinct()
+        known = spark.read.schema(batch.schema).parquet(names).join(touched, "day_ts", "left_semi")
+        found = known.join(access.catalog_with_class(datasets, tiers), F.col("dataset_name") == F.col("d_dataset"))
+        sets = access.daily_access_sets(found.withColumn("week_ts", access.week_of_day(F.col("day_ts"))))
+        sets.write.mode("overwrite").parquet(f"{days}/{UPDATE_BATCH}={batch_id}")
+
+    writer = reads.writeStream.outputMode("append").option("checkpointLocation", folders.checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_daily_access(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The daily access sets so far."""
+    sets = latest_updates(spark, f"{folders.updates}/days", ["day_ts", CLASS], ["week_ts", "datasets_set"])
+    return sets.select("day_ts", "week_ts", CLASS, "datasets_set")
+
+
+# -- idle datasets ------------------------------------------------------------------
+
+
+def _next_reads(name: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The weeks of one dataset name whose next week read is new or has changed."""
+    before = list(state.get[0]) if state.exists else []
+    new = sorted({int(w) for batch in batches for w in batch["week_ts"]} - set(before))
+    if new:
+        weeks = sorted([*before, *new])
+        state.update((weeks,))
+        following = dict(zip(weeks, [*weeks[1:], None], strict=True))
+        touched = set(new) | {weeks[i - 1] for i in (bisect_left(weeks, w) for w in new) if i}
+        rows = [(name[0], w, following[w]) for w in sorted(touched)]
+        yield pd.DataFrame(rows, columns=["dataset_name", "week_ts", "next_week_ts"]).astype({"next_week_ts": "Int64"})
+
+
+def start_idle_stream(reports: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
+    """Start following which weeks each dataset name is read in; returns the running query.
+
+    The state holds the weeks of each name. A batch updates the weeks it adds and those
+    before them, whose next read they now are. Late reports thereby correct what earlier
+    ones had suggested, and repeated ones change nothing.
+    """
+    reads = access.qualifying_reports(reports).select("dataset_name", access.week_of_day(F.col("day_ts")).alias("week_ts"))
+    following = reads.dropDuplicates().groupBy("dataset_name").applyInPandasWithState(
+        _next_reads, "dataset_name string, week_ts long, next_week_ts long", "weeks array<long>", "update", GroupStateTimeout.NoTimeout
+    )
     writer = (
-        reads.writeStream.outputMode("append")
+        following.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(_write_updates(folders.updates, ["dataset_name", "day_ts"], lambda batch: batch))
+        .foreachBatch(_write_updates(folders.updates, ["dataset_name", "week_ts"], lambda batch: batch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_daily_access(spark: SparkSession, folders: StreamFolders, datasets: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The daily access sets so far: the names read each day, joined to the catalog."""
-    reads = spark.read.parquet(folders.updates).select("dataset_name", "day_ts")
-    found = reads.join(access.catalog_with_class(datasets, tiers), F.col("dataset_name") == F.col("d_dataset"))
+def current_idle_expiries(
+    spark: SparkSession, folders: StreamFolders, datasets: DataFrame, tiers: DataFrame, policies: Sequence[int]
+) -> DataFrame:
+    """Datasets that were idle for as many weeks as a policy allows, up to the latest week with a read of any dataset."""
+    reads = latest_updates(spark, folders.updates, ["dataset_name", "week_ts"], ["next_week_ts"])
+    reads = reads.join(access.catalog_with_class(datasets, tiers), F.col("dataset_name") == F.col("d_dataset"))
+    latest = reads.agg(F.max("week_ts")).first()[0]
+    expiry = F.col("week_ts") + F.col("policy") * F.lit(SECONDS_PER_WEEK)
     return (
-        found.groupBy("day_ts", access.week_of_day(F.col("day_ts")).alias("week_ts"), F.col(CLASS).cast("int").alias(CLASS))
-        .agg(F.sort_array(F.collect_set("d_dataset_id")).alias("datasets_set"))
-        .select("day_ts", "week_ts", CLASS, "datasets_set")
+        reads.withColumn("policy", F.explode(F.array(*[F.lit(p) for p in policies])))
+        .withColumn("expiry_week_ts", expiry.cast("long"))
+        .where((F.col("expiry_week_ts") <= F.lit(latest)) & (F.col("next_week_ts").isNull() | (F.col("next_week_ts") > F.col("expiry_week_ts"))))
+        .select("policy", "d_dataset_id", "expiry_week_ts", F.col("week_ts").alias("last_read_week_ts"), F.col("next_week_ts").alias("reread_week_ts"))
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewise.operators import access, catalog, reports
-from tapewise.plans import access_jobs, retention_jobs, retry_jobs
+from tapewise.plans import access_jobs, retention_jobs, retry_jobs, stream_jobs
 from tapewise.plans.inputs import Inputs
 from tapewise.sources.sinks import OutputExists, write_partitioned, write_table
 from tapewise.sources.tables import read_catalog_csv
@@ -63,6 +63,9 @@ def test_a_failed_write_can_be_repeated(spark, scratch):
     # Partition 2 was asked for and has no rows any more.
     write_partitioned(spark.range(1).withColumn("p", F.lit(0)), parts, ["p"], requested=[(0,), (2,)])
     assert sorted(r.p for r in spark.read.parquet(parts).collect()) == [0, 1]
+    # A rerun of everything replaces everything.
+    write_partitioned(spark.range(2).withColumn("p", F.lit(3)), parts, ["p"])
+    assert [r.p for r in spark.read.parquet(parts).collect()] == [3, 3]
 
 
 def test_monthly_backfill_rerun_changes_nothing(spark, small, scratch):
@@ -79,6 +82,26 @@ def test_monthly_backfill_rerun_changes_nothing(spark, small, scratch):
     assert rows(merged) == rows(access.daily_access_sets(t.reads))
 
 
+def test_idle_stream_corrects_itself(spark, small, scratch):
+    files = _split_reports(spark, small, scratch)
+    incoming = scratch / "idle-incoming"
+    incoming.mkdir()
+    folders = jobs.StreamFolders(str(scratch / "idle-ckpt"), str(scratch / "idle-updates"))
+    for batch in (files[2:], files[:2], files[:1]):
+        for f in batch:
+            shutil.copy(f, incoming / f"{len(list(incoming.iterdir()))}-{f.name}")
+        jobs.start_idle_stream(jobs.report_stream(spark, str(incoming), ["*.parquet"]), folders).awaitTermination()
+    t = Inputs(spark, small)
+    got = jobs.current_idle_expiries(spark, folders, t.datasets, t.tiers, (1, 3, 6, 12))
+    assert rows(got) == rows(stream_jobs.idle_expiry_stream(spark, small))
+    # What becomes idle in a week is what the policy without grace frees in that week.
+    freed = retention_jobs.policy_timeline_v1(spark, small).where("tier_label = 'ALL' and freed_bytes > 0")
+    sizes = t.sizes.select("d_dataset_id", "dataset_size")
+    idle = got.join(sizes, "d_dataset_id").groupBy("policy", F.col("expiry_week_ts").alias("week_ts")).agg(F.sum("dataset_size").cast("long").alias("freed_bytes"))
+    columns = ["policy", "week_ts", "freed_bytes"]
+    assert rows(idle.where("freed_bytes > 0"), columns) == rows(freed, columns)
+
+
 def _split_reports(spark, small, folder: Path, parts: int = 4) -> list[Path]:
     src = folder / "all"
     spark.read.parquet(f"{small}/job_reports.parquet").repartition(parts).write.parquet(str(src))
@@ -96,12 +119,12 @@ def test_daily_access_stream_resumes_after_stop(spark, small, scratch):
         for f in batch:
             shutil.copy(f, incoming / f.name)
         stream = jobs.report_stream(spark, str(incoming), ["*.parquet"])
-        jobs.start_daily_access_stream(stream, folders).awaitTermination()
+        jobs.start_daily_access_stream(stream, folders, t.datasets, t.tiers).awaitTermination()
     # A repeated file changes nothing.
     shutil.copy(files[0], incoming / ("again-" + files[0].name))
     stream = jobs.report_stream(spark, str(incoming), ["*.parquet"])
-    jobs.start_daily_access_stream(stream, folders).awaitTermination()
-    got = jobs.current_daily_access(spark, folders, t.datasets, t.tiers)
+    jobs.start_daily_access_stream(stream, folders, t.datasets, t.tiers).awaitTermination()
+    got = jobs.current_daily_access(spark, folders)
     assert rows(got) == rows(access.daily_access_sets(t.reads))
 
 

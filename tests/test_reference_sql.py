@@ -93,6 +93,7 @@ CASES = [
 # Each stream is checked against the batch definition it maintains.
 CASES += [
     ("daily_access_stream", stream_jobs.daily_access_stream, access_jobs.DAILY_ACCESS_SETS_SQL),
+    ("idle_expiry_stream", stream_jobs.idle_expiry_stream, stream_jobs.IDLE_EXPIRY_SQL),
     ("retry_stats_stream", stream_jobs.retry_stats_stream, retry_jobs.ARCHIVE_RETRY_STATS_SQL),
 ]
 
