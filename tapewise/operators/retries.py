@@ -7,7 +7,10 @@ service (at most 500 hits each) or from the whole report archive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions.columns import failure_flag
@@ -120,8 +123,49 @@ def archive_attempts(reports: DataFrame) -> DataFrame:
     )
     return kept.dropDuplicates(["record_id", "data"]).select(
         "record_id",
-        *[d[f].alias(f) for f in ("CRAB_Workflow", "CRAB_Id", "CRAB_Retry", "Chirp_CRAB3_Job_ExitCode")],
+        *[d[f].alias(f) for f in ("CRAB_Workflow", "CRAB_Id", "CRAB_Retry", "RecordTime", "Chirp_CRAB3_Job_ExitCode")],
+    )
+
+
+def attempt_steps(attempts: DataFrame) -> DataFrame:
+    """How often each exit code is followed by each other, or by no further attempt of its job.
+
+    (exit_code, next_code, is_last, times), one row per pair of codes that occurs.
+    """
+    order = [F.col(c).asc_nulls_last() for c in ("CRAB_Retry", "RecordTime", "record_id", "Chirp_CRAB3_Job_ExitCode")]
+    in_order = Window.partitionBy(*JOB_KEYS).orderBy(*order)
+    code = F.col("Chirp_CRAB3_Job_ExitCode")
+    steps = attempts.where("CRAB_Retry is not null").select(
+        code.alias("exit_code"), F.lead(code).over(in_order).alias("next_code"), F.lead(F.lit(False), 1, True).over(in_order).alias("is_last")
     )
+    return steps.groupBy("exit_code", "next_code", "is_last").agg(F.count("*").alias("times"))
+
+
+def retry_prospects(steps: Iterable[tuple[float | None, float | None, bool, int]]) -> list[tuple]:
+    """(exit_code, attempts, given_up, next_succeeded, success_chance, more_attempts) of every failure code.
+
+    Jobs are taken to move from failure to failure as observed, whatever came before, until
+    they succeed or are given up: an absorbing Markov chain. With the moves between failures
+    in Q, chances and expected attempts solve linear equations in I - Q. Every job ends, so
+    these always have a solution.
+    """
+    steps = list(steps)
+    codes = sorted({s[0] for s in steps if s[0] != 0}, key=lambda c: (c is None, c))
+    place = {code: i for i, code in enumerate(codes)}
+    moves = np.zeros((len(codes), len(codes)))
+    counts = np.zeros((3, len(codes)), np.int64)
+    for code, following, is_last, times in steps:
+        if code == 0:
+            continue
+        i = place[code]
+        counts[:, i] += times, times * is_last, times * (not is_last and following == 0)
+        if not is_last and following != 0:
+            moves[i, place[following]] += times
+    attempts, given_up, succeeded = counts
+    moves /= attempts[:, None]
+    succeeds, goes_on = succeeded / attempts, 1 - given_up / attempts
+    chance, further = np.linalg.solve(np.eye(len(codes)) - moves, np.stack([succeeds, goes_on], axis=1)).T
+    return list(zip(codes, *counts.tolist(), np.clip(chance, 0, 1).tolist(), further.tolist(), strict=True))
 
 
 def workflow_summary(stats: DataFrame) -> DataFrame:

@@ -5,9 +5,13 @@ Every function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewise.operators import finite_disk, rereads
+from tapewise.functions.columns import ALL_TIERS
+from tapewise.operators import finite_disk, policy_mix, reports, rereads
 from tapewise.plans.inputs import Inputs
 from tapewise.plans.retention_jobs import Sweep
 from tapewise.plans.sql_common import with_reads
@@ -35,8 +39,25 @@ def sizes_when_read(spark: SparkSession, root: str) -> DataFrame:
 def read_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Each dataset's reads split into campaigns by more than a week of quiet time."""
     t = Inputs(spark, root)
-    reports = read_table(spark, root, "job_reports", WORKFLOW_REPORT_DDL)
-    return rereads.read_campaigns(reports, t.datasets, t.tiers)
+    archive = read_table(spark, root, "job_reports", WORKFLOW_REPORT_DDL)
+    return rereads.read_campaigns(archive, t.datasets, t.tiers)
+
+
+def tier_policy_mix(spark: SparkSession, root: str, budgets: Sequence[int] = (10, 25, 50, 75, 100)) -> DataFrame:
+    """One idle-week policy per tier, so that all tiers fit a shared disk budget with the fewest recalls.
+
+    Policies are 1 to 12 weeks, so the driver gets a dozen rows for each tier.
+    """
+    t = Inputs(spark, root)
+    curve = reports.policy_choice_curve(Sweep(t, policies=range(1, 13)).timeline).where(F.col("tier_label") != ALL_TIERS)
+    curves: dict[str, list] = {}
+    for r in curve.orderBy("policy").collect():
+        curves.setdefault(r["tier_label"], []).append((r["policy"], r["peak_disk"], r["total_recalled"]))
+    read = reports.bytes_ever_read(t.sliced, t.sizes).where(F.col("tier_label") == ALL_TIERS).first()
+    rows = policy_mix.best_mixes(curves, read["read_bytes"] if read else 0, budgets)
+    return spark.createDataFrame(
+        rows, "budget_pct int, tier_label string, budget_bytes long, policy int, peak_disk long, total_recalled long"
+    )
 
 
 # -- reference SQL ------------------------------------------------------------

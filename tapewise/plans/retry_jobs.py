@@ -77,6 +77,16 @@ def archive_retry_stats(spark: SparkSession, root: str) -> DataFrame:
     return retries.retry_stats(attempts).select("CRAB_Workflow", "CRAB_Id", "attempts", "failures", "diff")
 
 
+def retry_paths(spark: SparkSession, root: str) -> DataFrame:
+    """How likely retrying leads to success after each failure code, and how many more attempts it costs.
+
+    The driver gets one row for each pair of exit codes that follow each other.
+    """
+    steps = retries.attempt_steps(retries.archive_attempts(Inputs(spark, root).full_reports)).collect()
+    columns = "exit_code double, attempts long, given_up long, next_succeeded long, success_chance double, more_attempts double"
+    return spark.createDataFrame(retries.retry_prospects(steps), columns)
+
+
 def workflow_retry_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per workflow: jobs, attempts, failures, repeated successes and the failure rate."""
     attempts = retries.archive_attempts(Inputs(spark, root).full_reports)
