@@ -12,9 +12,9 @@ text would seem close to the target only because the model has learnt it by hear
 Each model mixes its orders: a longer context's counts are joined by WEIGHT further
 observations, spread as the next shorter context predicts.
 
-Every window of one to three words of every text is counted, under a key of 62 hashed
-bits and its length; among ten billion different windows, about ten pairs share a key.
-Texts are dealt into blocks of about BLOCK characters. Each block sends its counts,
+Every window of one to three words of every text is counted, under a hashed key and its
+length. Keys grow with the corpus, so that about one window in a million shares its key
+with another, whatever the corpus's size. Texts are dealt into blocks of about BLOCK characters. Each block sends its counts,
 a window once, to the parts of the table of all counts, and gets back how often the
 other blocks have its windows. So neither frequent windows nor large corpora gather in
 one task, and no process holds the whole table.
@@ -28,7 +28,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +49,7 @@ class Windows:
     ``ends[n - 1]`` says where windows of n words end, ``keys`` has their keys, by n.
     """
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], key_bits: int = 64):
         hashes, self.n_words = word_hashes([t or "" for t in texts])
         lengths = np.where(self.n_words > 0, self.n_words + 2, 0)
         self.owner = np.repeat(np.arange(len(texts)), lengths)
@@ -61,7 +62,7 @@ class Windows:
         for n, ends in enumerate(self.ends, start=1):
             if n > 1:
                 window = _mixed(np.roll(window, 1) * _STEP + words)
-            keys.append((window[ends] & ~_LENGTH) | np.uint64(n))
+            keys.append((window[ends] >> np.uint64(66 - key_bits) << np.uint64(2)) | np.uint64(n))
         self.keys = np.concatenate(keys)
 
 
@@ -76,12 +77,20 @@ def _unpack(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()
 
 
-def _block_counts(n_parts: int):
+def _texts_and_targets(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The texts among a block's rows, and which of them the others name as targets."""
+    named = rows["text_follows"]
+    texts, targets = rows.filter(named), rows.filter(pc.invert(named))
+    return texts, pc.is_in(texts["key"], targets["key"].combine_chunks()).to_numpy(zero_copy_only=False)
+
+
+def _block_counts(n_parts: int, key_bits: int):
     """Counts of a block's windows for each part of the key range, in the order of their keys."""
 
     def count(block: pa.Table) -> pa.Table:
-        found = Windows(block["text"].to_pylist())
-        target = np.array(block["is_target"].to_pylist(), bool)[found.owner]
+        texts, is_target = _texts_and_targets(block)
+        found = Windows(texts["text"].to_pylist(), key_bits)
+        target = is_target[found.owner]
         keys, every = np.unique(found.keys, return_counts=True)
         in_target = np.concatenate([target[e] for e in found.ends])
         wanted, times = np.unique(found.keys[in_target], return_counts=True)
@@ -92,7 +101,7 @@ def _block_counts(n_parts: int):
         keys = np.concatenate([np.zeros(1, np.uint64), keys])
         every = np.concatenate([[predicted.sum()], every])
         targets = np.concatenate([[(predicted & target).sum()], targets])
-        first = np.array([part * (1 << 64) // n_parts for part in range(n_parts)], np.uint64)
+        first = np.array([part * (1 << key_bits) // n_parts for part in range(n_parts)], np.uint64)
         edges = [*np.searchsorted(keys, first), len(keys)]
         slices = [slice(a, b) for a, b in zip(edges, edges[1:], strict=False)]
         return pa.table(
@@ -156,34 +165,35 @@ def _mean_differences(found: Windows, is_target: np.ndarray, elsewhere: pa.Table
     return np.bincount(found.owner, difference, n_texts) / (found.n_words + 1)
 
 
-def score_texts(docs: DataFrame, is_target: Column, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with ``n_tokens``, the number of words, and ``score`` instead of the text.
 
-    Rows are dealt by all their columns. Where many rows are equal, a column that
-    numbers them keeps them from meeting in one block.
+    ``targets`` has the keys of the texts to train the target model on. Texts and targets are
+    dealt by their key, so that they meet without a join of their own.
     """
     kept = [c for c in docs.columns if c != text]
     characters = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    n_blocks = 1 + characters // BLOCK
-    dealt = docs.select(
-        F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks)).cast("int").alias("block"),
-        F.struct(*kept).alias("kept"),
-        F.col(text).alias("text"),
-        F.coalesce(is_target, F.lit(False)).alias("is_target"),
+    n_blocks, key_bits = 1 + characters // BLOCK, min(64, 20 + max(20, characters.bit_length()))
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int").alias("block")
+    texts = docs.select(block, F.col(key).alias("key"), F.lit(True).alias("text_follows"), F.struct(*kept).alias("kept"), F.col(text).alias("text"))
+    named = targets.select(
+        block, F.col(key).alias("key"), F.lit(False), F.lit(None).cast(texts.schema["kept"].dataType), F.lit(None).cast("string")
     )
+    dealt = texts.union(named)
     counts = dealt.groupBy("block").applyInArrow(
-        _block_counts(n_blocks), "block int, part int, size long, steps binary, target binary, background binary"
+        _block_counts(n_blocks, key_bits), "block int, part int, size long, steps binary, target binary, background binary"
     )
     elsewhere = counts.groupBy("part").applyInArrow(
         _counts_elsewhere, "block int, part int, size long, n_words long, target binary, background binary"
     )
 
     def score(block: pa.Table, others: pa.Table) -> pa.Table:
-        found = Windows(block["text"].to_pylist())
-        scores = _mean_differences(found, np.array(block["is_target"].to_pylist(), bool), others)
+        texts, is_target = _texts_and_targets(block)
+        found = Windows(texts["text"].to_pylist(), key_bits)
+        scores = _mean_differences(found, is_target, others)
         return pa.table(
-            {"kept": block["kept"], "n_tokens": pa.array(found.n_words, pa.int64()), "score": pa.array(scores, mask=found.n_words == 0)}
+            {"kept": texts["kept"], "n_tokens": pa.array(found.n_words, pa.int64()), "score": pa.array(scores, mask=found.n_words == 0)}
         )
 
-    result = T.StructType([dealt.schema["kept"], T.StructField("n_tokens", T.LongType()), T.StructField("score", T.DoubleType())])
+    result = T.StructType([texts.schema["kept"], T.StructField("n_tokens", T.LongType()), T.StructField("score", T.DoubleType())])
     return dealt.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(score, result).select("kept.*", "n_tokens", "score")

@@ -93,11 +93,8 @@ def _labels(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy difference of every document between labelled good ones and the whole corpus."""
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    docs = _documents(spark, root).select("doc_id", "text", place.alias("place"))
-    good = _labels(spark, root).where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good"))
-    scored = lm_scoring.score_texts(docs.join(good, "doc_id", "left"), F.col("good"))
-    return scored.select("doc_id", "n_tokens", "score")
+    good = _labels(spark, root).where("quality = 1 and toxic = 0").select("doc_id")
+    return lm_scoring.score_texts(_documents(spark, root).select("doc_id", "text"), good)
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
