@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark.sql import Column
@@ -38,7 +39,10 @@ _WORTH_A_LOOK = re.compile(r"[0-9@]")
 
 #: Characters that look like Latin letters, digits or address signs, and what they look like.
 LOOK_ALIKES = dict(zip("аеорсухіјѕВЕКМНОРСТХαορνΑΒΕΗΙΚΜΝΟΡΤΧ", "aeopcyxijsBEKMHOPCTXaopvABEHIKMNOPTX", strict=True))
-LOOK_ALIKES |= {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)}  # full-width forms
+# Forms that Unicode itself calls compatible with one ASCII sign: full-width, mathematical, circled and so on.
+LOOK_ALIKES |= {
+    chr(i): plain for i in range(0x80, 0x20000) if len(plain := normalize("NFKC", chr(i))) == 1 and "!" <= plain <= "~"
+}
 LOOK_ALIKES |= {"﹫": "@", "。": ".", "․": ".", "‐": "-", "‑": "-", "–": "-"}
 LOOK_ALIKES |= dict.fromkeys("­​‌‍⁠﻿", "")  # invisible
 DIGIT_WORDS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
@@ -53,7 +57,8 @@ PROSE_BEFORE_AT = """
     and or but not only just even more up out in on down over back online
 """.split()
 
-_DIGIT = "|".join(DIGIT_WORDS)
+# Regardless of case among ASCII letters alone, as dotless and dotted letters would match others.
+_DIGIT = f"(?a:{'|'.join(DIGIT_WORDS)})"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 # After a written dot a capital starts a sentence, as in "at noon.Then", unless all are capitals.
 _LAST_PART = rf"(?:{_DOT}[a-z]{{2,}}|\.(?-i:[a-z]{{2,}}|[A-Z]{{2,}}))\b"
@@ -127,7 +132,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
         taken = m.end()
         if m["digits"]:
             for word in _DIGIT_WORD.finditer(text, m.start(), m.end()):
-                add(DIGIT_WORDS[word[0].casefold()], word.start(), 0)
+                add(DIGIT_WORDS[word[0].lower()], word.start(), 0)
                 add("", word.end(), 1)
         else:
             add(LOOK_ALIKES[m[0]] if m["alike"] else "@" if m["at"] else "." if m["dot"] else "+", m.start(), 0)
