@@ -24,6 +24,7 @@ other than the text and the language are ignored.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import zlib
 from collections.abc import Callable, Iterator
@@ -35,10 +36,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewise.llm.common import runs_of_rows, stored
-from tapewise.llm.shingles import _mixed
+from tapewise.llm.shingles import _mixed, hash_words, word_hashes
 from tapewise.session import new_run_dir
 
-SHARDS = 4
+SHARDS = 3
 CELL_BITS = 24
 LONGEST = 4
 LEAST = 30
@@ -55,17 +56,16 @@ _READ_AS = bytes.maketrans(
 class Phrases:
     """All runs of one to LONGEST words in some texts of one language, none across the end of a piece.
 
-    ``words`` are the distinct words and ``codes`` the place of every word among them.
+    ``inside`` has one entry for every word and end of a piece: whether it is a word.
     """
 
     def __init__(self, texts: list[str], lang: str):
-        joined = _END + _END.join(t.encode() for t in texts)
-        tokens = joined.translate(_READ_AS).replace(_END, b" " + _END + b" ").split()
-        self.codes, self.words = pd.factorize(np.array(tokens, dtype=object))
-        hashes = pd.util.hash_array(self.words, categorize=False)
-        self._hashes = hashes[self.codes]
-        self._seed = pd.util.hash_array(np.array([lang], dtype=object), categorize=False)[0]
-        self.inside = self.codes > 0  # the first token is the end of a piece
+        joined = _END.join([b"", *[t.encode() for t in texts], b""])
+        self._data = joined.translate(_READ_AS).replace(_END, b" " + _END + b" ")
+        data = np.frombuffer(self._data, np.uint8)
+        self._hashes, starts = hash_words(data)
+        self._seed = word_hashes([lang.replace(" ", "_") + "_"])[0][0]
+        self.inside = data[starts] != _END[0]
 
     def by_length(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, whether a phrase ends at a word, and its key there: hashed, the length in the last two bits."""
@@ -76,14 +76,20 @@ class Phrases:
                 rolled = _mixed(_before(rolled, 0)) + self._hashes
             yield length, ends, (_mixed(rolled) & ~np.uint64(3)) | np.uint64(length - 1)
 
+    @functools.cached_property
+    def _distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word among the distinct words, and these."""
+        return pd.factorize(np.array(self._data.split(), dtype=object))
+
     def spell(self, ends: np.ndarray, length: int) -> tuple[pd.Series, np.ndarray]:
         """The distinct phrases among those that end at the given words, and how often each occurs."""
-        which = self.codes[ends]
+        codes, words = self._distinct_words
+        which = codes[ends]
         for back in range(1, length):
-            which = pd.factorize(which * len(self.words) + self.codes[ends - back])[0]
+            which = pd.factorize(which * len(words) + codes[ends - back])[0]
         _, first, times = np.unique(which, return_index=True, return_counts=True)
-        runs = self.codes[ends[first][:, None] + np.arange(1 - length, 1)]
-        return pd.Series([b" ".join(run).decode() for run in self.words[runs]], dtype=object), times
+        runs = codes[ends[first][:, None] + np.arange(1 - length, 1)]
+        return pd.Series([b" ".join(run).decode() for run in words[runs]], dtype=object), times
 
 
 def _before(values: np.ndarray, first) -> np.ndarray:
@@ -103,7 +109,7 @@ def _scan(texts: DataFrame, table: np.ndarray, count: Callable[[Phrases, str, np
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            for run in runs_of_rows(batch, 4_000_000):
+            for run in runs_of_rows(batch, 2_000_000):
                 for lang, rows in run.groupby("lang"):
                     yield from count(Phrases(rows["text"].tolist(), lang), lang, table)
 
@@ -114,7 +120,7 @@ def _count_joined(step: int) -> Callable[[Phrases, str, np.ndarray], Iterator[pd
     """Counts of the phrases that take part in a scan, the table saying when their parts became frequent."""
 
     def count(found: Phrases, lang: str, reached: np.ndarray) -> Iterator[pd.DataFrame]:
-        joined = np.zeros(len(found.codes), np.int64)
+        joined = np.zeros(len(found.inside), np.int64)
         for _, ends, keys in found.by_length():
             taking_part = np.flatnonzero(ends & (joined <= step) & (step < joined + SHARDS))
             which, distinct = pd.factorize(keys[taking_part])

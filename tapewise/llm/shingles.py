@@ -21,21 +21,25 @@ def _inverse(odd: int) -> int:
     return pow(odd, -1, 1 << 64)
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and how many words each text has.
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word in some bytes, and where the word starts; a blank comes first and last.
 
     Each byte is weighted by a power of the base, so a word's hash is a difference of
     running sums, moved back to the first power.
     """
-    encoded = [t.encode() + b" " for t in texts]
-    data = np.frombuffer(b" " + b"".join(encoded), np.uint8)
     blank = _BLANK[data]
     starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
     ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
     powers = np.cumprod(np.full(len(data), _BASE))
     sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)
     back = np.cumprod(np.full(len(data), np.uint64(_inverse(int(_BASE)))))
-    hashes = _mixed((sums[ends - 1] - sums[starts - 1]) * back[starts])
+    return _mixed((sums[ends - 1] - sums[starts - 1]) * back[starts]), starts
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and how many words each text has."""
+    encoded = [t.encode() + b" " for t in texts]
+    hashes, starts = hash_words(np.frombuffer(b" " + b"".join(encoded), np.uint8))
     text_ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded))) + 1
     upto = np.searchsorted(starts, text_ends)
     return hashes, np.diff(upto, prepend=0)

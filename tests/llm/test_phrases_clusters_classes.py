@@ -56,13 +56,14 @@ def made_up_texts(n):
 
 
 def test_phrases_that_become_frequent_last(spark):
-    # The fourth shard alone has them, so each length joins in a cycle later than the one before.
-    docs = [("en", "late come late served" if i % 4 == 3 else "w") for i in range(120)]
+    # The last shard alone has them, so each length joins in a cycle later than the one before.
+    last = collocations.SHARDS - 1
+    docs = [("en", "late come late served" if i % collocations.SHARDS == last else "w") for i in range(120)]
     table = spark.createDataFrame(docs, "lang string, text string").coalesce(1)
     assert sorted(map(tuple, collocations.collocations(table).collect())) == plain_collocations(docs)
 
 
-@pytest.mark.parametrize("cells", [collocations.CELL_BITS, 15])
+@pytest.mark.parametrize("cells", [18, 15])
 def test_phrases_match_plain_counts(spark, monkeypatch, cells):
     monkeypatch.setattr(collocations, "CELL_BITS", cells)
     docs = list(made_up_texts(300))
