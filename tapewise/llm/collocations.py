@@ -8,10 +8,13 @@ the shard at which it joined, so every count covers all texts once, and short an
 phrases share the scans.
 
 Which phrases have reached the least count, and after which scan, is told to the tasks by a
-table of CELLS cells, addressed by hashed phrases. Its size is fixed. Where phrases share a
-cell, some are counted that needn't be; none is missed. While scanning, phrases stand for
-themselves by hashed keys. One more scan spells out the frequent ones and counts them by
-their text, so results don't depend on hashes.
+table of 2 ** CELL_BITS cells, addressed by hashed phrases. Its size is fixed. Where phrases share a
+cell, some are counted that needn't be; none is missed.
+
+While scanning, phrases stand for themselves by keys of 62 hashed bits and their length;
+among a billion different phrases, a pair with equal keys is unlikely. Counts are kept in
+parts of the key range, packed, as most phrases are seen once and never heard of again.
+The frequent ones are spelled out at the end, from the first shard that has them.
 
 A phrase's score compares it with its parts: cut after any of its words, it occurs ``a``
 times, its first part ``l`` and its rest ``r`` times, and the lowest of
@@ -31,11 +34,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.llm.common import runs_of_rows, stored
+from tapewise.llm.common import pack_numbers, runs_of_rows, stored, unpack_numbers
 from tapewise.llm.shingles import _mixed, hash_words, word_hashes
 from tapewise.session import new_run_dir
 
@@ -43,8 +45,13 @@ SHARDS = 3
 CELL_BITS = 24
 LONGEST = 4
 LEAST = 30
-_BITMAP = 32_768
+#: Characters of text for each part of the key range, at least.
+PART_CHARACTERS = 16_000_000
+_HELD = 2_000_000
+_STRETCH = 32_768
 _NOT_YET = 255
+_PACKED = "part long, size long, steps binary, since binary, n binary"
+_MARKS = "stretch long, bits binary"
 
 # A byte that UTF-8 never uses ends a piece; A-Z become a-z and tabs blanks.
 _END = b"\xff"
@@ -66,6 +73,7 @@ class Phrases:
         self._hashes, starts = hash_words(data)
         self._seed = word_hashes([lang.replace(" ", "_") + "_"])[0][0]
         self.inside = data[starts] != _END[0]
+        self._tokens: list[bytes] | None = None
 
     def by_length(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, whether a phrase ends at a word, and its key there: hashed, the length in the last two bits."""
@@ -76,20 +84,15 @@ class Phrases:
                 rolled = _mixed(_before(rolled, 0)) + self._hashes
             yield length, ends, (_mixed(rolled) & ~np.uint64(3)) | np.uint64(length - 1)
 
-    @functools.cached_property
-    def _distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The place of every word among the distinct words, and these."""
-        return pd.factorize(np.array(self._data.split(), dtype=object))
+    def total(self) -> tuple[np.uint64, int]:
+        """The key that stands for all words of the language, and their number."""
+        return _mixed(self._seed) & ~np.uint64(3), self.inside.sum()
 
-    def spell(self, ends: np.ndarray, length: int) -> tuple[pd.Series, np.ndarray]:
-        """The distinct phrases among those that end at the given words, and how often each occurs."""
-        codes, words = self._distinct_words
-        which = codes[ends]
-        for back in range(1, length):
-            which = pd.factorize(which * len(words) + codes[ends - back])[0]
-        _, first, times = np.unique(which, return_index=True, return_counts=True)
-        runs = codes[ends[first][:, None] + np.arange(1 - length, 1)]
-        return pd.Series([b" ".join(run).decode() for run in words[runs]], dtype=object), times
+    def spell(self, ends: np.ndarray, length: int) -> list[str]:
+        """The phrases that end at the given words."""
+        if self._tokens is None:
+            self._tokens = self._data.split()
+        return [b" ".join(self._tokens[end + 1 - length : end + 1]).decode() for end in ends]
 
 
 def _before(values: np.ndarray, first) -> np.ndarray:
@@ -101,66 +104,148 @@ def _at_cells(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[keys >> np.uint64(65 - len(table).bit_length())]
 
 
-def _scan(texts: DataFrame, table: np.ndarray, count: Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]], schema) -> tuple[DataFrame, Broadcast]:
-    """What ``count`` makes of each language's texts and the table, from (lang, text); and the table as sent to the tasks."""
+def _scan(texts: DataFrame, table: np.ndarray, work: Callable[[Iterator[tuple[Phrases, str]], np.ndarray], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """What ``work`` makes of the phrases of a task's texts, one language at a time, and of the table."""
     # Most cells are alike, so packed it is small.
     shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
+    def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Phrases, str]]:
         for batch in batches:
             for run in runs_of_rows(batch, 2_000_000):
                 for lang, rows in run.groupby("lang"):
-                    yield from count(Phrases(rows["text"].tolist(), lang), lang, table)
+                    yield Phrases(rows["text"].tolist(), lang), lang
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from work(phrases(batches), np.frombuffer(zlib.decompress(shared.value), np.uint8))
+
+    return texts.select("lang", "text").mapInPandas(scan, schema)
+
+
+def _merged(keys: np.ndarray, since: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, in order, with its counts summed. A phrase joins after the same scan in every task."""
+    distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    return distinct, since[first], np.bincount(place, n, len(distinct)).astype(np.int64)
+
+
+def _count_joined(step: int, part_bits: int):
+    """Packed counts of the phrases that take part in a scan, the table saying when their parts became frequent."""
+
+    def count(texts: Iterator[tuple[Phrases, str]], reached: np.ndarray) -> Iterator[pd.DataFrame]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for found, _ in texts:
+            if step < SHARDS:
+                key, n = found.total()
+                held.append((np.array([key]), np.zeros(1, np.int64), np.array([n])))
+            joined = np.zeros(len(found.inside), np.int64)
+            for _, ends, keys in found.by_length():
+                taking_part = np.flatnonzero(ends & (joined <= step) & (step < joined + SHARDS))
+                held.append((keys[taking_part], joined[taking_part], np.ones(len(taking_part), np.int64)))
+                after = np.where(ends, _at_cells(reached, keys), _NOT_YET).astype(np.int64)
+                joined = np.maximum(after, _before(after, _NOT_YET)) + 1
+            if sum(len(keys) for keys, _, _ in held) > _HELD:
+                held = [_merged(*map(np.concatenate, zip(*held, strict=True)))]
+                if len(held[0][0]) > _HELD // 2:
+                    yield _packed(*held.pop(), part_bits)
+        if held:
+            yield _packed(*_merged(*map(np.concatenate, zip(*held, strict=True))), part_bits)
 
-    return texts.select("lang", "text").mapInPandas(scan, schema), shared
+    return count
 
 
-def _count_joined(step: int) -> Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]]:
-    """Counts of the phrases that take part in a scan, the table saying when their parts became frequent."""
+def _packed(keys: np.ndarray, since: np.ndarray, n: np.ndarray, part_bits: int) -> pd.DataFrame:
+    """Ordered keys and their counts as one row for each part of the key range."""
+    part = (keys >> np.uint64(63 - part_bits) >> np.uint64(1)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=1 << 62))
+    rows = [
+        (part[a], b - a, pack_numbers(np.diff(keys[a:b], prepend=np.uint64(0))), pack_numbers(since[a:b]), pack_numbers(n[a:b]))
+        for a, b in zip(edges, edges[1:], strict=False)
+    ]
+    return pd.DataFrame(rows, columns=["part", "size", "steps", "since", "n"])
 
-    def count(found: Phrases, lang: str, reached: np.ndarray) -> Iterator[pd.DataFrame]:
-        joined = np.zeros(len(found.inside), np.int64)
-        for _, ends, keys in found.by_length():
-            taking_part = np.flatnonzero(ends & (joined <= step) & (step < joined + SHARDS))
-            which, distinct = pd.factorize(keys[taking_part])
-            since = np.zeros(len(distinct), np.int64)
-            since[which] = joined[taking_part]
-            yield pd.DataFrame({"key": distinct.view(np.int64), "since": since, "n": np.bincount(which, minlength=len(distinct))})
-            after = np.where(ends, _at_cells(reached, keys), _NOT_YET).astype(np.int64)
-            joined = np.maximum(after, _before(after, _NOT_YET)) + 1
 
-    return count
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = [np.cumsum(unpack_numbers(x, size), dtype=np.uint64) for x, size in zip(rows["steps"], rows["size"], strict=True)]
+    others = [[unpack_numbers(x, size).astype(np.int64) for x, size in zip(rows[c], rows["size"], strict=True)] for c in ("since", "n")]
+    return np.concatenate(keys), *map(np.concatenate, others)
+
+
+def _merge_part(step: int, least: int, part_bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Merges the counts of a part after a scan, leaving out rare phrases whose cycle is complete."""
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, since, n = _merged(*_unpacked(rows))
+        kept = (n >= least) | (since + SHARDS > step + 1)
+        return _packed(keys[kept], since[kept], n[kept], part_bits)
+
+    return merge
+
+
+def _marks(keys: np.ndarray, cell_bits: int) -> pd.DataFrame:
+    """The cells of some keys as bits, one row for each stretch of cells."""
+    stretch, cell = np.divmod((keys >> np.uint64(64 - cell_bits)).astype(np.int64), _STRETCH)
+    marked = {s: np.zeros(_STRETCH, bool) for s in np.unique(stretch)}
+    for s, bits in marked.items():
+        bits[cell[stretch == s]] = True
+    return pd.DataFrame([(s, np.packbits(bits).tobytes()) for s, bits in marked.items()], columns=["stretch", "bits"])
 
 
-def _marked(keys: DataFrame) -> np.ndarray:
-    """For every cell, 1 if one of the keys has it, else 0."""
-    cell = F.shiftrightunsigned("key", 64 - CELL_BITS) + 1
-    maps = keys.groupBy(F.bitmap_bucket_number(cell).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+def _table(marks: DataFrame) -> np.ndarray:
+    """For every cell, 1 if any mark has it, else 0. The driver gets one bit for each cell at most from each part."""
     marked = np.zeros(1 << CELL_BITS, np.uint8)
-    for row in maps.collect():
-        first = (row["place"] - 1) * _BITMAP
-        marked[first : first + _BITMAP] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+    for row in marks.toLocalIterator():
+        first = row["stretch"] * _STRETCH
+        marked[first : first + _STRETCH] |= np.unpackbits(np.frombuffer(row["bits"], np.uint8))
     return marked
 
 
-def frequent_keys(spark: SparkSession, shards: DataFrame, least: int) -> DataFrame:
-    """Keys of all phrases that occur ``least`` times or more, from (shard, lang, text)."""
+def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
+    """(key, n) of all phrases that occur ``least`` times or more, from (shard, lang, text)."""
+    characters = shards.agg(F.sum(F.length("text"))).first()[0] or 0
+    part_bits = min(20, (characters // PART_CHARACTERS).bit_length())
     reached = np.full(1 << CELL_BITS, _NOT_YET, np.uint8)
-    counts = spark.createDataFrame([], "key long, since long, n long")
-    last_news = -1
+    counts, last_news, cell_bits = None, -1, CELL_BITS
+
+    def extendable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                keys, _, n = _unpacked(rows)
+                yield _marks(keys[(n >= least) & ((keys & np.uint64(3)) < LONGEST - 1)], cell_bits)
+
     for step in itertools.count():
-        found, shared = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step), counts.schema)
-        counts = counts.union(found).groupBy("key").agg(F.min("since").alias("since"), F.sum("n").alias("n"))
-        counts = stored(counts.select("key", "since", "n").where((F.col("n") >= least) | (F.col("since") + SHARDS > step + 1)))
-        shared.destroy()
-        extendable = counts.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1))
-        news = (_marked(extendable) > 0) & (reached == _NOT_YET)
+        found = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step, part_bits), _PACKED)
+
+        found = counts.union(found) if counts else found
+        counts = stored(found.groupBy("part").applyInPandas(_merge_part(step, least, part_bits), _PACKED))
+        news = (_table(counts.mapInPandas(extendable, _MARKS)) > 0) & (reached == _NOT_YET)
         if news.any():
             reached[news] = step
             last_news = step
         if step >= SHARDS + last_news:
-            return counts.select("key")
+            break
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                keys, _, n = _unpacked(rows)
+                yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+
+    return counts.mapInPandas(unpack, "key long, n long").where(F.col("n") >= least)
+
+
+def _spell(texts: Iterator[tuple[Phrases, str]], wanted: np.ndarray) -> Iterator[pd.DataFrame]:
+    """(key, lang, n_words, phrase) of the wanted phrases, each once in a task."""
+    spelled: set[int] = set()
+    for found, lang in texts:
+        rows = [(int(found.total()[0]), lang, 0, "")]
+        for length, ends, keys in found.by_length():
+            places = np.flatnonzero(ends & (_at_cells(wanted, keys) > 0))
+            distinct, first = np.unique(keys[places], return_index=True)
+            new = np.array([key not in spelled for key in distinct.tolist()], bool)
+            phrases = found.spell(places[first[new]], length)
+            rows += [(key, lang, length, phrase) for key, phrase in zip(distinct[new].tolist(), phrases, strict=True)]
+        spelled.update(row[0] for row in rows)
+        names = pd.DataFrame(rows, columns=["key", "lang", "n_words", "phrase"])
+        yield names.assign(key=names["key"].to_numpy(np.uint64).view(np.int64))
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -175,15 +260,24 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", text:
     )
     dealt.where("text <> ''").write.partitionBy("shard").parquet(path)
     shards = spark.read.schema("lang string, text string, shard long").parquet(path)
-
-    def spell(found: Phrases, lang: str, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"lang": lang, "n_words": 0, "phrase": "", "n": [found.inside.sum()]})
-        for length, ends, keys in found.by_length():
-            phrases, times = found.spell(np.flatnonzero(ends & (_at_cells(wanted, keys) > 0)), length)
-            yield pd.DataFrame({"lang": lang, "n_words": length, "phrase": phrases, "n": times})
-
-    counted, _ = _scan(shards, _marked(frequent_keys(spark, shards, least)), spell, "lang string, n_words int, phrase string, n long")
-    return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
+    unnamed = stored(frequent_phrases(shards, least))
+    cell_bits = CELL_BITS
+
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield _marks(rows["key"].to_numpy().view(np.uint64), cell_bits)
+
+    named = []
+    for shard in range(SHARDS):
+        wanted = _table(unnamed.select("key").mapInPandas(marks, _MARKS))
+        if not wanted.any():
+            break
+        names = _scan(shards.where(F.col("shard") == shard), wanted, _spell, "key long, lang string, n_words int, phrase string")
+        names = names.groupBy("key").agg(*[F.first(c).alias(c) for c in ("lang", "n_words", "phrase")])
+        both = stored(unnamed.join(names, "key", "left"))
+        named.append(both.where("phrase is not null").select("lang", "n_words", "phrase", "n"))
+        unnamed = both.where("phrase is null").select("key", "n")
+    return functools.reduce(DataFrame.union, named) if named else spark.createDataFrame([], "lang string, n_words int, phrase string, n long")
 
 
 def _words_of(phrase: Column, first: Column, length: Column) -> Column:

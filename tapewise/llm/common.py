@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,15 @@ def runs_of_rows(batch: pd.DataFrame, characters: int = 1_000_000, text: str = "
         run = batch[text].str.len().cumsum().floordiv(characters)
         for _, part in batch.groupby(run.to_numpy(), sort=True):
             yield part
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, size: int) -> np.ndarray:
+    """The numbers of :func:`pack_numbers`, ``size`` of them."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()

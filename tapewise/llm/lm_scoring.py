@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapewise.llm.common import pack_numbers, unpack_numbers
 from tapewise.llm.shingles import _mixed, word_hashes
 
 BLOCK = 8_000_000
@@ -66,17 +67,6 @@ class Windows:
         self.keys = np.concatenate(keys)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed with their bytes of equal weight side by side."""
-    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()
-
-
 def _texts_and_targets(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The texts among a block's rows, and which of them the others name as targets."""
     named = rows["text_follows"]
@@ -109,9 +99,9 @@ def _block_counts(n_parts: int, key_bits: int):
                 "block": pa.array([block["block"][0].as_py()] * n_parts, pa.int32()),
                 "part": pa.array(range(n_parts), pa.int32()),
                 "size": pa.array([s.stop - s.start for s in slices], pa.int64()),
-                "steps": pa.array([_pack(np.diff(keys[s], prepend=np.uint64(0))) for s in slices], pa.binary()),
-                "target": pa.array([_pack(targets[s]) for s in slices], pa.binary()),
-                "background": pa.array([_pack(every[s]) for s in slices], pa.binary()),
+                "steps": pa.array([pack_numbers(np.diff(keys[s], prepend=np.uint64(0))) for s in slices], pa.binary()),
+                "target": pa.array([pack_numbers(targets[s]) for s in slices], pa.binary()),
+                "background": pa.array([pack_numbers(every[s]) for s in slices], pa.binary()),
             }
         )
 
@@ -121,13 +111,13 @@ def _block_counts(n_parts: int, key_bits: int):
 def _counts_elsewhere(part: pa.Table) -> pa.Table:
     """For every block's windows in a part of the key range, their counts in all other blocks."""
     sizes = part["size"].to_pylist()
-    keys = np.concatenate([np.cumsum(_unpack(x, n), dtype=np.uint64) for x, n in zip(part["steps"].to_pylist(), sizes, strict=True)])
+    keys = np.concatenate([np.cumsum(unpack_numbers(x, n), dtype=np.uint64) for x, n in zip(part["steps"].to_pylist(), sizes, strict=True)])
     distinct, place = np.unique(keys, return_inverse=True)
     columns = {}
     for name in ("target", "background"):
-        own = np.concatenate([_unpack(x, n) for x, n in zip(part[name].to_pylist(), sizes, strict=True)]).astype(np.int64)
+        own = np.concatenate([unpack_numbers(x, n) for x, n in zip(part[name].to_pylist(), sizes, strict=True)]).astype(np.int64)
         others = np.bincount(place, own, len(distinct)).astype(np.int64)[place] - own
-        columns[name] = pa.array([_pack(x) for x in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())
+        columns[name] = pa.array([pack_numbers(x) for x in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())
     n_words = int(((distinct & _LENGTH) == 1).sum())
     return pa.table(
         {"block": part["block"], "part": part["part"], "size": part["size"], "n_words": pa.array([n_words] * len(sizes), pa.int64()), **columns}
@@ -148,7 +138,7 @@ def _mean_differences(found: Windows, is_target: np.ndarray, elsewhere: pa.Table
         own.append(times[pair])
     losses = []
     for name, taught in (("target", target), ("background", np.ones(len(target), bool))):
-        counts = np.concatenate([_unpack(row[name], row["size"]) for row in rows]).astype(np.int64)
+        counts = np.concatenate([unpack_numbers(row[name], row["size"]) for row in rows]).astype(np.int64)
         for ends, window in zip(found.ends, windows, strict=True):
             counts[1:] += np.bincount(window[taught[ends]], minlength=len(distinct))
         # The text's own predictions are left out, as its own windows are below.

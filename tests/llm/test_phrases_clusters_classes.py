@@ -63,9 +63,10 @@ def test_phrases_that_become_frequent_last(spark):
     assert sorted(map(tuple, collocations.collocations(table).collect())) == plain_collocations(docs)
 
 
-@pytest.mark.parametrize("cells", [18, 15])
-def test_phrases_match_plain_counts(spark, monkeypatch, cells):
+@pytest.mark.parametrize("cells, part_characters", [(18, collocations.PART_CHARACTERS), (15, 2000)])
+def test_phrases_match_plain_counts(spark, monkeypatch, cells, part_characters):
     monkeypatch.setattr(collocations, "CELL_BITS", cells)
+    monkeypatch.setattr(collocations, "PART_CHARACTERS", part_characters)
     docs = list(made_up_texts(300))
     table = spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, n long").repartition(5)
     for least, first in ((30, 2000), (7, 12)):
