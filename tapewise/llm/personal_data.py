@@ -74,7 +74,6 @@ _DISGUISE = re.compile(
 )
 # Signs of a disguise that are quick to look for; the first is for texts in lower case.
 _SPELLED = re.compile(rf"(?:{_DIGIT})[\s-]+(?:{_DIGIT}|dot)\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\sat\s+[\w-]+\.[\w-]")
-_ALIKE = re.compile(f"[{''.join(map(re.escape, LOOK_ALIKES))}]")
 _DIGIT_WORD = re.compile(_DIGIT, re.IGNORECASE)
 
 
@@ -143,7 +142,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Spans that only the rewritten text shows, in the source's characters."""
-    if not _SPELLED.search(text.lower()) and (text.isascii() or not _ALIKE.search(text)):
+    if not _SPELLED.search(text.lower()) and (text.isascii() or LOOK_ALIKES.keys().isdisjoint(set(text))):
         return []
     rewritten, stretches = undisguise(text)
     places = [s[0] for s in stretches]
