@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.session import work_root
+from tapewise.session import new_run_dir, work_root
 
 #: Characters that part words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"\x20\x09-\x0D"
@@ -22,6 +22,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Keep the rows as a compressed table in the shared folder; for rows that hold whole texts."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, *others: Column) -> DataFrame:
+    """The rows in one column ``document``, where their columns' names can't clash, and other columns."""
+    return docs.select(F.struct("*").alias("document"), *others)
+
+
+def unpacked(docs: DataFrame, names: Sequence[str], *results: str) -> DataFrame:
+    """The columns of ``document`` by name, then the results, which replace columns of the same name."""
+    kept = [F.col("document")[n].alias(n) for n in names if n.lower() not in results]
+    return docs.select(*kept, *results)
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; null and blank texts have none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+"), lambda w: w != "")

@@ -4,7 +4,8 @@ Every rule votes for a text (1), against it (-1) or abstains (0). Texts are coun
 by their votes, which leaves at most 3 to the power of the number of rules rows, and
 expectation-maximisation over these counts estimates each rule's accuracy and the
 share of good texts. A text is kept if its posterior probability of being good is at
-least one half, so no single rule can reject it.
+least one half, so no single rule can reject it. On texts without words only the rule for
+length votes.
 
 Everything is column expressions and aggregations. The repeated windows of a text are
 found within its row from 64-bit hashes of the windows.
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.common import BLANKS, count_of, stored, words
+from tapewise.llm.common import BLANKS, count_of, packed, stored, unpacked, words, written
 
 WINDOW = 8
 SYMBOLS = r"#*$%&|<>"
@@ -41,15 +42,15 @@ class Rule:
 #: Conditions over the measures of ``measure_text``.
 RULES = (
     Rule("length", "n_words >= 50", "n_words < 20"),
-    Rule("word_length", "word_chars between 3 * n_words and 9 * n_words", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    Rule("symbols", "20 * n_symbols <= n_words", "10 * n_symbols > n_words"),
-    Rule("repeated_lines", "10 * n_dup_lines <= n_lines", "3 * n_dup_lines > n_lines"),
-    Rule("repeated_words", "20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
-    Rule("marks", "4 * n_marks <= n_words", "5 * (n_marks - 8) > 2 * n_words"),
-    Rule("capitals", "5 * n_capitals <= word_chars", "2 * n_capitals > word_chars"),
+    Rule("word_length", "n_words > 0 and word_chars between 3 * n_words and 9 * n_words", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
+    Rule("symbols", "n_words > 0 and 20 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    Rule("repeated_lines", "n_words > 0 and 10 * n_dup_lines <= n_lines", "3 * n_dup_lines > n_lines"),
+    Rule("repeated_words", "n_words > 0 and 20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
+    Rule("marks", "n_words > 0 and 4 * n_marks <= n_words", "5 * (n_marks - 8) > 2 * n_words"),
+    Rule("capitals", "n_words > 0 and 5 * n_capitals <= word_chars", "2 * n_capitals > word_chars"),
 )
 
-
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 VOTES = (1, 0, -1)
 
 
@@ -75,12 +76,14 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of eight words that the text
     has twice or more: equal windows stand side by side once sorted by hash, and the
     steps between their places, at most a window long, add up to the words they cover.
-    Filter on the counts only after storing them, or as ``keep_good_texts`` does.
+    Filter on the counts only after storing them, as Spark would compute them anew for each
+    term of a filter.
     """
     window = ", ".join(f"hashes[i + {k}]" for k in range(WINDOW))
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
     steps = (
-        docs.withColumns({"tokens": words(F.col(text)), "lines": lines})
+        packed(docs, F.col(text).alias("text"))
+        .withColumns({"tokens": words(F.col("text")), "lines": lines})
         .withColumns({"joined": F.array_join("tokens", ""), "hashes": F.transform("tokens", lambda w: F.xxhash64(w))})
         .withColumn(
             "windows",
@@ -103,7 +106,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         )
     )
-    return steps.withColumns(
+    measured = steps.withColumns(
         {
             "n_words": F.size("tokens").cast("long"),
             "word_chars": F.length("joined").cast("long"),
@@ -118,7 +121,8 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
                 " (n, x) -> n + coalesce(x, 0))"
             ),
         }
-    ).drop("tokens", "lines", "joined", "hashes", "windows", "sorted", "places")
+    )
+    return unpacked(measured, docs.columns, *MEASURES)
 
 
 def with_votes(measured: DataFrame) -> DataFrame:
@@ -179,8 +183,6 @@ def with_verdict(voted: DataFrame, model: RuleModel) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``docs`` whose text the rules keep, with their columns as they are."""
-    voted = with_votes(measure_text(docs, text))
-    # Spark would move the filter below the measures and compute them anew for each of its
-    # terms. It doesn't move a filter past a row number that the filter uses.
-    judged = with_verdict(voted, fit_rules(voted)).withColumn("row_number", F.monotonically_increasing_id())
-    return judged.where("kept and row_number >= 0").select(docs.columns)
+    measured = measure_text(packed(docs, F.col(text).alias("text")))
+    voted = written(with_votes(measured).select("document", "n_words", "n_repeat_words", "votes"), "quality-votes")
+    return with_verdict(voted, fit_rules(voted)).where("kept").select("document.*")

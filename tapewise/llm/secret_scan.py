@@ -2,10 +2,11 @@
 
 Three kinds are certain: assignments to secret-sounding names (``assign``), access key
 identifiers (``access``) and long hexadecimal keys (``hex``). Weak parts are account
-identifiers, values of vaguer names and endpoints. They are joined as intervals: within
-one text, a secret and an identifier or endpoint link up if at most SCOPE characters lie between
+identifiers, values of vaguer names that mix letters and digits, and endpoints. They are
+joined as intervals: within one text, a secret and an identifier or endpoint link up if at most SCOPE characters lie between
 the end of one and the start of the other, however long they are, and only weak parts
-with such a link are reported. The join runs on the text's digest and a block of SCOPE
+with such a link are reported. A bare hexadecimal key may be a checksum or a commit, so it
+links with identifiers only. The join runs on the text's digest and a block of SCOPE
 characters, so a long text spreads over many keys, and copies of a text are joined once.
 
 Everything is column expressions and joins. Spans count characters (code points), the
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.llm.common import packed, unpacked
+
 SCOPE = 300
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
@@ -36,6 +39,8 @@ WEAK = {
     "secret": rf"(?i:pass|pwd|auth|key|credentials?|signature){_VALUE}[A-Za-z0-9+/_.=-]{{6,}}",
     "endpoint": rf"(?i:https?|ftp|jdbc:[a-z]+|postgresql|mysql|redis|mongodb|amqp)://[^\s\"'<>]+|(?i:host|server|endpoint){_VALUE}[A-Za-z0-9.:/_-]{{4,}}",
 }
+# Names hold no digits, so these stand in the value: words such as "key: remember" are no secrets.
+_LETTERS_AND_DIGITS = r"[:=](?=.*[0-9]).*[A-Za-z]"
 _SPANS = "array<struct<start:long,kind_order:int,kind:string,end:long>>"
 
 
@@ -63,13 +68,14 @@ def spans_of(text: Column, kind: str, pattern: str, keep=None) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
-def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``base_spans`` (certain finds) and ``linked_spans`` (weak parts that complement each other)."""
-    whole = F.coalesce(F.col(text), F.lit(""))
+def _scan(docs: DataFrame, text: str) -> DataFrame:
+    """(document, base_spans, linked_spans) of every row, ``document`` holding its columns."""
+    whole = F.coalesce(F.col("document")[text], F.lit(""))
     # Assignments and endpoints need one of these signs, which most prose lacks.
     signed = F.when(whole.contains(":") | whole.contains("="), whole).otherwise("")
     long_value = lambda found: F.length(F.regexp_extract(found, ASSIGN, 1)) >= 6
-    scanned = docs.withColumns(
+    looks_random = {"secret": lambda found: found.rlike(_LETTERS_AND_DIGITS)}
+    scanned = packed(docs).withColumns(
         {
             "base_spans": F.array_sort(
                 F.concat(
@@ -78,7 +84,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                     spans_of(whole, "hex", HEX),
                 )
             ),
-            "weak_spans": F.concat(*[spans_of(signed, kind, pattern) for kind, pattern in WEAK.items()]),
+            "weak_spans": F.concat(*[spans_of(signed, kind, pattern, looks_random.get(kind)) for kind, pattern in WEAK.items()]),
             "text_digest": F.md5(whole),
         }
     )
@@ -86,18 +92,28 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         "text_digest", F.inline(F.concat("weak_spans", "base_spans"))
     ).distinct()
     linked = link_parts(parts).groupBy("text_digest").agg(F.sort_array(F.collect_set("span")).alias("linked_spans"))
-    return (
-        scanned.drop("linked_spans", "weak_spans")
-        .join(linked, "text_digest", "left")
-        .drop("text_digest")
-        .withColumn("linked_spans", F.coalesce("linked_spans", F.array().cast(_SPANS)))
+    return scanned.join(linked, "text_digest", "left").select(
+        "document", "base_spans", F.coalesce("linked_spans", F.array().cast(_SPANS)).alias("linked_spans")
     )
 
 
+def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``base_spans`` (certain finds) and ``linked_spans`` (weak parts that complement each other)."""
+    return unpacked(_scan(docs, text), docs.columns, "base_spans", "linked_spans")
+
+
+def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows with every secret and identifier in their text replaced by its kind; endpoints stay."""
+    spans = F.concat("base_spans", F.filter("linked_spans", lambda s: s["kind"] != "endpoint"))
+    masked = mask_spans(F.col("document")[text], spans)
+    return _scan(docs, text).select(*[(masked if n == text else F.col("document")[n]).alias(n) for n in docs.columns])
+
+
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak parts that have a complement in the same text at most ``scope`` characters away.
 
-    A secret of any kind complements identifiers and endpoints, and the other way round.
+    A secret complements identifiers and endpoints, and the other way round; a bare
+    hexadecimal key complements identifiers only.
     The end of the earlier part and the start of the later one lie in the same block of
     ``scope`` characters or in neighbouring ones.
     """
@@ -115,7 +131,8 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
         "text_digest", keys([first], [last]), span.alias("other")
     )
     gap = F.when(F.col("secret_first"), F.col("other.start") - F.col("secret.end")).otherwise(F.col("secret.start") - F.col("other.end"))
-    pairs = secrets.join(others, ["text_digest", "secret_first", "block"]).where(gap.between(0, scope))
+    complements = (F.col("secret.kind") != "hex") | (F.col("other.kind") != "endpoint")
+    pairs = secrets.join(others, ["text_digest", "secret_first", "block"]).where(gap.between(0, scope) & complements)
     return (
         pairs.select("text_digest", F.explode(F.array("secret", "other")).alias("span"))
         .where(F.col("span.kind").isin(*WEAK))

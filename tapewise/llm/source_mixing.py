@@ -24,10 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.llm.common import words
+from tapewise.llm.common import packed, stored, unpacked, words
 
 PASSES = 2
 SLOT_ROWS = 20_000
+_RESULTS = ("size", "source_size", "target", "finish_times")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], budget_percent: int) -> DataFrame:
@@ -58,7 +59,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], budget_percent: int
     return shared.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def queue_documents(
+def queue_documents(docs: DataFrame, **options) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``finish_times``, one for each pass; options as in ``mix_documents``."""
+    return unpacked(_queue(docs, **options), docs.columns, *_RESULTS)
+
+
+def mix_documents(docs: DataFrame, budget_percent: int = 150, **options) -> DataFrame:
+    """The rows as often as the mix takes them, in its order.
+
+    Options are ``keys``, the columns that tell documents apart, the ``source`` and ``text``
+    columns, and the ``weights`` of the sources in order.
+    """
+    queued = _queue(docs, budget_percent=budget_percent, **options)
+    last = last_finish_time(stored(queued.select("size", "finish_times")), budget_percent)
+    taken = queued.withColumn("finish_time", F.explode("finish_times")).where(F.col("finish_time") <= last)
+    return taken.orderBy("finish_time").select("document.*")
+
+
+def _queue(
     docs: DataFrame,
     keys: Sequence[str] = ("doc_id",),
     source: str = "source",
@@ -66,16 +84,15 @@ def queue_documents(
     weights: Sequence[int] = (3, 1, 2),
     budget_percent: int = 150,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``finish_times``, one for each pass."""
+    """The rows as ``document``, with their size, source_size, target and finish_times."""
     slots = 1 + docs.count() // SLOT_ROWS
     order = F.xxhash64(*keys, text)
-    sized = docs.withColumns(
-        {
-            "size": F.size(words(F.col(text))).cast("long"),
-            "queue": F.struct(F.col(source).alias("source")),
-            "place": order,
-            "slot": F.floor((order / 2.0**64 + 0.5) * slots),
-        }
+    sized = packed(
+        docs,
+        F.size(words(F.col(text))).cast("long").alias("size"),
+        F.struct(F.col(source).alias("source")).alias("queue"),
+        order.alias("place"),
+        F.floor((order / 2.0**64 + 0.5) * slots).alias("slot"),
     )
     slot_sums = sized.groupBy("queue", "slot").agg(F.sum("size").alias("slot_size"))
     before = Window.partitionBy("queue").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,11 +105,10 @@ def queue_documents(
     sent = F.col("sent_before") + F.col("sent_in_slot")
     finish = [F.try_divide(sent + F.col("source_size") * k, "target") for k in range(PASSES)]
     return (
-        sized.drop("source_size", "target", "sent_before", "sent_in_slot", "finish_times")
-        .withColumn("sent_in_slot", F.sum("size").over(upto))
+        sized.withColumn("sent_in_slot", F.sum("size").over(upto))
         .join(slot_starts.join(targets, "queue"), ["queue", "slot"])
         .withColumn("finish_times", F.when(F.col("size") > 0, F.array(*finish)).otherwise(F.array().cast("array<double>")))
-        .drop("queue", "slot", "place", "sent_before", "sent_in_slot")
+        .select("document", *_RESULTS)
     )
 
 
