@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.llm import bpe, jaccard_join, quality_rules, secret_scan, source_mixing
-from tapewise.llm.common import stored
+from tapewise.llm.common import packed
 from tapewise.llm.queries import tokenizer_file
 from tapewise.session import new_run_dir
 
@@ -25,23 +25,18 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     classes = jaccard_join.similar_texts(docs)
     first = classes.where("class_set is not null").groupBy("class_set").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     chosen = first.select("first.row").union(classes.where("class_set is null").select("row"))
-    keyed = docs.withColumn("row", jaccard_join.row_digest("doc_id", "text"))
-    return keyed.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    keyed = packed(docs, jaccard_join.row_digest("doc_id", "text").alias("row"))
+    return keyed.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each secret in their text replaced by its kind."""
-    spans = F.concat("base_spans", "linked_spans")
-    masked = secret_scan.find_secrets(docs).withColumn("text", secret_scan.mask_spans(F.col("text"), spans))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, in the order of the mix."""
-    queued = source_mixing.queue_documents(docs)
-    last = source_mixing.last_finish_time(stored(queued.select("size", "finish_times")))
-    taken = queued.withColumn("finish_time", F.explode("finish_times")).where(F.col("finish_time") <= last)
-    return taken.orderBy("finish_time").select(docs.columns)
+    return source_mixing.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
