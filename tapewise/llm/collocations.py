@@ -39,7 +39,7 @@ from tapewise.llm.common import runs_of_rows, stored
 from tapewise.llm.shingles import _mixed, hash_words, word_hashes
 from tapewise.session import new_run_dir
 
-SHARDS = 3
+SHARDS = 2
 CELL_BITS = 24
 LONGEST = 4
 LEAST = 30
@@ -147,12 +147,16 @@ def _marked(keys: DataFrame) -> np.ndarray:
 def frequent_keys(spark: SparkSession, shards: DataFrame, least: int) -> DataFrame:
     """Keys of all phrases that occur ``least`` times or more, from (shard, lang, text)."""
     reached = np.full(1 << CELL_BITS, _NOT_YET, np.uint8)
-    counts = spark.createDataFrame([], "key long, since long, n long")
+    schema = "key long, since long, n long"
+    counts = spark.createDataFrame([], schema)
+    folder = new_run_dir(spark, "phrase-counts")
     last_news = -1
     for step in itertools.count():
-        found, shared = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step), counts.schema)
+        found, shared = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step), schema)
         counts = counts.union(found).groupBy("key").agg(F.min("since").alias("since"), F.sum("n").alias("n"))
-        counts = stored(counts.select("key", "since", "n").where((F.col("n") >= least) | (F.col("since") + SHARDS > step + 1)))
+        still_open = F.col("since") + SHARDS > step + 1
+        counts.where((F.col("n") >= least) | still_open).write.option("compression", "zstd").parquet(f"{folder}/{step}")
+        counts = spark.read.schema(schema).parquet(f"{folder}/{step}")
         shared.destroy()
         extendable = counts.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1))
         news = (_marked(extendable) > 0) & (reached == _NOT_YET)
@@ -173,7 +177,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", text:
     dealt = docs.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"), (F.monotonically_increasing_id() % SHARDS).alias("shard")
     )
-    dealt.where("text <> ''").write.partitionBy("shard").parquet(path)
+    dealt.where("text <> ''").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     shards = spark.read.schema("lang string, text string, shard long").parquet(path)
 
     def spell(found: Phrases, lang: str, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
