@@ -31,6 +31,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,19 +79,25 @@ class Phrases:
             yield length, ends, (_mixed(rolled) & ~np.uint64(3)) | np.uint64(length - 1)
 
     @functools.cached_property
-    def _distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+    def _distinct_words(self) -> tuple[np.ndarray, pa.Array]:
         """The place of every word among the distinct words, and these."""
-        return pd.factorize(np.array(self._data.split(), dtype=object))
+        codes, words = pd.factorize(np.array(self._data.split(), dtype=object))
+        return codes, pa.array(words, pa.binary())
 
-    def spell(self, ends: np.ndarray, length: int) -> tuple[pd.Series, np.ndarray]:
+    def spell(self, ends: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
         """The distinct phrases among those that end at the given words, and how often each occurs."""
         codes, words = self._distinct_words
         which = codes[ends]
         for back in range(1, length):
             which = pd.factorize(which * len(words) + codes[ends - back])[0]
-        _, first, times = np.unique(which, return_index=True, return_counts=True)
-        runs = codes[ends[first][:, None] + np.arange(1 - length, 1)]
-        return pd.Series([b" ".join(run).decode() for run in words[runs]], dtype=object), times
+        if length == 1:
+            which = pd.factorize(which)[0]
+        times = np.bincount(which)
+        one_of_each = np.zeros(len(times), np.int64)
+        one_of_each[which] = ends
+        # End-of-piece signs aren't text, but no phrase holds one.
+        run = [words.take(pa.array(codes[one_of_each - back])) for back in reversed(range(length))]
+        return pc.binary_join_element_wise(*run, b" ").cast(pa.string()), times
 
 
 def _before(values: np.ndarray, first) -> np.ndarray:
@@ -101,32 +109,33 @@ def _at_cells(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[keys >> np.uint64(65 - len(table).bit_length())]
 
 
-def _scan(texts: DataFrame, table: np.ndarray, count: Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]], schema) -> tuple[DataFrame, Broadcast]:
+def _scan(texts: DataFrame, table: np.ndarray, count: Callable[[Phrases, str, np.ndarray], Iterator[pa.RecordBatch]], schema) -> tuple[DataFrame, Broadcast]:
     """What ``count`` makes of each language's texts and the table, from (lang, text); and the table as sent to the tasks."""
     # Most cells are alike, so packed it is small.
     shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            for run in runs_of_rows(batch, 2_000_000):
+            for run in runs_of_rows(batch.to_pandas(), 2_000_000):
                 for lang, rows in run.groupby("lang"):
                     yield from count(Phrases(rows["text"].tolist(), lang), lang, table)
 
-    return texts.select("lang", "text").mapInPandas(scan, schema), shared
+    return texts.select("lang", "text").mapInArrow(scan, schema), shared
 
 
-def _count_joined(step: int) -> Callable[[Phrases, str, np.ndarray], Iterator[pd.DataFrame]]:
+def _count_joined(step: int) -> Callable[[Phrases, str, np.ndarray], Iterator[pa.RecordBatch]]:
     """Counts of the phrases that take part in a scan, the table saying when their parts became frequent."""
 
-    def count(found: Phrases, lang: str, reached: np.ndarray) -> Iterator[pd.DataFrame]:
+    def count(found: Phrases, lang: str, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
         joined = np.zeros(len(found.inside), np.int64)
         for _, ends, keys in found.by_length():
             taking_part = np.flatnonzero(ends & (joined <= step) & (step < joined + SHARDS))
             which, distinct = pd.factorize(keys[taking_part])
             since = np.zeros(len(distinct), np.int64)
             since[which] = joined[taking_part]
-            yield pd.DataFrame({"key": distinct.view(np.int64), "since": since, "n": np.bincount(which, minlength=len(distinct))})
+            times = np.bincount(which, minlength=len(distinct))
+            yield pa.RecordBatch.from_pydict({"key": distinct.view(np.int64), "since": since, "n": times})
             after = np.where(ends, _at_cells(reached, keys), _NOT_YET).astype(np.int64)
             joined = np.maximum(after, _before(after, _NOT_YET)) + 1
 
@@ -180,11 +189,16 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", text:
     dealt.where("text <> ''").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     shards = spark.read.schema("lang string, text string, shard long").parquet(path)
 
-    def spell(found: Phrases, lang: str, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"lang": lang, "n_words": 0, "phrase": "", "n": [found.inside.sum()]})
+    def spelled(lang: str, length: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        rows = len(phrases)
+        columns = {"lang": pa.repeat(lang, rows), "n_words": pa.repeat(pa.scalar(length, pa.int32()), rows), "phrase": phrases, "n": times}
+        return pa.RecordBatch.from_pydict(columns)
+
+    def spell(found: Phrases, lang: str, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield spelled(lang, 0, pa.array([""]), found.inside.sum(keepdims=True))
         for length, ends, keys in found.by_length():
             phrases, times = found.spell(np.flatnonzero(ends & (_at_cells(wanted, keys) > 0)), length)
-            yield pd.DataFrame({"lang": lang, "n_words": length, "phrase": phrases, "n": times})
+            yield spelled(lang, length, phrases, times)
 
     counted, _ = _scan(shards, _marked(frequent_keys(spark, shards, least)), spell, "lang string, n_words int, phrase string, n long")
     return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
