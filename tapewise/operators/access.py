@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.columns import (
     ALL_TIERS,
+    MS_PER_DAY,
     SECONDS_PER_WEEK,
     day_start_from_ms,
     reads_as_number,
@@ -319,20 +320,42 @@ def unmatched_dataset_names(reports: DataFrame, datasets: DataFrame) -> DataFram
     )
 
 
-def malformed_reports(reports: DataFrame) -> DataFrame:
-    """Reports that cannot be used, with the first reason that applies."""
-    d = F.col("data")
+def malformed_reason() -> Column:
+    """The first reason why a report cannot be used, NULL for usable ones."""
     universe = _data("JobUniverse")
-    reason = (
-        F.when(d.isNull(), F.lit("no_payload"))
+    return (
+        F.when(F.col("data").isNull(), F.lit("no_payload"))
         .when(_data("RecordTime").isNull(), F.lit("no_record_time"))
         .when(universe.isNotNull() & reads_as_number(universe).isNull(), F.lit("bad_universe"))
     )
-    return reports.select("record_id", "archive_day", reason.alias("reason")).where(
+
+
+def malformed_reports(reports: DataFrame) -> DataFrame:
+    """Reports that cannot be used, with the first reason that applies."""
+    return reports.select("record_id", "archive_day", malformed_reason().alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
 
+def clean_reports(reports: DataFrame) -> DataFrame:
+    """Every usable report once, under the UTC year and month in which its job ended.
+
+    Reports with equal id and payload become one, with their earliest archive folder and
+    their number. The rows are dealt by month and id before they are merged, so one shuffle
+    serves both the merging and a table partitioned by month, with few files per task.
+    """
+    day = F.date_from_unix_date(F.floor(_data("RecordTime") / F.lit(MS_PER_DAY)).cast("int"))
+    keys = ["year", "month", "record_id"]
+    usable = reports.where(malformed_reason().isNull()).select(
+        F.year(day).alias("year"), F.month(day).alias("month"), "record_id", "archive_day", "data.*"
+    )
+    fields = [c for c in usable.columns if c not in (*keys, "archive_day")]
+    merged = usable.repartitionByRange(*keys).groupBy(*keys, *fields)
+    return merged.agg(F.min("archive_day").alias("archive_day"), F.count("*").alias("copies")).select(
+        *keys, "archive_day", "copies", *fields
+    )
+
+
 def archive_date(archive_day: Column | str) -> Column:
     """The 'YYYY/MM/DD' archive folder as a date."""
     c = F.col(archive_day) if isinstance(archive_day, str) else archive_day

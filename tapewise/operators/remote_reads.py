@@ -57,6 +57,39 @@ def job_remote_reads(reports: DataFrame, file_reads: DataFrame) -> DataFrame:
     )
 
 
+def site_copy_plan(reports: DataFrame, file_reads: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Datasets that a site read from other sites for more bytes than a copy of them takes.
+
+    A read belongs to the dataset that its job attempt names, however many reports say so.
+    Reads are summed per attempt before they meet the reports, and per site and dataset name
+    before they meet the catalog, so neither busy attempts nor popular datasets are skewed.
+    """
+    named = reports.select(*[F.col("data")[c].alias(c) for c in [*ATTEMPT, "DESIRED_CMSDataset"]]).dropna()
+    # Names as a set per attempt: merging repeats and joining then share one shuffle.
+    names = named.groupBy(*ATTEMPT).agg(F.collect_set("DESIRED_CMSDataset").alias("names"))
+    remote = (
+        file_reads.where(F.col("client_site") != F.col("server_site"))
+        .dropna(subset=ATTEMPT)
+        .groupBy(*ATTEMPT, "client_site")
+        .agg(F.count("*").alias("reads"), F.sum("read_bytes").alias("bytes"))
+    )
+    per_name = (
+        remote.join(names, ATTEMPT)
+        .select("client_site", F.explode("names").alias("d_dataset"), "reads", "bytes")
+        .groupBy("client_site", "d_dataset")
+        .agg(F.sum("reads").alias("remote_reads"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("remote_bytes"))
+    )
+    worth = (F.col("dataset_size") > 0) & (F.col("remote_bytes") > F.col("dataset_size"))
+    return (
+        per_name.join(sizes.select("d_dataset_id", "d_dataset", "dataset_size"), "d_dataset")
+        .where(worth)
+        .select(
+            "client_site", "d_dataset_id", "remote_reads", "remote_bytes", "dataset_size",
+            (F.col("remote_bytes") - F.col("dataset_size")).alias("saved_bytes"),
+        )
+    )
+
+
 def job_groups(jobs: DataFrame, datasets: DataFrame, tiers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Jobs of :func:`job_remote_reads` grouped by features and ``reads_remotely``, with their number."""
     # Collapse equal jobs before any join; the hottest dataset becomes a few rows.

@@ -105,6 +105,23 @@ def duplicate_job_reports(spark: SparkSession, root: str) -> DataFrame:
     return access.duplicate_reports(Inputs(spark, root).full_reports)
 
 
+def clean_archive(reports: DataFrame, folder: str) -> DataFrame:
+    """Store each usable report once in ``folder/reports``, by month, and the others in ``folder/quarantined``.
+
+    Quarantined reports keep their payload and get the reason. A rerun replaces both tables.
+    """
+    malformed = reports.withColumn("reason", access.malformed_reason()).where(F.col("reason").isNotNull())
+    write_table(malformed, f"{folder}/quarantined", replace=True)
+    clean = access.clean_reports(reports)
+    path = write_partitioned(clean, f"{folder}/reports", ["year", "month"])
+    return reports.sparkSession.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
+def clean_report_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive as a clean table: each report once, filed under the month its job ended in."""
+    return clean_archive(Inputs(spark, root).full_reports, new_run_dir(spark, "clean_archive"))
+
+
 # -- monthly backfill -------------------------------------------------------
 
 
@@ -393,6 +410,19 @@ WHERE data IS NULL OR data.RecordTime IS NULL
    OR (data.JobUniverse IS NOT NULL AND TRY_CAST(trim(data.JobUniverse) AS DOUBLE) IS NULL)
 """
 
+CLEAN_REPORT_ARCHIVE_SQL = """
+WITH merged AS (
+  SELECT record_id, data, min(archive_day) AS archive_day, count(*) AS copies,
+         DATE '1970-01-01' + CAST(floor(data.RecordTime / 86400000) AS INTEGER) AS ended
+  FROM job_reports
+  WHERE data.RecordTime IS NOT NULL
+    AND (data.JobUniverse IS NULL OR TRY_CAST(trim(data.JobUniverse) AS DOUBLE) IS NOT NULL)
+  GROUP BY record_id, data
+)
+SELECT CAST(year(ended) AS INTEGER) AS year, CAST(month(ended) AS INTEGER) AS month, record_id, archive_day, copies, unnest(data)
+FROM merged
+"""
+
 LATE_JOB_REPORTS_SQL = """
 WITH x AS (
   SELECT strptime(archive_day, '%Y/%m/%d')::DATE AS adate,

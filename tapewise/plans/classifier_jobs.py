@@ -1,4 +1,4 @@
-"""Jobs over remote reads: the labelled job records, and a decision tree that predicts the others."""
+"""Jobs over remote reads: labelled job records, a decision tree that predicts the others, and copies that pay off."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import remote_reads
 from tapewise.plans.inputs import Inputs
+from tapewise.plans.sql_common import with_reads
 from tapewise.session import work_root
 
 
@@ -24,8 +25,29 @@ def remote_read_classifier(spark: SparkSession, root: str) -> DataFrame:
     return remote_reads.classify_groups(groups)
 
 
+def site_copy_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets worth copying to a site, because it read more of their bytes elsewhere than a copy takes."""
+    t = Inputs(spark, root)
+    return remote_reads.site_copy_plan(t.full_reports, t.file_reads, t.sizes)
+
+
 # -- reference SQL ------------------------------------------------------------
 
+SITE_COPY_PLAN_SQL = with_reads("""
+x AS (
+  SELECT DISTINCT f.*, z.d_dataset_id, z.dataset_size
+  FROM file_reads f
+  JOIN job_reports j ON j.data.CRAB_Workflow = f.CRAB_Workflow AND j.data.CRAB_Id = f.CRAB_Id AND j.data.CRAB_Retry = f.CRAB_Retry
+  JOIN sizes z ON z.d_dataset = j.data.DESIRED_CMSDataset
+  WHERE f.client_site <> f.server_site
+),
+s AS (
+  SELECT client_site, d_dataset_id, count(*) AS remote_reads, CAST(coalesce(sum(read_bytes), 0) AS BIGINT) AS remote_bytes, dataset_size
+  FROM x GROUP BY client_site, d_dataset_id, dataset_size
+)
+SELECT *, remote_bytes - dataset_size AS saved_bytes FROM s WHERE dataset_size > 0 AND remote_bytes > dataset_size
+""")
+
 JOB_REMOTE_READS_SQL = """
 WITH j AS (
   SELECT DISTINCT record_id, data FROM job_reports

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.columns import ALL_TIERS
-from tapewise.operators import finite_disk, policy_mix, reports, rereads
+from tapewise.operators import finite_disk, forecast, policy_mix, reports, rereads
 from tapewise.plans.inputs import Inputs
 from tapewise.plans.retention_jobs import Sweep
 from tapewise.plans.sql_common import with_reads
 from tapewise.sources.schemas import WORKFLOW_REPORT_DDL
 from tapewise.sources.tables import read_table
 
+
 def finite_disk_sweep(spark: SparkSession, root: str) -> DataFrame:
     """What disks of 10 to 100 percent of all bytes ever read cost in tape recalls, week by week."""
     return finite_disk.finite_disk_sweep(Sweep(Inputs(spark, root), with_grace=False).model.dataset_weeks())
@@ -30,6 +31,14 @@ def reread_survival(spark: SparkSession, root: str) -> DataFrame:
     return rereads.reread_survival(t.sliced, t.frames)
 
 
+def reread_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Which datasets are read again within six weeks, forecast from their idle time and recent reads."""
+    t = Inputs(spark, root)
+    t.keep_reads()
+    of_all = F.col("tier_label") == ALL_TIERS
+    return forecast.reread_forecast(t.sliced.where(of_all), t.frames.where(of_all))
+
+
 def sizes_when_read(spark: SparkSession, root: str) -> DataFrame:
     """Bytes read each week at the datasets' size of that time, next to their final size."""
     t = Inputs(spark, root)

@@ -87,6 +87,8 @@ CASES = [
     ("reread_survival", disk_jobs.reread_survival, disk_jobs.REREAD_SURVIVAL_SQL),
     ("sizes_when_read", disk_jobs.sizes_when_read, disk_jobs.SIZES_WHEN_READ_SQL),
     ("read_campaigns", disk_jobs.read_campaigns, disk_jobs.READ_CAMPAIGNS_SQL),
+    ("clean_report_archive", access_jobs.clean_report_archive, access_jobs.CLEAN_REPORT_ARCHIVE_SQL),
+    ("site_copy_plan", classifier_jobs.site_copy_plan, classifier_jobs.SITE_COPY_PLAN_SQL),
     ("job_remote_reads", classifier_jobs.job_remote_reads, classifier_jobs.JOB_REMOTE_READS_SQL),
 ]
 
