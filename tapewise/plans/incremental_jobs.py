@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewise.operators import access, retention
 from tapewise.operators.access import CLASS
@@ -46,6 +47,22 @@ def _dataset_rows(t: Inputs, named_weeks: DataFrame) -> DataFrame:
     )
 
 
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changed rows as they are, and as they were under an id and a size below zero.
+
+    The timeline adds up sizes, so a dataset of negative size takes back what the old row had added.
+    """
+    row = F.struct(*_ROW)
+    both = new.select("d_dataset_id", row.alias("new")).join(old.select("d_dataset_id", row.alias("old")), "d_dataset_id", "full")
+    versions = F.array(
+        F.struct(F.col("d_dataset_id").alias("id"), F.lit(1).alias("sign"), F.col("new").alias("row")),
+        F.struct((-1 - F.col("d_dataset_id")).alias("id"), F.lit(-1).alias("sign"), F.col("old").alias("row")),
+    )
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.explode(versions).alias("v")).where("v.row is not null")
+    size = (F.col("v.row.dataset_size") * F.col("v.sign")).alias("dataset_size")
+    return changed.select(F.col("v.id").alias("d_dataset_id"), *[size if c == "dataset_size" else f"v.row.{c}" for c in _ROW])
+
+
 def _frames(rows: DataFrame) -> DataFrame:
     """First and last week read of every slice."""
     read = access.with_slices(rows.where("weeks is not null"))
@@ -82,10 +99,10 @@ def apply_month(t: Inputs, folder: str, year: int, month: int, policies: Sequenc
     before, after = _version(folder, number), _version(folder, number + 1)
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(write_table(df, f"{after}/{name}", replace=True))
+        return spark.read.schema(df.schema).parquet(write_table(df, f"{after}/{name}", replace=True))
 
-    def stored(name: str, columns: str) -> DataFrame:
-        return spark.read.parquet(f"{before}/{name}") if number else spark.createDataFrame([], columns)
+    def stored(name: str, columns: str | StructType) -> DataFrame:
+        return spark.read.schema(columns).parquet(f"{before}/{name}") if number else spark.createDataFrame([], columns)
 
     reports = t.reports.where(F.col("archive_day").startswith(f"{year:04d}/{month:02d}/"))
     read = access.name_days(reports).select("dataset_name", access.week_of_day(F.col("day_ts")).alias("week_ts"))
@@ -97,21 +114,15 @@ def apply_month(t: Inputs, folder: str, year: int, month: int, policies: Sequenc
     known = {r["tier_label"]: r["frame_start"] for r in stored("frames", frames.schema).collect()}
     settled = [label for label, start in first_weeks.items() if known.get(label) == start]
 
-    row = F.struct(*_ROW)
-    changed = new.select("d_dataset_id", row.alias("new")).join(old.select("d_dataset_id", row.alias("old")), "d_dataset_id", "full")
-    changed = changed.where(~F.col("new").eqNullSafe(F.col("old"))).select("d_dataset_id")
     is_settled = F.col("tier_label").isin(settled)
-    now = access.with_slices(new.join(changed, "d_dataset_id", "left_semi")).where(is_settled)
+    rows = access.with_slices(_changes(old, new)).where(is_settled)
     if len(settled) < len(first_weeks):
-        now = now.union(access.with_slices(new).where(~is_settled))
-    events = _model(now, frames, policies, grace).events()
+        rows = rows.union(access.with_slices(new).where(~is_settled))
+    events = _model(rows, frames, policies, grace).events()
     if settled:
-        then = access.with_slices(old.join(changed, "d_dataset_id", "left_semi")).where(is_settled)
-        taken_back = _model(then, frames, policies, grace).events()
-        events = events.unionByName(taken_back.withColumns({c: -F.col(c) for c in retention.DELTAS}))
         events = events.unionByName(stored("sums", events.schema).where(is_settled))
     sums = store(retention.sum_events(events), "sums")
-    whole = retention.RetentionModel(now, frames, t.sizes, retention.policy_grid(frames, policies, grace))
+    whole = retention.RetentionModel(rows, frames, t.sizes, retention.policy_grid(frames, policies, grace))
     return store(whole.timeline_of(sums), "timeline")
 
 
