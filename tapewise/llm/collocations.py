@@ -158,15 +158,18 @@ def frequent_keys(spark: SparkSession, shards: DataFrame, least: int) -> DataFra
     reached = np.full(1 << CELL_BITS, _NOT_YET, np.uint8)
     schema = "key long, since long, n long"
     counts = spark.createDataFrame([], schema)
-    folder = new_run_dir(spark, "phrase-counts")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_run_dir(spark, "phrase-counts"))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     last_news = -1
     for step in itertools.count():
         found, shared = _scan(shards.where(F.col("shard") == step % SHARDS), reached, _count_joined(step), schema)
         counts = counts.union(found).groupBy("key").agg(F.min("since").alias("since"), F.sum("n").alias("n"))
         still_open = F.col("since") + SHARDS > step + 1
-        counts.where((F.col("n") >= least) | still_open).write.option("compression", "zstd").parquet(f"{folder}/{step}")
-        counts = spark.read.schema(schema).parquet(f"{folder}/{step}")
+        counts.where((F.col("n") >= least) | still_open).write.option("compression", "zstd").parquet(f"{folder.toString()}/{step}")
+        counts = spark.read.schema(schema).parquet(f"{folder.toString()}/{step}")
         shared.destroy()
+        # The counts of the scan before are all in the new ones.
+        files.delete(folder.suffix(f"/{step - 1}"), True)
         extendable = counts.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1))
         news = (_marked(extendable) > 0) & (reached == _NOT_YET)
         if news.any():
