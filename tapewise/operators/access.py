@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tapewise.functions.columns import (
     ALL_TIERS,
@@ -380,26 +381,28 @@ def late_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def payload_digest(reports: DataFrame) -> Column:
+    """SHA-256 of each report's payload: equal for equal payloads, and a value of its own for a missing one."""
+    payload = F.col("data")
+    for field in reports.schema["data"].dataType.fields:
+        if isinstance(field.dataType, DoubleType):
+            # Adding 0.0 turns -0.0 into 0.0, which is the same number but a different text.
+            payload = payload.withField(f"`{field.name}`", _data(field.name) + F.lit(0.0))
+    return F.unhex(F.sha2(F.to_json(F.struct(payload.alias("payload"))), 256))
+
+
 def duplicate_reports(reports: DataFrame) -> DataFrame:
     """Report ids archived more than once: copies, distinct payloads and distinct folders.
 
-    A NULL payload counts as one payload value; wrapping the payload in a
-    struct makes the distinct count keep it.
+    A NULL payload counts as one payload value. Payloads are compared by digest, so only
+    ids, digests and folders are shuffled, once; the distinct counts see only repeated ids.
     """
-    return (
-        reports.groupBy("record_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(F.struct(F.col("data").alias("payload"))).alias("payloads"),
-            F.count_distinct("archive_day").alias("folders"),
-        )
-        .where(F.col("copies") > 1)
-        .select(
-            "record_id",
-            F.col("copies").cast("long"),
-            F.col("payloads").cast("long"),
-            F.col("folders").cast("long"),
-        )
+    slim = reports.select("record_id", "archive_day", payload_digest(reports).alias("payload"))
+    repeated = slim.withColumn("rows", F.count("*").over(Window.partitionBy("record_id"))).where(F.col("rows") > 1)
+    return repeated.groupBy("record_id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("payload").alias("payloads"),
+        F.count_distinct("archive_day").alias("folders"),
     )
 
 

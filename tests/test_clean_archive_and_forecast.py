@@ -47,6 +47,24 @@ def test_each_report_is_kept_once_under_the_month_it_ended_in(spark, scratch):
     assert clean_archive(reports.limit(0), folder).count() == 0
 
 
+def test_copies_agree_when_every_field_does(spark):
+    code = "Chirp_CRAB3_Job_ExitCode"
+    rows = [
+        ("a", "2019/06/01", None),
+        ("a", "2019/06/01", {}),
+        ("a", "2019/06/02", {"Status": "null"}),
+        ("b", "2019/06/01", {"Status": "x"}),
+        ("b", "2019/06/01", {"Type": "x"}),
+        ("c", "2019/06/01", {code: 0.0}),
+        ("c", "2019/06/02", {code: -0.0}),
+        ("d", "2019/06/01", None),
+        ("d", "2019/06/01", None),
+        ("e", "2019/06/01", {"Status": "x"}),
+    ]
+    got = access.duplicate_reports(spark.createDataFrame(rows, JOB_REPORT_DDL)).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 3, 3, 2), ("b", 2, 2, 1), ("c", 2, 1, 2), ("d", 2, 1, 1)]
+
+
 def test_the_clean_archive_has_the_same_reads(spark, data_root, scratch):
     t = Inputs(spark, str(data_root / "sf0.001"))
     clean = clean_archive(t.full_reports, str(scratch / "archive"))

@@ -88,6 +88,21 @@ def test_report_scan_reads_only_needed_fields(spark, data_root):
     assert "DESIRED_CMSDataset" in plan
 
 
+def shuffled_rows(plan) -> list[str]:
+    """The row type of every shuffle in a physical plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    children = plan.children()
+    own = [plan.schema().simpleString()] if plan.nodeName() == "Exchange" else []
+    return own + [row for i in range(children.size()) for row in shuffled_rows(children.apply(i))]
+
+
+def test_payloads_are_not_shuffled_to_count_copies(spark, data_root):
+    df = access_jobs.duplicate_job_reports(spark, str(data_root / "sf0.001"))
+    rows = shuffled_rows(df._jdf.queryExecution().executedPlan())
+    assert rows and not [r for r in rows if "struct<Status" in r]
+
+
 def test_raw_json_lines_read_permissively(spark, scratch):
     folder = scratch / "2019" / "01" / "02"
     folder.mkdir(parents=True)
